@@ -54,3 +54,12 @@ def step_photo_arrays(links: DataFrame, image: DataFrame, steps: DataFrame | Non
         _nonempty(F.sort_array(F.collect_list(F.when(kind == VISUAL, key)))).alias("visual_image_ids"),
         _nonempty(F.sort_array(F.collect_list(F.when(kind == THERMAL, key)))).alias("thermal_image_ids"),
     )
+
+
+# DuckDB reference for grouped_images.
+GROUPED_IMAGES_SQL = """
+SELECT l.inspection_step_id, im.image_type, list_sort(list(CAST(l.image_id AS VARCHAR) || '.jpg')) AS image_ids
+FROM inspection_image_link l JOIN image im ON l.image_id = im.id
+WHERE im.original_file_name NOT LIKE '%CCD%'
+GROUP BY 1, 2
+"""

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_versions(rows: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
-    """One row per `key`: the row with the greatest `version`.
+def latest_versions(rows: DataFrame, key="id", version: str = "updated_at") -> DataFrame:
+    """One row per `key` (a column name or a list of them): the row with the greatest `version`.
 
     A rank-1 filter over a window lets Spark insert a partial group limit before the
     shuffle, so only each task's own latest row per key is exchanged.
     """
-    w = Window.partitionBy(key).orderBy(F.col(version).desc())
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(F.col(version).desc())
     return rows.withColumn("_version_rank", F.row_number().over(w)).filter(
         F.col("_version_rank") == 1
     ).drop("_version_rank")

@@ -98,16 +98,16 @@ def registered(steps: DataFrame, tables: InspectionTables) -> DataFrame:
 
 
 def steps_in_context(tables: InspectionTables, steps: DataFrame | None = None,
-                     visit_rows: DataFrame | None = None) -> DataFrame:
+                     visit_rows: DataFrame | None = None, keys=("inspection_id",)) -> DataFrame:
     """Current steps with their inspection and equipment (both must exist)."""
     steps = current_steps(tables) if steps is None else steps
     v = visits(tables) if visit_rows is None else visit_rows
-    return steps.join(v, "inspection_id")
+    return steps.join(v, list(keys))
 
 
 def graded_fleet_rows(tables: InspectionTables, steps: DataFrame | None = None,
                       visit_rows: DataFrame | None = None,
-                      t_excess_scale: Column | None = None) -> DataFrame:
+                      t_excess_scale: Column | None = None, keys=("inspection_id",)) -> DataFrame:
     """Graded current steps with inspection, equipment, registered defect and known type.
 
     All step, inspection, equipment and limit columns are kept, with `step_id` for the
@@ -116,7 +116,7 @@ def graded_fleet_rows(tables: InspectionTables, steps: DataFrame | None = None,
     steps = current_steps(tables) if steps is None else steps
     # Inspections first: for one plant and period they are few, and the planner can
     # then broadcast them instead of shuffling every step.
-    base = steps_in_context(tables, steps, visit_rows)
+    base = steps_in_context(tables, steps, visit_rows, keys)
     base = with_limits(registered(base, tables), tables, "inner")
     return add_grades(base, t_excess_scale).withColumnRenamed("id", "step_id").withColumn(
         "is_panel", equipment_class(F.col("equipment_type_name"))
@@ -237,10 +237,9 @@ STEP_GRADES_SQL = (
     + ") q"
 )
 
-# DuckDB reference: graded current steps with inspection, equipment, registered defect
-# and known type, all columns kept (step id as id).
-FLEET_ROWS_SQL = GRADED_SQL.format(
-    source="""
+# DuckDB reference: current steps with inspection, equipment, registered defect and
+# known type (step id as id), before grading.
+FLEET_SOURCE_SQL = """
 SELECT s.*, dt.name AS defect_type_name, dt.short_name AS defect_type_short_name, dt.t_max, dt.t_excess,
        i.equipment_id, i.inspector_id, i.started_at, i.synced_at,
        e.name AS equipment_name, e.plant_name, e.facility_name, e.equipment_path, e.equipment_type_name,
@@ -251,9 +250,10 @@ JOIN inspection i ON s.inspection_id = i.id
 JOIN equipment_detailed_view e ON i.equipment_id = e.id
 JOIN defect_type dt ON s.defect_type_id = dt.id
 WHERE s.defect_id IN (SELECT id FROM equipment_defect)
-""".replace("{current}", CURRENT_STEPS_SQL),
-    t_excess="t_excess",
-)
+""".replace("{current}", CURRENT_STEPS_SQL)
+
+# DuckDB reference: graded fleet rows, all columns kept (step id as id).
+FLEET_ROWS_SQL = GRADED_SQL.format(source=FLEET_SOURCE_SQL, t_excess="t_excess")
 
 # DuckDB reference for fleet_graded_steps.
 FLEET_GRADED_STEPS_SQL = (
