@@ -3,9 +3,15 @@
 A window partitioned by a report or a defect sends every row of that key to a single
 task; one hot key then becomes one straggler. These operators sort globally instead
 (range partitioning on the full sort key spreads any key over many tasks), pin the
-sorted partitions with a reliable checkpoint so that every later read sees the same
-rows in the same places, and derive each row's number from per-partition counts.
-The count table has one row per (partition, group) pair, so it stays small.
+sorted rows with their partition and position in a table written to the session's
+shared checkpoint folder, so that every later read sees the same numbers even after
+an executor is lost, and derive each row's number from per-partition counts. The
+count table has one row per (partition, group) pair, so it stays small.
+
+The input is written once before sorting, so the range sampling and the sort read
+that table instead of recomputing the input's plan. Its row count, read from that
+table, picks the strategy: up to SINGLE_TASK_ROWS rows an ordered window over the
+written table is cheaper and bounded; above it the distributed numbering runs.
 """
 
 from __future__ import annotations
@@ -15,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermaudit.session import ensure_checkpoint_dir
+from thermaudit.session import materialize
 
 
 def _sort_col(c) -> Column:
@@ -24,6 +30,11 @@ def _sort_col(c) -> Column:
     return c
 
 
+# Largest row count numbered by one ordered window (one task); beyond it the rows are
+# numbered in parallel from range-partitioned sorted runs.
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def number_rows(
     df: DataFrame,
     order_by: Sequence,
@@ -36,13 +47,20 @@ def number_rows(
     for the numbers to be repeatable. String keys sort in code-point order, NULLs last
     unless a Column with its own ordering is given.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(c).asc_nulls_last() for c in partition_by] + [_sort_col(c) for c in order_by]
-    pinned = (
-        df.orderBy(*keys)
+    base = materialize(df, "unsorted")
+    if base.count() <= SINGLE_TASK_ROWS:
+        w = Window.partitionBy(*partition_by).orderBy(*[_sort_col(c) for c in order_by])
+        return base.withColumn(name, F.row_number().over(w).cast("long"))
+    return _number_in_parallel(base, keys, partition_by, name)
+
+
+def _number_in_parallel(base: DataFrame, keys, partition_by, name: str) -> DataFrame:
+    pinned = materialize(
+        base.orderBy(*keys)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_pos", F.monotonically_increasing_id()),
+        "numbered",
     )
     group = list(partition_by)
     counts = pinned.groupBy(*group, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -31,18 +33,46 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+# Session settings the jobs are tuned for. Joins are broadcast only when a side's size
+# is known: lookups counted by the jobs carry an explicit hint, and AQE broadcasts a
+# side whose materialised size at run time is under its own threshold. Estimates from
+# compressed file sizes never trigger a broadcast.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_recommended_settings(spark: SparkSession) -> SparkSession:
+    """Applies RECOMMENDED_SETTINGS to a session (runtime SQL settings only)."""
+    for key, value in RECOMMENDED_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def local_session(app: str = "thermaudit", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session for trying the jobs on one machine."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    spark = builder.getOrCreate()
+    spark = apply_recommended_settings(builder.getOrCreate())
     ensure_checkpoint_dir(spark)
     return spark
+
+
+def materialize(df, name: str = "table"):
+    """Writes `df` as Parquet to a new folder under the shared checkpoint directory and
+    returns a frame reading it back: the lineage is cut, and every reader sees the same
+    rows however often it is read and whichever executors are lost."""
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
