@@ -299,3 +299,58 @@ def severity_markov_steady_state(spark: SparkSession, location: str) -> DataFram
 
 def rise_load_curve_fit(spark: SparkSession, location: str) -> DataFrame:
     return statistics.rise_load_curve_fit(_tables(spark, location))
+
+
+def _exact_glob(path: str) -> str:
+    """A glob matching exactly one file: a stream source must be a folder or a pattern."""
+    folder, name = os.path.split(path.rstrip("/"))
+    return os.path.join(folder, f"{name[:-1]}[{name[-1]}]")
+
+
+def _step_source(location: str) -> str:
+    return _exact_glob(os.path.join(location, "inspection_step.parquet"))
+
+
+def streaming_step_grades(spark: SparkSession, location: str) -> DataFrame:
+    from thermaudit.streaming.steps import stream_step_grades
+
+    return stream_step_grades(spark, _step_source(location), _tables(spark, location), scratch_folder(spark, "step-grades"))
+
+
+def streaming_daily_severity_counts(spark: SparkSession, location: str) -> DataFrame:
+    from thermaudit.streaming.steps import stream_daily_severity_counts
+
+    return stream_daily_severity_counts(
+        spark, _step_source(location), _tables(spark, location), scratch_folder(spark, "daily-counts")
+    )
+
+
+def streaming_critical_alerts(spark: SparkSession, location: str) -> DataFrame:
+    from thermaudit.streaming.steps import stream_critical_alerts
+
+    return stream_critical_alerts(
+        spark, _step_source(location), _tables(spark, location), scratch_folder(spark, "critical-alerts")
+    )
+
+
+def incremental_register_merge(spark: SparkSession, location: str) -> DataFrame:
+    from thermaudit.plans.incremental import daily_cutoffs, incremental_register
+
+    t = _tables(spark, location)
+    return incremental_register(t, scratch_folder(spark, "fleet-register"), daily_cutoffs(t))
+
+
+def publish_protocol_tables(spark: SparkSession, location: str) -> DataFrame:
+    from thermaudit.sources.sinks import published_counts, write_report_tables
+
+    outputs = protocol.protocol_outputs(_tables(spark, location))
+    published = {k: outputs[k] for k in ("register", "summary", "dates", "header")}
+    target = scratch_folder(spark, "protocols")
+    write_report_tables(published, target)
+    return published_counts(spark, target, published)
+
+
+def load_inspection_tables(spark: SparkSession, location: str) -> DataFrame:
+    from thermaudit.sources.ingest import load_inspection_tables as load
+
+    return load(_tables(spark, location), scratch_folder(spark, "ingest"))

@@ -571,3 +571,31 @@ SELECT req.report_id, count(c_then) AS rows_at_issue, count(c_now) AS rows_now,
 FROM req LEFT JOIN both_rows USING (report_id) GROUP BY req.report_id
 """
 )
+
+
+# DuckDB reference: rows per published dataset and report.
+PUBLISH_PROTOCOL_TABLES_SQL = (
+    "WITH req AS (" + _VALID_SQL + """),
+reg AS (""" + PROTOCOL_BATCH_SQL + """),
+leaf AS (
+  SELECT i.started_at, e.plant_name, e.facility_name,
+         replace(replace(e.equipment_path, ' > ' || e.name, ''), ' >', ' -') AS full_folder_name
+  FROM inspection i JOIN equipment_detailed_view e ON i.equipment_id = e.id WHERE e.is_container = false
+),
+sm AS (
+  SELECT DISTINCT req.report_id, leaf.facility_name, leaf.full_folder_name FROM leaf JOIN req
+    ON leaf.plant_name = req.plant_name
+   AND leaf.started_at BETWEEN CAST(req.period_start AS TIMESTAMP) AND CAST(req.period_end AS TIMESTAMP)
+),
+dts AS (
+  SELECT DISTINCT req.report_id, CAST(i.started_at AS DATE) AS d
+  FROM inspection i JOIN equipment_detailed_view e ON i.equipment_id = e.id
+  JOIN req ON e.plant_name = req.plant_name
+   AND i.started_at BETWEEN CAST(req.period_start AS TIMESTAMP) AND CAST(req.period_end AS TIMESTAMP)
+)
+SELECT 'register' AS dataset, report_id, count(*) AS rows FROM reg GROUP BY 2
+UNION ALL SELECT 'summary', report_id, count(*) FROM sm GROUP BY 2
+UNION ALL SELECT 'dates', report_id, count(*) FROM dts GROUP BY 2
+UNION ALL SELECT 'header', report_id, count(*) FROM req GROUP BY 2
+"""
+)
