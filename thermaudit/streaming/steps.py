@@ -50,12 +50,29 @@ def graded_versions(stream: DataFrame, tables: InspectionTables) -> DataFrame:
     return graded.withColumnRenamed("id", "step_id")
 
 
-def graded_versions_in_context(stream: DataFrame, tables: InspectionTables) -> DataFrame:
+def graded_versions_in_context(stream: DataFrame, tables: InspectionTables, keep_all: bool = False) -> DataFrame:
     """Delivered versions with inspection, equipment, registered defect and known type,
-    graded; the static sides are joined to each micro-batch."""
-    defects = tables.equipment_defect.select(F.col("id").alias("defect_id"))
-    rows = stream.join(defects, "defect_id", "left_semi")
-    rows = with_limits(rows, tables, "inner").join(visits(tables), "inspection_id")
+    graded; the static sides are joined to each micro-batch.
+
+    With `keep_all`, versions lacking any of these are kept too, flagged by
+    `qualified = false`, so that a newer version that drops out of the register
+    still supersedes an older one that was in it.
+    """
+    if not keep_all:
+        defects = tables.equipment_defect.select(F.col("id").alias("defect_id"))
+        rows = stream.join(defects, "defect_id", "left_semi")
+        rows = with_limits(rows, tables, "inner").join(visits(tables), "inspection_id")
+    else:
+        defects = tables.equipment_defect.select(F.col("id").alias("defect_id"), F.lit(True).alias("_defect_ok")).distinct()
+        v = visits(tables).withColumn("_visit_ok", F.lit(True))
+        rows = stream.join(defects, "defect_id", "left")
+        rows = with_limits(rows, tables, "left").join(v, "inspection_id", "left")
+        rows = rows.withColumn(
+            "qualified",
+            F.coalesce(F.col("_defect_ok"), F.lit(False))
+            & F.coalesce(F.col("_visit_ok"), F.lit(False))
+            & F.col("defect_type_name").isNotNull(),
+        ).drop("_defect_ok", "_visit_ok")
     graded = add_grades(rows).withColumnRenamed("id", "step_id")
     return graded.withColumn("is_panel", equipment_class(F.col("equipment_type_name")))
 
@@ -118,7 +135,7 @@ def current_grades(changes: DataFrame) -> DataFrame:
 
 def daily_counts(latest: DataFrame) -> DataFrame:
     return (
-        latest.filter(F.col("started_at").isNotNull())
+        latest.filter(F.col("qualified") & F.col("started_at").isNotNull())
         .groupBy("plant_name", F.to_date("started_at").alias("day"), "criticality")
         .agg(F.count(F.lit(1)).alias("steps"))
     )
@@ -133,8 +150,8 @@ def stream_daily_severity_counts(spark: SparkSession, source: str, tables: Inspe
     after their inspection (corrections move a step between classes); there is no
     lateness cut-off, which covers the 120 days the data promises.
     """
-    stream = graded_versions_in_context(step_stream(spark, source, max_files_per_trigger), tables).select(
-        "step_id", "updated_at", "plant_name", "started_at", "criticality"
+    stream = graded_versions_in_context(step_stream(spark, source, max_files_per_trigger), tables, True).select(
+        "step_id", "updated_at", "plant_name", "started_at", "criticality", "qualified"
     )
     table = os.path.join(folder, "changes")
     counts_table = os.path.join(folder, "counts")
