@@ -62,7 +62,7 @@ def register_table(spark, target: str) -> DataFrame:
     path = os.path.join(target, "register")
     if not path_exists(spark, path):
         return spark.createDataFrame([], _TABLE_SCHEMA)
-    return spark.read.parquet(path)
+    return spark.read.schema(_TABLE_SCHEMA).parquet(path)
 
 
 def merge_run(tables: InspectionTables, target: str, cutoff) -> None:
@@ -102,7 +102,7 @@ def merge_run(tables: InspectionTables, target: str, cutoff) -> None:
     # being read while the merged rows are computed.
     stage = os.path.join(target, "_staging", f"upto-{as_moment(cutoff).strftime('%Y%m%dT%H%M%S')}")
     merged.write.mode("overwrite").partitionBy("inspection_month").parquet(stage)
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(_TABLE_SCHEMA).parquet(stage)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
