@@ -354,3 +354,43 @@ def load_inspection_tables(spark: SparkSession, location: str) -> DataFrame:
     from thermaudit.sources.ingest import load_inspection_tables as load
 
     return load(_tables(spark, location), scratch_folder(spark, "ingest"))
+
+
+def next_severity_model(spark: SparkSession, location: str) -> DataFrame:
+    from thermaudit.plans.models import next_severity_model as model
+
+    return model(_fleet_rows_with_readings(spark, location))
+
+
+def _fleet_rows_with_readings(spark, location):
+    return grades.graded_fleet_rows(_tables(spark, location))
+
+
+def reading_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
+    from thermaudit.plans.models import reading_anomaly_scores as scores
+
+    return scores(_fleet_rows_with_readings(spark, location))
+
+
+def missing_twin_imputation(spark: SparkSession, location: str) -> DataFrame:
+    from thermaudit.plans.models import missing_twin_imputation as impute
+
+    return impute(_tables(spark, location))
+
+
+def next_severity_model(spark: SparkSession, location: str) -> DataFrame:
+    from thermaudit.plans.models import next_severity_model as model
+
+    return model(grades.graded_fleet_rows(_tables(spark, location)))
+
+
+def reading_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
+    from thermaudit.plans.models import reading_anomaly_scores as scores
+
+    return scores(grades.graded_fleet_rows(_tables(spark, location)))
+
+
+def missing_twin_imputation(spark: SparkSession, location: str) -> DataFrame:
+    from thermaudit.plans.models import missing_twin_imputation as impute
+
+    return impute(_tables(spark, location))
