@@ -212,3 +212,17 @@ def test_markov_shares_are_stationary(spark, small_dir):
 
 def test_normalized_rows_helper_sorts_nulls():
     assert normalized_rows([(None, 1), (2, None)]) == normalized_rows([(2, None), (None, 1)])
+
+
+def test_batch_headers_equal_single_headers(spark, small_dir):
+    t = scan_tables(spark, small_dir)
+    headers = {r["report_id"]: r for r in protocol.protocol_outputs(t)["header"].collect()}
+    requests = protocol.valid_requests(t).collect()
+    for req in requests[:3]:
+        single = protocol.protocol_header(
+            t, req["plant_name"], req["period_start"], req["period_end"], req["include_developing"],
+            req["protocol_number"], {k: req[k] for k in protocol.DEVICE_FIELDS},
+        ).first()
+        batch = headers[req["report_id"]]
+        for col in protocol.HEADER_COLUMNS:
+            assert batch[col] == single[col], col

@@ -394,3 +394,14 @@ def missing_twin_imputation(spark: SparkSession, location: str) -> DataFrame:
     from thermaudit.plans.models import missing_twin_imputation as impute
 
     return impute(_tables(spark, location))
+
+
+def protocol_headers_batch(spark: SparkSession, location: str) -> DataFrame:
+    """Header rows of every valid report request, built with their registers."""
+    return protocol.protocol_outputs(_tables(spark, location))["header"]
+
+
+def twin_imputation_accuracy(spark: SparkSession, location: str) -> DataFrame:
+    from thermaudit.plans.models import twin_imputation_accuracy as accuracy
+
+    return accuracy(_tables(spark, location))
