@@ -50,11 +50,23 @@ def number_rows(
     keys = [F.col(c).asc_nulls_last() for c in partition_by] + [_sort_col(c) for c in order_by]
     base = materialize(df, "unsorted")
     if base.count() <= SINGLE_TASK_ROWS:
-        w = Window.partitionBy(*partition_by).orderBy(*[_sort_col(c) for c in order_by])
-        return base.withColumn(name, F.row_number().over(w).cast("long"))
+        return _number_in_one_task(base, keys, partition_by, name)
     return _number_in_parallel(base, keys, partition_by, name)
 
 
+def _number_in_one_task(base: DataFrame, keys, partition_by, name: str) -> DataFrame:
+    """Numbers a pinned table of checked size in one sorted partition, without a shuffle."""
+    ordered = base.coalesce(1).sortWithinPartitions(*keys).withColumn("_pos", F.monotonically_increasing_id())
+    if not partition_by:
+        return ordered.withColumn(name, F.col("_pos") + 1).drop("_pos")
+    group = list(partition_by)
+    firsts = ordered.groupBy(*group).agg(F.min("_pos").alias("_first"))
+    cond = [ordered[c].eqNullSafe(firsts[c]) for c in group]
+    return ordered.join(F.broadcast(firsts), cond).select(
+        ordered["*"], (ordered["_pos"] - firsts["_first"] + 1).alias(name)
+    ).drop("_pos")
+
+
 def _number_in_parallel(base: DataFrame, keys, partition_by, name: str) -> DataFrame:
     pinned = materialize(
         base.orderBy(*keys)
