@@ -26,3 +26,8 @@ def iso_date(value: Column) -> Column:
 
 def iso_moment(value: Column) -> Column:
     return F.date_format(value, "yyyy-MM-dd HH:mm:ss")
+
+
+def grouped(value: Column, places: int) -> Column:
+    """A number with `places` decimals and ',' between thousands (1,234.50)."""
+    return F.format_number(value.cast("double"), places)
