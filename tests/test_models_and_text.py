@@ -39,7 +39,14 @@ def test_injected_reading_scores_highest(spark, small_dir):
     t = scan_tables(spark, small_dir)
     rows = grades.graded_fleet_rows(t)
     # A made-up step: a camera reading far above every similar contact.
-    odd = rows.limit(1).withColumns(
+    biggest = rows.groupBy("defect_type_id", "load_factor_range").count().orderBy(
+        F.col("count").desc(), "defect_type_id", "load_factor_range"
+    ).first()
+    template = rows.filter(
+        (F.col("defect_type_id") == biggest["defect_type_id"])
+        & (F.col("load_factor_range") == biggest["load_factor_range"])
+    ).orderBy("step_id").limit(1)
+    odd = template.withColumns(
         {"step_id": F.lit(-1).cast("long"), "t_observed_excess": F.lit(decimal.Decimal("900.00")).cast("decimal(8,2)")}
     )
     scores = models.reading_anomaly_scores(rows.unionByName(odd))
