@@ -111,7 +111,10 @@ def next_severity_model(rows: DataFrame) -> DataFrame:
 
 
 def _group_median(df: DataFrame, keys, value: str, name: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.percentile_approx(F.col(value), 0.5, 10_000).alias(name))
+    """Median of `value` per group. Groups are (contact type, load band) pairs of graded
+    rows, whose type exists in the fixed-size type lookup: at most four rows per type,
+    so the result is broadcast."""
+    return F.broadcast(df.groupBy(*keys).agg(F.percentile_approx(F.col(value), 0.5, 10_000).alias(name)))
 
 
 # Readings outside these bounds cannot come from a working camera or ammeter.
@@ -160,9 +163,11 @@ MIN_GROUP = 5
 
 
 def _twin_offsets(known: DataFrame, keys) -> DataFrame:
-    return known.groupBy(*keys).agg(
+    """Median twin offset per group of contact type (and load band): bounded by the
+    fixed-size type lookup, so broadcast."""
+    return F.broadcast(known.groupBy(*keys).agg(
         F.percentile_approx("_offset", 0.5, 10_000).alias("_median_offset"), F.count(F.lit(1)).alias("_n")
-    )
+    ))
 
 
 def _estimate(df: DataFrame, known: DataFrame) -> DataFrame:
