@@ -226,3 +226,21 @@ def test_batch_headers_equal_single_headers(spark, small_dir):
         batch = headers[req["report_id"]]
         for col in protocol.HEADER_COLUMNS:
             assert batch[col] == single[col], col
+
+
+def test_loaded_rows_give_the_same_protocol(spark, odd_dir):
+    from thermaudit.plans import coverage
+    from thermaudit.sources.ingest import load_inspection_tables, loaded_tables
+
+    raw = scan_tables(spark, odd_dir)
+    target = tempfile.mkdtemp(prefix="thermaudit-ingest-test-")
+    counts = {r["table_name"]: r for r in load_inspection_tables(raw, target).collect()}
+    assert all(r["rows_read"] == r["rows_loaded"] + r["rows_quarantined"] for r in counts.values())
+    loaded = loaded_tables(raw, target)
+    args = (jobs.PLANT, jobs.PERIOD_START, jobs.PERIOD_END)
+    assert spark_rows(register.defect_register(loaded, *args, True)) == spark_rows(register.defect_register(raw, *args, True))
+    assert spark_rows(coverage.inspection_summary(loaded, *args)) == spark_rows(coverage.inspection_summary(raw, *args))
+    assert spark_rows(coverage.inspection_dates(loaded, *args)) == spark_rows(coverage.inspection_dates(raw, *args))
+    assert spark_rows(protocol.protocol_header(loaded, *args, True, "N1")) == spark_rows(
+        protocol.protocol_header(raw, *args, True, "N1")
+    )
