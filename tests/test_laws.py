@@ -244,3 +244,25 @@ def test_loaded_rows_give_the_same_protocol(spark, odd_dir):
     assert spark_rows(protocol.protocol_header(loaded, *args, True, "N1")) == spark_rows(
         protocol.protocol_header(raw, *args, True, "N1")
     )
+
+
+def test_day_counts_survive_a_restart(spark, small_dir):
+    from thermaudit.plans import grades as g
+    from thermaudit.streaming.steps import stream_daily_severity_counts
+
+    t = scan_tables(spark, small_dir)
+    scratch = tempfile.mkdtemp(prefix="thermaudit-counts-test-")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    paths = _split_steps(spark, small_dir, os.path.join(scratch, "staged"), 4)
+    state = os.path.join(scratch, "state")
+    shutil.copytree(paths[0], os.path.join(landing, os.path.basename(paths[0])))
+    stream_daily_severity_counts(spark, landing + "/*", t, state, max_files_per_trigger=1).count()
+    for p in paths[1:]:
+        shutil.copytree(p, os.path.join(landing, os.path.basename(p)))
+    counts = stream_daily_severity_counts(spark, landing + "/*", t, state, max_files_per_trigger=1)
+    rows = g.graded_fleet_rows(t).filter(F.col("started_at").isNotNull())
+    expected = rows.groupBy("plant_name", F.to_date("started_at").alias("day"), "criticality").agg(
+        F.count(F.lit(1)).alias("steps")
+    )
+    assert spark_rows(counts) == spark_rows(expected)

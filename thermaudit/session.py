@@ -43,6 +43,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -68,6 +69,10 @@ def local_session(app: str = "thermaudit", cores: int = 8, shuffle_partitions: i
     return spark
 
 
+# Folders written by `materialize` in this process, so a run can remove what it made.
+_MATERIALIZED: list[str] = []
+
+
 def materialize(df, name: str = "table"):
     """Writes `df` as Parquet to a new folder under the shared checkpoint directory and
     returns a frame reading it back: the lineage is cut, and every reader sees the same
@@ -75,7 +80,21 @@ def materialize(df, name: str = "table"):
     spark = df.sparkSession
     path = os.path.join(ensure_checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    _MATERIALIZED.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_materialized(spark: SparkSession) -> int:
+    """Removes the folders `materialize` wrote in this process; call it once the frames
+    reading them are no longer needed. Returns how many were removed."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _MATERIALIZED:
+        hpath = jvm.org.apache.hadoop.fs.Path(_MATERIALIZED.pop())
+        if hpath.getFileSystem(conf).delete(hpath, True):
+            removed += 1
+    return removed
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -133,48 +133,86 @@ def current_grades(changes: DataFrame) -> DataFrame:
     return latest_versions(changes, key="step_id").select(*STEP_GRADE_COLUMNS)
 
 
-def daily_counts(latest: DataFrame) -> DataFrame:
-    return (
-        latest.filter(F.col("qualified") & F.col("started_at").isNotNull())
-        .groupBy("plant_name", F.to_date("started_at").alias("day"), "criticality")
-        .agg(F.count(F.lit(1)).alias("steps"))
-    )
-
-
 def stream_daily_severity_counts(spark: SparkSession, source: str, tables: InspectionTables, folder: str,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Live per-plant daily counts by class, kept in a table partitioned by day.
 
-    After each micro-batch the days it touched are recounted from the latest version of
-    every step and only those day partitions are replaced. Steps may arrive any time
-    after their inspection (corrections move a step between classes); there is no
-    lateness cut-off, which covers the 120 days the data promises.
+    A streaming aggregation keeps, in the state store, every distinct version of each
+    step tagged with the micro-batch that brought it. For the steps a micro-batch
+    changes, the newest version is compared with the newest one seen before: a newer
+    delivery yields -1 for the old (plant, day, class) and +1 for the new one, so a
+    correction moves a step between classes and a repeat changes nothing. Each
+    micro-batch appends its summed deltas (partitioned by day and batch, so a replay
+    overwrites its own files) and recounts only the days it touched from their deltas.
+    Steps may arrive any time after their inspection; no lateness cut-off applies.
     """
-    stream = graded_versions_in_context(step_stream(spark, source, max_files_per_trigger), tables, True).select(
-        "step_id", "updated_at", "plant_name", "started_at", "criticality", "qualified"
+    graded = graded_versions_in_context(step_stream(spark, source, max_files_per_trigger), tables, True)
+    versions = graded.select(
+        "step_id",
+        F.unix_micros(F.col("updated_at").cast("timestamp")).alias("version"),
+        "plant_name",
+        F.date_format(F.to_date("started_at"), "yyyy-MM-dd").alias("day"),
+        "criticality",
+        "qualified",
     )
-    table = os.path.join(folder, "changes")
+    tagged = versions.withColumn("seen_at", F.current_timestamp())
+    history = tagged.groupBy("step_id").agg(
+        F.collect_set(F.struct("version", "seen_at", "plant_name", "day", "criticality", "qualified")).alias("versions")
+    )
+    delta_table = os.path.join(folder, "deltas")
     counts_table = os.path.join(folder, "counts")
 
-    def recount(batch: DataFrame, batch_id: int) -> None:
-        changes = spark.read.parquet(table).filter(F.col(BATCH_COLUMN) <= batch_id)
-        # Days touched: those of every version of the batch's steps, so a step that a
-        # correction moved to another inspection leaves its old day's count too.
-        touched = changes.join(batch.select("step_id").distinct(), "step_id", "left_semi")
-        days = touched.filter(F.col("started_at").isNotNull()).select(F.to_date("started_at").alias("day")).distinct()
-        latest = latest_versions(changes, key="step_id")
-        fresh = daily_counts(latest).join(F.broadcast(days), "day", "left_semi")
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        now = F.array_max(F.transform("versions", lambda v: v["seen_at"]))
+        before = F.filter("versions", lambda v: v["seen_at"] < now)
+        newest = F.array_max("versions")
+        previous = F.array_max(before)
+        moved = changed.select(newest.alias("new"), previous.alias("old")).filter(
+            F.col("old").isNull() | (F.col("new.version") > F.col("old.version"))
+        )
+        minus = moved.filter(F.col("old.qualified") & F.col("old.day").isNotNull()).select(
+            F.col("old.plant_name").alias("plant_name"), F.col("old.day").alias("day"),
+            F.col("old.criticality").alias("criticality"), F.lit(-1).alias("delta"),
+        )
+        plus = moved.filter(F.col("new.qualified") & F.col("new.day").isNotNull()).select(
+            F.col("new.plant_name").alias("plant_name"), F.col("new.day").alias("day"),
+            F.col("new.criticality").alias("criticality"), F.lit(1).alias("delta"),
+        )
+        summed = minus.unionByName(plus).groupBy("plant_name", "day", "criticality").agg(
+            F.sum("delta").alias("delta")
+        )
         (
-            fresh.write.mode("overwrite")
+            summed.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", BATCH_COLUMN)
+            .parquet(delta_table)
+        )
+        # The days of one micro-batch are calendar days: a small list.
+        days = [r["day"] for r in summed.select("day").distinct().collect()]
+        if not days:
+            return
+        recent = spark.read.parquet(delta_table).filter(F.col("day").isin(days) & (F.col(BATCH_COLUMN) <= batch_id))
+        counts = recent.groupBy("plant_name", "day", "criticality").agg(F.sum("delta").alias("steps"))
+        (
+            counts.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(counts_table)
         )
 
-    run_to_end(stream, table, os.path.join(folder, "checkpoint"), recount)
+    query = (
+        history.writeStream.outputMode("update")
+        .foreachBatch(apply)
+        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     if not path_exists(spark, counts_table):
         return spark.createDataFrame([], "plant_name string, day date, criticality string, steps bigint")
-    return spark.read.parquet(counts_table).select("plant_name", "day", "criticality", "steps")
+    counts = spark.read.parquet(counts_table).filter(F.col("steps") > 0)
+    return counts.select("plant_name", F.to_date("day").alias("day"), "criticality", F.col("steps").cast("long"))
 
 
 ALERT_COLUMNS = ("defect_id", "step_id", "updated_at", "equipment_id", "plant_name", "t_over_max_excess")
