@@ -266,3 +266,11 @@ def test_day_counts_survive_a_restart(spark, small_dir):
         F.count(F.lit(1)).alias("steps")
     )
     assert spark_rows(counts) == spark_rows(expected)
+
+
+def test_no_valid_request_gives_empty_protocols(spark, small_dir):
+    t = scan_tables(spark, small_dir)
+    none_valid = t.replace(report_request=t.report_request.filter(F.col("plant_name").isNull()))
+    outputs = protocol.protocol_outputs(none_valid)
+    assert [outputs[k].count() for k in ("register", "summary", "dates", "header")] == [0, 0, 0, 0]
+    assert outputs["rejects"].count() == none_valid.report_request.distinct().count()

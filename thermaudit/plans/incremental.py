@@ -59,10 +59,11 @@ def _write_watermark(spark, target: str, cutoff) -> None:
 
 
 def register_table(spark, target: str) -> DataFrame:
+    """The merged register (one row per step; month markers left out)."""
     path = os.path.join(target, "register")
     if not path_exists(spark, path):
         return spark.createDataFrame([], _TABLE_SCHEMA)
-    return spark.read.schema(_TABLE_SCHEMA).parquet(path)
+    return spark.read.schema(_TABLE_SCHEMA).parquet(path).filter(F.col("step_id").isNotNull())
 
 
 def merge_run(tables: InspectionTables, target: str, cutoff) -> None:
@@ -97,7 +98,16 @@ def merge_run(tables: InspectionTables, target: str, cutoff) -> None:
     superseded = graded.join(
         affected.select("step_id", F.col("updated_at").alias("_old_at")), "step_id", "left"
     ).filter(F.col("_old_at").isNull() | (F.col("_old_at") <= F.col("updated_at"))).drop("_old_at")
-    merged = kept.unionByName(superseded).select(*[c.split()[0] for c in _TABLE_SCHEMA.split(", ")])
+    columns = [c.split()[0] for c in _TABLE_SCHEMA.split(", ")]
+    # One marker row (NULL step id) per rewritten month, so a month whose steps all
+    # moved away or dropped out is still replaced; readers skip the markers.
+    markers = months.select(
+        *[F.lit(None).cast(t).alias(c) for c, t in (x.split() for x in _TABLE_SCHEMA.split(", ")) if c != "inspection_month"],
+        "inspection_month",
+    )
+    merged = kept.filter(F.col("step_id").isNotNull()).unionByName(superseded).select(*columns).unionByName(
+        markers.select(*columns)
+    )
     # The new month partitions are staged first: the register's own files are still
     # being read while the merged rows are computed.
     stage = os.path.join(target, "_staging", f"upto-{as_moment(cutoff).strftime('%Y%m%dT%H%M%S')}")
