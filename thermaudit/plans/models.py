@@ -66,9 +66,10 @@ def next_severity_model(rows: DataFrame) -> DataFrame:
 
     Training pairs are consecutive observations of a defect: the earlier one's class,
     rise, excess, load band, contact type and equipment class, and the days between the
-    two, predict the later class. Defects in the hold-out share are not trained on;
-    `holdout_accuracy` is the model's accuracy on them and `persistence_accuracy` that
-    of predicting "no change".
+    two, predict the later class. The predictions use a model fitted on all pairs;
+    `holdout_accuracy` is the accuracy, on a held-out share of defects, of the same
+    model fitted without them, and `persistence_accuracy` that of predicting "no change"
+    on those defects.
     """
     pairs = consecutive_observations(rows, list(_HISTORY)).filter(F.col("prev_step_id").isNotNull())
     pairs = _features(pairs, "prev_").withColumns(
@@ -80,14 +81,15 @@ def next_severity_model(rows: DataFrame) -> DataFrame:
     )
     train = pairs.filter(~F.col("_holdout"))
     test = pairs.filter(F.col("_holdout"))
-    model = _pipeline().fit(train)
-    scored_test = model.transform(test)
+    scored_test = _pipeline().fit(train).transform(test)
     metrics = scored_test.agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("holdout_accuracy"),
         F.avg((F.col("f_class") - 1 == F.col("label")).cast("double")).alias("persistence_accuracy"),
     ).first()
+    # Predictions come from a model fitted on every pair; the split above only measures it.
+    model = _pipeline().fit(pairs)
     # The next visit is assumed to follow after the typical gap between visits.
-    typical_gap = train.agg(F.percentile_approx("f_gap", 0.5).alias("g")).first()["g"] or 0.0
+    typical_gap = pairs.agg(F.percentile_approx("f_gap", 0.5).alias("g")).first()["g"] or 0.0
     latest = (
         rows.filter(F.col("started_at").isNotNull())
         .groupBy("defect_id")
