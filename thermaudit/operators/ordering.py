@@ -40,16 +40,19 @@ def number_rows(
     order_by: Sequence,
     partition_by: Sequence[str] = (),
     name: str = "row_no",
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Adds 1-based `name` in `order_by` order, restarting for each `partition_by` key.
 
     `order_by` must define a total order within a group (end it with a unique column)
     for the numbers to be repeatable. String keys sort in code-point order, NULLs last
-    unless a Column with its own ordering is given.
+    unless a Column with its own ordering is given. `single_task_rows` overrides
+    SINGLE_TASK_ROWS, the size up to which one task numbers everything.
     """
+    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
     keys = [F.col(c).asc_nulls_last() for c in partition_by] + [_sort_col(c) for c in order_by]
     base = materialize(df, "unsorted")
-    if base.count() <= SINGLE_TASK_ROWS:
+    if base.count() <= limit:
         return _number_in_one_task(base, keys, partition_by, name)
     return _number_in_parallel(base, keys, partition_by, name)
 
@@ -92,6 +95,7 @@ def with_previous(
     columns: Sequence[str],
     prefix: str = "prev_",
     number: str = "_seq",
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Adds `prefix + c` for each of `columns`: the value on the previous row of the group.
 
@@ -99,7 +103,8 @@ def with_previous(
     row of the same group is then found by an equi-join on (group, number - 1), which
     spreads evenly however large a group is. The first row of a group gets NULLs.
     """
-    numbered = number_rows(df, [*[F.col(g).asc_nulls_last() for g in group_by], *order_by], (), number)
+    keys = [*[F.col(g).asc_nulls_last() for g in group_by], *order_by]
+    numbered = number_rows(df, keys, (), number, single_task_rows)
     prev = numbered.select(
         *[F.col(g).alias(f"_g_{g}") for g in group_by],
         (F.col(number) + 1).alias("_next"),
