@@ -59,3 +59,23 @@ def test_previous_row_is_the_preceding_one_in_its_group(spark, rows):
             expected[i] = prev
             prev = i
     assert got == expected
+
+
+@pytest.mark.parametrize("parallel", [False, True])
+@settings(max_examples=8, deadline=None)
+@given(rows=rows_strategy)
+def test_running_sum_matches_prefix_sums(spark, parallel, rows):
+    df = spark.createDataFrame(rows, "g string, k int, i long").withColumn("v", F.col("i") % 3)
+    out = ordering.running_sum(df, "v", ["k", "i"], ["g"], "s", single_task_rows=-1 if parallel else None)
+    got = {r["i"]: r["s"] for r in out.collect()}
+    groups = {}
+    for g, k, i in rows:
+        groups.setdefault(g, []).append((k, i))
+    expected = {}
+    for items in groups.values():
+        items.sort(key=lambda x: (_key(x[0]), x[1]))
+        total = 0
+        for _, i in items:
+            total += i % 3
+            expected[i] = total
+    assert got == expected

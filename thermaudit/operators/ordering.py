@@ -113,3 +113,39 @@ def with_previous(
     cond = [numbered[g].eqNullSafe(prev[f"_g_{g}"]) for g in group_by] + [numbered[number] == prev["_next"]]
     out = numbered.join(prev, cond, "left")
     return out.drop(*[f"_g_{g}" for g in group_by], "_next")
+
+
+def running_sum(
+    df: DataFrame,
+    value: str,
+    order_by: Sequence,
+    partition_by: Sequence[str] = (),
+    name: str = "running_sum",
+    single_task_rows: int | None = None,
+) -> DataFrame:
+    """Adds `name`: the sum of `value` over the rows of the group up to and including
+    this one, in `order_by` order (a total order within the group).
+
+    Above the single-task size the rows are range-sorted and pinned; each range
+    partition sums its own rows in a window bounded by the partition, and the sums of
+    the partitions before it (a small table) are added.
+    """
+    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    keys = [F.col(c).asc_nulls_last() for c in partition_by] + [_sort_col(c) for c in order_by]
+    upto = Window.unboundedPreceding, Window.currentRow
+    base = materialize(df, "unsorted")
+    if base.count() <= limit:
+        w = Window.partitionBy(*partition_by).orderBy(*[_sort_col(c) for c in order_by]).rowsBetween(*upto)
+        return base.withColumn(name, F.sum(value).over(w))
+    pinned = materialize(
+        base.orderBy(*keys).withColumn("_part", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()),
+        "summed",
+    )
+    group = list(partition_by)
+    sums = pinned.groupBy(*group, "_part").agg(F.sum(value).alias("_s"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.withColumn("_offset", F.coalesce(F.sum("_s").over(before), F.lit(0))).drop("_s")
+    join_keys = [pinned[c].eqNullSafe(offsets[c]) for c in group] + [pinned["_part"] == offsets["_part"]]
+    joined = pinned.join(offsets, join_keys).select(pinned["*"], offsets["_offset"])
+    within = Window.partitionBy(*group, "_part").orderBy("_pos").rowsBetween(*upto)
+    return joined.withColumn(name, F.col("_offset") + F.sum(value).over(within)).drop("_part", "_pos", "_offset")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermaudit.functions.grading import CRITICAL, load_known
 from thermaudit.functions.text import WHITE_SPACE_RUN, first_digit_run, normalized_name
+from thermaudit.operators.ordering import running_sum, with_previous
 from thermaudit.plans.grades import (
     CURRENT_STEPS_SQL,
     FLEET_GRADED_STEPS_SQL,
@@ -277,24 +278,27 @@ def inspector_roster_by_plant(tables: InspectionTables) -> DataFrame:
 def inspection_rounds(tables: InspectionTables, max_gap_minutes: int = 60) -> DataFrame:
     """Each inspector's visits grouped into rounds: same day, gaps of at most the limit.
 
-    Rounds never span two dates, so gaps are found in windows over one inspector's day;
-    the rounds of each day are then numbered across days from per-day counts.
+    The previous visit comes from a global ordering joined on its row number, and
+    round numbers are a running count of round starts; both spread any inspector's
+    visits over many tasks.
     """
-    insp = tables.inspection.filter(F.col("inspector_id").isNotNull() & F.col("started_at").isNotNull())
-    insp = insp.withColumn("_day", F.to_date("started_at"))
-    day_w = Window.partitionBy("inspector_id", "_day").orderBy("started_at", "id")
-    gap = F.timestamp_diff("MICROSECOND", F.lag("started_at").over(day_w), F.col("started_at"))
-    starts = insp.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(max_gap_minutes * 60_000_000)), 1).otherwise(0))
-    local = starts.withColumn(
-        "_local", F.sum("_new").over(day_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    per_day = local.groupBy("inspector_id", "_day").agg(F.max("_local").alias("_rounds"))
-    days_w = Window.partitionBy("inspector_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.withColumn("_offset", F.coalesce(F.sum("_rounds").over(days_w), F.lit(0))).drop("_rounds")
-    numbered = local.join(offsets, ["inspector_id", "_day"]).withColumn(
-        "round_no", (F.col("_offset") + F.col("_local")).cast("int")
+    insp = tables.inspection.filter(F.col("inspector_id").isNotNull() & F.col("started_at").isNotNull()).select(
+        "id", "inspector_id", "equipment_id", "started_at"
     )
-    return numbered.groupBy("inspector_id", "round_no").agg(
+    order = [F.col("started_at").asc(), F.col("id").asc()]
+    paired = with_previous(insp, ["inspector_id"], order, ["started_at"])
+    gap = F.timestamp_diff("MICROSECOND", F.col("prev_started_at"), F.col("started_at"))
+    starts = paired.withColumn(
+        "_new",
+        F.when(
+            F.col("prev_started_at").isNull()
+            | (F.to_date("prev_started_at") != F.to_date("started_at"))
+            | (gap > F.lit(max_gap_minutes * 60_000_000)),
+            1,
+        ).otherwise(0),
+    ).drop("prev_started_at", "_seq")
+    numbered = running_sum(starts, "_new", order, ["inspector_id"], "round_no")
+    return numbered.groupBy("inspector_id", F.col("round_no").cast("int").alias("round_no")).agg(
         F.min("started_at").alias("round_start"),
         F.max("started_at").alias("round_end"),
         F.count(F.lit(1)).alias("inspections"),
