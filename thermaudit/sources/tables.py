@@ -35,10 +35,34 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+# File schemas and lookup row counts already read in this process, keyed by the
+# file's identity (path, modification time, length): a rewritten file is read afresh.
+_FILE_SCHEMAS: dict = {}
+_ROW_COUNTS: dict = {}
+
+
+def file_identity(spark: SparkSession, path: str):
+    """(path, modification time, length) of a file or folder, or None if unknown."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+        return (path, int(status.getModificationTime()), int(status.getLen()))
+    except Exception:
+        return None
+
+
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Reads `<location>/<name>.<fmt>` and conforms it to the declared schema."""
     path = os.path.join(location, f"{name}.{fmt}")
-    return conform(spark.read.format(fmt).load(path), name)
+    identity = file_identity(spark, path)
+    reader = spark.read.format(fmt)
+    if identity is not None and identity in _FILE_SCHEMAS:
+        reader = reader.schema(_FILE_SCHEMAS[identity])
+    raw = reader.load(path)
+    if identity is not None:
+        _FILE_SCHEMAS[identity] = raw.schema
+    return conform(raw, name)
 
 
 class InspectionTables:
@@ -54,8 +78,14 @@ class InspectionTables:
         self.location = location
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given = set(self._frames)
         self._lookup_ok: dict[str, bool] = {}
 
+    def _path(self, name: str) -> str | None:
+        if name in self._given or self.location is None:
+            return None
+        return os.path.join(self.location, f"{name}.{self.fmt}")
+
     def table(self, name: str) -> DataFrame:
         if name not in TABLE_SCHEMAS:
             raise KeyError(f"unknown table {name!r}")
@@ -75,7 +105,15 @@ class InspectionTables:
         if name not in LOOKUP_TABLES:
             return df
         if name not in self._lookup_ok:
-            self._lookup_ok[name] = df.count() <= MAX_BROADCAST_ROWS
+            path = self._path(name)
+            identity = file_identity(self.spark, path) if path else None
+            if identity is not None and identity in _ROW_COUNTS:
+                rows = _ROW_COUNTS[identity]
+            else:
+                rows = df.count()
+                if identity is not None:
+                    _ROW_COUNTS[identity] = rows
+            self._lookup_ok[name] = rows <= MAX_BROADCAST_ROWS
         return F.broadcast(df) if self._lookup_ok[name] else df
 
     def __getattr__(self, name: str) -> DataFrame:
