@@ -18,19 +18,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Returns the session's checkpoint folder, setting a scratch one only when none is set.
+    """Returns the session's checkpoint folder, setting one only when none is set.
 
     On a cluster `spark.checkpoint.dir` names a shared folder and is used as it is; a
     folder under the local temporary directory is a fallback for single-machine runs.
+    Spark adds a fresh subfolder whenever the folder is set, so it is set at most once.
     """
-    current = checkpoint_dir(spark)
-    if not current:
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        current = tempfile.mkdtemp(prefix="thermaudit-checkpoint-")
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+        configured = tempfile.mkdtemp(prefix="thermaudit-checkpoint-")
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir()
 
 
 # Session settings the jobs are tuned for. Joins are broadcast only when a side's size
