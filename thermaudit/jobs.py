@@ -2,7 +2,8 @@
 
 These are the entry points a scheduler calls. Protocol jobs use the standard request
 below (the fleet's largest plant over the whole two-year inspection period, developing
-defects included); every job reads whole tables.
+defects included); every job reads whole tables and applies the library's join
+settings to the session it is given.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from thermaudit.plans import coverage, fleet, grades, layout, protocol, quality, register, statistics
-from thermaudit.session import ensure_checkpoint_dir
+from thermaudit.session import JOIN_SETTINGS, apply_recommended_settings, ensure_checkpoint_dir
 from thermaudit.sources.tables import scan_tables
 
 # The standard protocol request.
@@ -34,6 +35,8 @@ OPEN_AS_OF = "2025-06-30"
 
 
 def _tables(spark: SparkSession, location: str):
+    # Every job plans its joins under the join settings the library is tuned for.
+    apply_recommended_settings(spark, JOIN_SETTINGS)
     return scan_tables(spark, location)
 
 

@@ -52,10 +52,22 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def apply_recommended_settings(spark: SparkSession) -> SparkSession:
-    """Applies RECOMMENDED_SETTINGS to a session (runtime SQL settings only)."""
+# The part of RECOMMENDED_SETTINGS that shapes join and shuffle plans.
+JOIN_SETTINGS = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.adaptive.coalescePartitions.enabled",
+    "spark.sql.autoBroadcastJoinThreshold",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
+
+def apply_recommended_settings(spark: SparkSession, keys=None) -> SparkSession:
+    """Applies RECOMMENDED_SETTINGS (or only `keys` of them) to a session."""
     for key, value in RECOMMENDED_SETTINGS.items():
-        spark.conf.set(key, value)
+        if keys is None or key in keys:
+            spark.conf.set(key, value)
     return spark
 
 
