@@ -274,3 +274,24 @@ def test_no_valid_request_gives_empty_protocols(spark, small_dir):
     outputs = protocol.protocol_outputs(none_valid)
     assert [outputs[k].count() for k in ("register", "summary", "dates", "header")] == [0, 0, 0, 0]
     assert outputs["rejects"].count() == none_valid.report_request.distinct().count()
+
+
+def test_alerts_are_raised_once_across_a_restart(spark, small_dir):
+    from support import duck
+    from thermaudit.streaming.steps import STREAMING_CRITICAL_ALERTS_SQL, stream_critical_alerts
+
+    t = scan_tables(spark, small_dir)
+    scratch = tempfile.mkdtemp(prefix="thermaudit-alerts-test-")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    paths = _split_steps(spark, small_dir, os.path.join(scratch, "staged"), 4)
+    state = os.path.join(scratch, "state")
+    shutil.copytree(paths[0], os.path.join(landing, os.path.basename(paths[0])))
+    stream_critical_alerts(spark, landing + "/*", t, state, max_files_per_trigger=1).count()
+    for p in paths[1:]:
+        shutil.copytree(p, os.path.join(landing, os.path.basename(p)))
+    alerts = stream_critical_alerts(spark, landing + "/*", t, state, max_files_per_trigger=1)
+    want = sorted(duck(small_dir).execute(STREAMING_CRITICAL_ALERTS_SQL).fetchall(), key=repr)
+    assert spark_rows(alerts) == normalized_rows(want)
+    raised = spark.read.parquet(os.path.join(state, "alerts")).filter("raised")
+    assert raised.count() == raised.select("defect_id").distinct().count() == alerts.count()

@@ -221,23 +221,31 @@ ALERT_COLUMNS = ("defect_id", "step_id", "updated_at", "equipment_id", "plant_na
 def stream_critical_alerts(spark: SparkSession, source: str, tables: InspectionTables, folder: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """One alert per registered defect, the first time any delivered version grades it
-    CRITICAL; alerts already raised are never raised again, across restarts."""
+    CRITICAL; an alert is never raised twice, across restarts.
+
+    The state store keeps, per defect, its CRITICAL version with the least
+    (updated_at, step_id) and the first and last micro-batch that brought one. Each
+    micro-batch writes the defects it changed to its own partition, flagged `raised`
+    when the defect was first seen in that batch. The result is each defect's latest
+    state: the least CRITICAL version over everything delivered.
+    """
     stream = graded_versions_in_context(step_stream(spark, source, max_files_per_trigger), tables)
-    stream = stream.filter(F.col("criticality") == F.lit("CRITICAL")).select(*ALERT_COLUMNS)
+    critical = stream.filter(F.col("criticality") == F.lit("CRITICAL")).withColumn("_seen", F.current_timestamp())
+    state = critical.groupBy("defect_id").agg(
+        F.min(F.struct(*ALERT_COLUMNS[2:3], "step_id", *ALERT_COLUMNS[3:])).alias("a"),
+        F.min("_seen").alias("first_seen"),
+        F.max("_seen").alias("last_seen"),
+    )
     table = os.path.join(folder, "alerts")
 
-    def first_per_defect(df: DataFrame) -> DataFrame:
-        key = F.struct("updated_at", "step_id")
-        best = df.groupBy("defect_id").agg(F.min_by(F.struct(*ALERT_COLUMNS[1:]), key).alias("a"))
-        return best.select("defect_id", *[F.col(f"a.{c}").alias(c) for c in ALERT_COLUMNS[1:]])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_per_defect(batch)
-        if _has_data(spark, table):
-            raised = spark.read.parquet(table).filter(F.col(BATCH_COLUMN) < batch_id).select("defect_id")
-            fresh = fresh.join(raised, "defect_id", "left_anti")
+    def write(changed: DataFrame, batch_id: int) -> None:
         (
-            fresh.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+            changed.select(
+                "defect_id",
+                *[F.col(f"a.{c}").alias(c) for c in ALERT_COLUMNS[1:]],
+                (F.col("first_seen") == F.col("last_seen")).alias("raised"),
+                F.lit(batch_id).cast("long").alias(BATCH_COLUMN),
+            )
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)
@@ -245,14 +253,23 @@ def stream_critical_alerts(spark: SparkSession, source: str, tables: InspectionT
         )
 
     query = (
-        stream.writeStream.foreachBatch(write)
+        state.writeStream.outputMode("update")
+        .foreachBatch(write)
         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    alerts = read_changes(spark, table, stream)
-    return first_per_defect(alerts)
+    if not path_exists(spark, table):
+        return spark.createDataFrame(
+            [], "defect_id bigint, step_id bigint, updated_at timestamp_ntz, equipment_id bigint, "
+            "plant_name string, t_over_max_excess double"
+        )
+    alerts = spark.read.parquet(table)
+    latest = alerts.groupBy("defect_id").agg(
+        F.max_by(F.struct(*ALERT_COLUMNS[1:]), F.col(BATCH_COLUMN)).alias("a")
+    )
+    return latest.select("defect_id", *[F.col(f"a.{c}").alias(c) for c in ALERT_COLUMNS[1:]])
 
 
 # DuckDB references: what the streams hold once the whole step table is consumed.
