@@ -295,3 +295,23 @@ def test_alerts_are_raised_once_across_a_restart(spark, small_dir):
     assert spark_rows(alerts) == normalized_rows(want)
     raised = spark.read.parquet(os.path.join(state, "alerts")).filter("raised")
     assert raised.count() == raised.select("defect_id").distinct().count() == alerts.count()
+
+
+def test_rise_quantiles_within_rank_error(spark, small_dir):
+    import math
+
+    rows = grades.fleet_graded_steps(scan_tables(spark, small_dir))
+    got = {r["defect_type_id"]: r for r in statistics.rise_quantiles_by_type(rows).collect()}
+    values = {}
+    for r in rows.filter(F.col("t_observed_excess").isNotNull()).select("defect_type_id", "t_observed_excess").collect():
+        values.setdefault(r["defect_type_id"], []).append(float(r["t_observed_excess"]))
+    assert set(got) == set(values)
+    for k, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        assert got[k]["steps"] == n
+        slack = max(1, int(0.01 * n))
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            exact = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vs) if x == got[k][col]]
+            assert ranks and min(abs(r - exact) for r in ranks) <= slack, (k, col)
