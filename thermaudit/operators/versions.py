@@ -29,12 +29,13 @@ def current_state(rows: DataFrame, key: str = "id", version: str = "updated_at")
     """Latest row per key plus `version_count`, the number of distinct versions delivered.
 
     One aggregation over one shuffle on `key`: the latest row is taken with `max_by` on
-    the version and the distinct versions are counted alongside it.
+    the version and the distinct versions are counted alongside it as the size of the
+    key's set of versions (a distinct count would add a second shuffle of whole rows).
     """
     others = [c for c in rows.columns if c != key]
     latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version))
     agg = rows.groupBy(key).agg(
         latest.alias("_latest"),
-        F.count_distinct(F.col(version)).cast("int").alias("version_count"),
+        F.size(F.collect_set(F.col(version))).cast("int").alias("version_count"),
     )
     return agg.select(F.col(key), *[F.col(f"_latest.{c}").alias(c) for c in others], "version_count")
