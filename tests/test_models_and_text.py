@@ -120,3 +120,17 @@ def test_register_on_a_day_without_data_is_empty(spark, small_dir):
     t = scan_tables(spark, small_dir)
     empty = register.defect_register(t, jobs.PLANT, dt.date(2030, 1, 1), dt.date(2030, 1, 2), True)
     assert spark_rows(empty) == []
+
+
+def test_docx_sections_are_runs(spark, odd_dir):
+    t = scan_tables(spark, odd_dir)
+    reg = register.defect_register_docx(t, jobs.PLANT, jobs.PERIOD_START, jobs.PERIOD_END, True)
+    listing = {r["row_no"]: r for r in layout.register_listing(reg).collect()}
+    rows = sorted(reg.collect(), key=lambda r: r["row_no"])
+    prev = None
+    for r in rows:
+        key = (r["criticality"], r["is_panel"])
+        got = listing[r["row_no"]]
+        assert got["section_start"] == (prev is None or key != prev)
+        assert got["path_lines"] == (r["full_equipment_name"].split(" > ") if r["full_equipment_name"] else None)
+        prev = key
