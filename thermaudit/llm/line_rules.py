@@ -44,17 +44,18 @@ MOST_LOST = 0.5
 _U = np.uint64
 
 
-def _bytes(characters: str) -> np.ndarray:
+def byte_set(characters: str) -> np.ndarray:
+    """Which of the 256 bytes are among the ASCII characters."""
     out = np.zeros(256, np.bool_)
     out[list(characters.encode())] = True
     return out
 
 
-_SYMBOL = _bytes("#*$%&|<>")
-_MARK = _bytes(".!?,;:")
-_UPPER = _bytes("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-_LOWER = _bytes("abcdefghijklmnopqrstuvwxyz")
-_MENU = _bytes("|>")
+_SYMBOL = byte_set("#*$%&|<>")
+_MARK = byte_set(".!?,;:")
+_UPPER = byte_set("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+_LOWER = byte_set("abcdefghijklmnopqrstuvwxyz")
+_MENU = byte_set("|>")
 _FIRST_BYTE = (np.arange(256) & 0xC0) != 0x80
 
 
@@ -69,7 +70,8 @@ class Lines(NamedTuple):
     failed: np.ndarray
 
 
-def _counts(flags: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def count_between(flags: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Flags set in each range start[i]:end[i]."""
     total = np.zeros(len(flags) + 1, np.int64)
     np.cumsum(flags, out=total[1:])
     return total[end] - total[start]
@@ -106,9 +108,9 @@ def judge_lines(data: np.ndarray, offsets: np.ndarray, words: Words) -> Lines:
     repeated = np.zeros(len(start), np.bool_)
     at = np.flatnonzero(full)
     repeated[at] = _seen_before(mix(hash_spans(data, start[at], end[at], SPACED) + text[at].astype(_U)))
-    symbols = _counts(_SYMBOL[data], start, end)
-    upper, lower = _counts(_UPPER[data], start, end), _counts(_LOWER[data], start, end)
-    marks, menu = _counts(_MARK[data], start, end), _counts(_MENU[data], start, end)
+    symbols = count_between(_SYMBOL[data], start, end)
+    upper, lower = count_between(_UPPER[data], start, end), count_between(_LOWER[data], start, end)
+    marks, menu = count_between(_MARK[data], start, end), count_between(_MENU[data], start, end)
     final = np.zeros(len(start), np.uint8)
     final[at] = data[words.end[last[at] - 1] - 1]
     furniture = np.zeros(len(start), np.bool_)
@@ -127,8 +129,8 @@ def judge_lines(data: np.ndarray, offsets: np.ndarray, words: Words) -> Lines:
     return Lines(text, start, end, count, repeated, failed)
 
 
-def _repeated_words(words: Words) -> np.ndarray:
-    """Words of each text inside 3-word runs that the text has twice or more."""
+def in_repeated_runs(words: Words) -> np.ndarray:
+    """1 for each word inside a 3-word run that its text has twice or more, else 0."""
     at, hashes = windows(words, 3)
     keys = mix(hashes + words.text[at].astype(_U))
     order = np.argsort(keys)
@@ -139,7 +141,7 @@ def _repeated_words(words: Words) -> np.ndarray:
     edge = np.zeros(len(words.hash) + 1, np.int64)
     edge[at[often]] += 1
     edge[at[often] + 3] -= 1
-    return sums_by(words.first, (np.cumsum(edge)[:-1] > 0).astype(np.int64))
+    return (np.cumsum(edge)[:-1] > 0).astype(np.int64)
 
 
 def measure(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.ndarray], Lines]:
@@ -148,13 +150,13 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.ndarray
     lines = judge_lines(data, offsets, words)
     n = np.diff(words.first)
     by_text = np.searchsorted(lines.text, np.arange(len(offsets)))
-    characters = _counts(_FIRST_BYTE[data], words.start, words.end)
+    characters = count_between(_FIRST_BYTE[data], words.start, words.end)
     out = {
         "n_words": n,
         "word_chars": sums_by(words.first, characters),
-        "n_symbols": _counts(_SYMBOL[data], offsets[:-1], offsets[1:]),
+        "n_symbols": count_between(_SYMBOL[data], offsets[:-1], offsets[1:]),
         "n_dup_lines": sums_by(by_text, lines.repeated.astype(np.int64)),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": sums_by(words.first, in_repeated_runs(words)),
         "n_failed_lines": sums_by(by_text, lines.failed.astype(np.int64)),
         "n_lost_words": sums_by(by_text, np.where(lines.failed, lines.words, 0)),
     }

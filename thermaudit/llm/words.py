@@ -126,14 +126,14 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, letters: Al
     return mix(out)
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, letters: Alphabet) -> Words:
-    """The words of every text in `data`."""
+def find_words(data: np.ndarray, offsets: np.ndarray, letters: Alphabet, cuts: np.ndarray | None = None) -> Words:
+    """The words of every text in `data`; a word is also cut before each byte in `cuts`."""
     n = len(data)
     inside = np.zeros(n + 2, np.bool_)
     inside[1:-1] = letters.inside[data]
     flips = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = flips[0::2], flips[1::2]
-    cuts = np.unique(offsets[1:-1])
+    cuts = np.unique(offsets[1:-1] if cuts is None else np.concatenate([offsets[1:-1], cuts]))
     cuts = cuts[inside[cuts] & inside[cuts + 1]]  # a text ends in a word and the next begins with one
     if len(cuts):
         start, end = np.sort(np.concatenate([start, cuts])), np.sort(np.concatenate([end, cuts]))
