@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from thermaudit.llm.near_duplicates import whole_groups
 from thermaudit.llm.tables import corpus_table, pinned
-from thermaudit.llm.tokens import Encoder, tokenizer_bytes
+from thermaudit.llm.tokens import task_encoder, tokenizer_bytes
 from thermaudit.llm.words import text_slices
 
 SEQUENCE = 2048
@@ -65,7 +65,7 @@ def token_pieces(docs: DataFrame, size: int = SEQUENCE, tokenizer_folder: str |
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_bytes(tokenizer_folder))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary.value)
+        encoder = task_encoder(vocabulary.value)
         for batch in batches:
             for i, j, data, offsets in text_slices(batch.column(1)):
                 first, ids = encoder.encode(data, offsets, END_ID)

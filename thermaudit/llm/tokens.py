@@ -8,6 +8,7 @@ text, cost a table lookup instead of a run of the tokenizer.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -38,6 +39,7 @@ class Encoder:
     white space, as VOCABULARY does."""
 
     def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only take memory
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.forget()
 
@@ -93,3 +95,9 @@ class Encoder:
         source = at + np.repeat(begin - place[:-1], length)
         out[at + np.repeat(words.text, length)] = self.ids[source]
         return first, out
+
+
+@lru_cache(maxsize=1)
+def task_encoder(vocabulary: str) -> Encoder:
+    """The encoder of this Python worker, which keeps the words met from one task to the next."""
+    return Encoder(vocabulary)
