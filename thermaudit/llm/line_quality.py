@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,9 +173,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int =
 
     rows = labelled_sample(docs, labels, label, most).mapInArrow(run, "doc_id bigint, label int, lines array<float>").toArrow()
     rows = rows.sort_by("doc_id").combine_chunks()
-    values = [np.array(x.as_py(), np.float64).reshape(-1, 31) for x in rows["lines"]]
-    first = np.concatenate([[0], np.cumsum([len(x) for x in values])]).astype(np.int64)
-    flat = np.concatenate([np.zeros((0, 31)), *values])
+    flat = pc.list_flatten(rows["lines"]).to_numpy().astype(np.float64).reshape(-1, 31)
+    count = pc.list_value_length(rows["lines"]).to_numpy() // 31
+    first = np.concatenate([[0], np.cumsum(count)]).astype(np.int64)
     return train(Sequences(first, flat[:, 0], flat[:, 1:]), rows["label"].to_numpy())
 
 

@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,10 +171,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = MO
     rows = sample.mapInArrow(_distinct_terms, "doc_id bigint, label int, words array<bigint>, counts array<bigint>").toArrow()
     rows = rows.sort_by("doc_id").combine_chunks()
     n, known = len(rows), rows["label"].to_numpy().astype(np.float64)
-    lists = rows["words"].to_pylist()
-    text = np.repeat(np.arange(n), [len(x) for x in lists])
-    word = np.array([w for x in lists for w in x], np.int64).view(_U)
-    count = np.array([c for x in rows["counts"].to_pylist() for c in x], np.int64)
+    text = pc.list_parent_indices(rows["words"]).to_numpy()
+    word, count = pc.list_flatten(rows["words"]).to_numpy().view(_U), pc.list_flatten(rows["counts"]).to_numpy()
     vocabulary = contrasting_words(text, word, known) if n else np.zeros(0, _U)
     total, frequency = document_frequencies(docs, vocabulary)
     idf = np.log((1 + total) / (1 + np.minimum(frequency, total))) + 0.01
