@@ -48,22 +48,20 @@ def answered_messages(messages: DataFrame) -> DataFrame:
 
 def threads(parents: DataFrame) -> DataFrame:
     """(conv_id, turn, thread, depth): the first message above each reply and the number of steps
-    to it. Every round doubles the steps taken, so a thread of n replies takes log2(n) rounds."""
-    state = pinned(parents.select("conv_id", "turn", F.col("parent").alias("thread"), F.lit(1).cast("bigint").alias("depth")))
+    to it. Every round doubles the steps taken, so a thread of n replies takes log2(n) rounds, and
+    replies that have reached their first message are left alone."""
+    above = parents.select("conv_id", F.col("turn").alias("parent"), F.lit(False).alias("first"))
+    state = parents.join(above, ["conv_id", "parent"], "left").select(
+        "conv_id", "turn", F.col("parent").alias("thread"), F.lit(1).cast("bigint").alias("depth"), F.coalesce("first", F.lit(True)).alias("done")
+    )
     while True:
-        above = state.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"))
-        joined = state.join(above, ["conv_id", "thread"], "left")
-        state = pinned(
-            joined.select(
-                "conv_id",
-                "turn",
-                F.coalesce("higher", "thread").alias("thread"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                F.col("higher").isNotNull().alias("moved"),
-            )
-        )
-        if state.where("moved").isEmpty():
-            return state.drop("moved")
+        state = pinned(state)
+        open_ = state.where("not done")
+        if open_.isEmpty():
+            return state.drop("done")
+        above = state.selectExpr("conv_id", "turn thread", "thread higher", "depth more", "done above_done")
+        moved = open_.join(above, ["conv_id", "thread"]).selectExpr("conv_id", "turn", "higher thread", "depth + more depth", "above_done done")
+        state = state.where("done").unionByName(moved)
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
