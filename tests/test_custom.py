@@ -36,12 +36,3 @@ def test_number_formats(spark):
         grouped(F.lit(1234567.891), 2).alias("g"), fixed(F.lit(1234.25), 1).alias("f"), fixed(F.lit(-0.456), 2).alias("n")
     ).first()
     assert (row["g"], row["f"], row["n"]) == ("1,234,567.89", "1234.2", "-0.46")
-
-
-def test_materialized_tables_are_removed_on_request(spark, small_dir):
-    from thermaudit import session
-
-    df = session.materialize(spark.range(5), "cleanup-check")
-    assert df.count() == 5
-    assert session.drop_materialized(spark) >= 1
-    assert session._MATERIALIZED == []

@@ -5,6 +5,8 @@ import os
 import shutil
 import tempfile
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from support import normalized_rows, spark_rows
@@ -16,22 +18,13 @@ from thermaudit.sources.tables import scan_tables
 from thermaudit.streaming.steps import current_grades, stream_step_grades
 
 
-def test_distributed_numbering_equals_window(spark, odd_dir, monkeypatch):
+def test_register_numbers_follow_the_sort_keys(spark, odd_dir):
     t = scan_tables(spark, odd_dir)
     rows = register.register_rows(t, jobs.PLANT, jobs.PERIOD_START, jobs.PERIOD_END, True)
     rows = rows.select("step_id", "criticality_sort", "is_panel", "full_equipment_name", "defect_type_name", "unit_name")
-    expected = spark_rows(ordering.number_rows(rows, register.sort_keys()).select("step_id", "row_no"))
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
-    got = spark_rows(ordering.number_rows(rows, register.sort_keys()).select("step_id", "row_no"))
-    assert got == expected
-
-
-def test_distributed_previous_row_equals_window(spark, odd_dir, monkeypatch):
-    t = scan_tables(spark, odd_dir)
-    rows = grades.fleet_graded_steps(t)
-    expected = spark_rows(fleet.worsening_defects(rows))
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
-    assert spark_rows(fleet.worsening_defects(rows)) == expected
+    window = F.row_number().over(Window.orderBy(*register.sort_keys()))
+    expected = spark_rows(rows.select("step_id", window.alias("row_no")))
+    assert spark_rows(ordering.number_rows(rows, register.sort_keys()).select("step_id", "row_no")) == expected
 
 
 def test_docx_steps_are_a_subset_of_pdf_steps(spark, odd_dir):
@@ -124,6 +117,40 @@ def test_incremental_merge_is_idempotent_and_complete(spark, odd_dir):
     assert spark_rows(merged) == spark_rows(full)
 
 
+@pytest.mark.parametrize("stopped_at", ["_commit", "path_exists"])
+def test_merge_stopped_before_its_commit_can_be_repeated(spark, odd_dir, monkeypatch, stopped_at):
+    t = scan_tables(spark, odd_dir)
+    target = tempfile.mkdtemp(prefix="thermaudit-merge-test-")
+    cutoffs = incremental.daily_cutoffs(t, 2)
+    incremental.merge_run(t, target, cutoffs[0])
+    before = spark_rows(incremental.register_table(spark, target))
+    real, calls = getattr(incremental, stopped_at), []
+
+    def stop(*args):
+        calls.append(args)
+        if stopped_at == "path_exists" and "month=" not in args[1]:
+            return real(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(incremental, stopped_at, stop)
+    with pytest.raises(RuntimeError):
+        incremental.merge_run(t, target, cutoffs[1])
+    monkeypatch.setattr(incremental, stopped_at, real)
+    assert spark_rows(incremental.register_table(spark, target)) == before
+    incremental.merge_run(t, target, cutoffs[1])
+    full = spark_rows(grades.graded_fleet_rows(t).select("step_id", "criticality", "updated_at"))
+    assert spark_rows(incremental.register_table(spark, target).select("step_id", "criticality", "updated_at")) == full
+
+
+def test_a_report_that_lost_its_rows_is_republished_empty(spark):
+    target = tempfile.mkdtemp(prefix="thermaudit-publish-test-")
+    rows = spark.createDataFrame([("001", 1), ("2", 2), ("2", 3)], "report_id string, step_id long")
+    write_report_tables({"register": rows}, target)
+    assert spark_rows(published_counts(spark, target, ["register"])) == [("register", "001", 1), ("register", "2", 2)]
+    write_report_tables({"register": rows.where("report_id = '001'")}, target, reports=["001", "2"])
+    assert spark_rows(published_counts(spark, target, ["register"])) == [("register", "001", 1)]
+
+
 def test_republishing_one_report_leaves_the_others(spark, small_dir):
     t = scan_tables(spark, small_dir)
     outputs = protocol.protocol_outputs(t)

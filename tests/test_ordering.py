@@ -1,6 +1,5 @@
 """Row numbering and previous-row lookup against a plain-Python sort."""
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -31,12 +30,11 @@ def _expected_numbers(rows):
     return out
 
 
-@pytest.mark.parametrize("parallel", [False, True])
 @settings(max_examples=8, deadline=None)
 @given(rows=rows_strategy)
-def test_numbers_restart_per_group(spark, parallel, rows):
+def test_numbers_restart_per_group(spark, rows):
     df = spark.createDataFrame(rows, "g string, k int, i long").repartition(3)
-    numbered = ordering.number_rows(df, ["k", "i"], ["g"], single_task_rows=-1 if parallel else None)
+    numbered = ordering.number_rows(df, ["k", "i"], ["g"])
     got = {r["i"]: r["row_no"] for r in numbered.collect()}
     assert got == _expected_numbers(rows)
 
@@ -46,7 +44,7 @@ def test_numbers_restart_per_group(spark, parallel, rows):
 def test_previous_row_is_the_preceding_one_in_its_group(spark, rows):
     df = spark.createDataFrame(rows, "g string, k int, i long")
     order = [F.col("k").asc_nulls_last(), F.col("i").asc()]
-    out = ordering.with_previous(df, ["g"], order, ["i"], single_task_rows=-1)
+    out = ordering.with_previous(df, ["g"], order, ["i"])
     got = {r["i"]: r["prev_i"] for r in out.collect()}
     groups = {}
     for g, k, i in rows:
@@ -61,12 +59,11 @@ def test_previous_row_is_the_preceding_one_in_its_group(spark, rows):
     assert got == expected
 
 
-@pytest.mark.parametrize("parallel", [False, True])
 @settings(max_examples=8, deadline=None)
 @given(rows=rows_strategy)
-def test_running_sum_matches_prefix_sums(spark, parallel, rows):
+def test_running_sum_matches_prefix_sums(spark, rows):
     df = spark.createDataFrame(rows, "g string, k int, i long").withColumn("v", F.col("i") % 3)
-    out = ordering.running_sum(df, "v", ["k", "i"], ["g"], "s", single_task_rows=-1 if parallel else None)
+    out = ordering.running_sum(df, "v", ["k", "i"], ["g"], "s")
     got = {r["i"]: r["s"] for r in out.collect()}
     groups = {}
     for g, k, i in rows:

@@ -21,7 +21,7 @@ def test_register_pushes_the_period_and_plant_to_the_scans(spark, small_dir):
     t = scan_tables(spark, small_dir)
     from thermaudit.plans import register
 
-    plan = _plan(register.register_rows(t, jobs.PLANT, jobs.PERIOD_START, jobs.PERIOD_END, True))
+    plan = _plan(register.selected_visits(t, jobs.PLANT, jobs.PERIOD_START, jobs.PERIOD_END))
     inspection = " ".join(_scan_lines(plan, "inspection"))
     assert "GreaterThanOrEqual(started_at" in inspection and "LessThanOrEqual(started_" in inspection
     equipment = " ".join(_scan_lines(plan, "equipment_detailed_view"))
@@ -51,3 +51,17 @@ def test_top_hotspots_limit_before_the_shuffle(spark, small_dir):
     rows = grades.fleet_graded_steps(scan_tables(spark, small_dir))
     plan = _plan(fleet.top_hotspots(rows, 3))
     assert "WindowGroupLimit" in plan
+
+
+def test_only_the_visits_own_steps_and_photos_are_shuffled(spark, small_dir):
+    from thermaudit.operators.images import step_photo_arrays
+    from thermaudit.operators.versions import latest_versions
+    from thermaudit.plans import register
+
+    t = scan_tables(spark, small_dir)
+    wanted = register.candidate_steps(t, register.selected_visits(t, jobs.PLANT, "2024-05-01", "2024-05-31"))
+    steps = _plan(latest_versions(register.steps_of(t, wanted)))
+    assert steps.index("Exchange hashpartitioning(id") < steps.index("LeftSemi")  # the shuffle is above the filter
+    photos = _plan(step_photo_arrays(t.links, t.image, wanted))
+    join_images = re.search(r"Join \[image_id\S*\], \[image_id\S*\], Inner", photos)
+    assert join_images.start() < photos.index("LeftSemi")

@@ -23,6 +23,13 @@ PERIOD_START = "2024-01-01"
 PERIOD_END = "2025-12-31"
 INCLUDE_DEVELOPING = True
 PROTOCOL_NUMBER = "ТК-2025/100"
+# The camera named in protocols whose request doesn't name one.
+CAMERA = {
+    "thermal_device_type": "FLIR E6 Рег.№ 79822-20",
+    "thermal_device_serial": "639095800",
+    "thermal_device_certificate": "С-АКЗ/04-12-2025/486553148",
+    "thermal_device_certificate_valid_until": "2026-12-03",
+}
 # Base address of the object store holding the photos.
 PHOTO_BASE_URL = "https://photos.example.org/inspection/"
 # Comparison periods: the first and the second year of inspections.
@@ -119,7 +126,14 @@ def protocol_header(spark: SparkSession, location: str) -> DataFrame:
 
 
 def protocol_batch(spark: SparkSession, location: str) -> DataFrame:
-    return protocol.protocol_batch(_tables(spark, location))
+    """Publishes every valid request's register, summary, dates and header, and the rejected
+    requests, and returns the registers as published."""
+    from thermaudit.sources.sinks import published_table, write_report_tables
+
+    outputs = protocol.protocol_outputs(_tables(spark, location), CAMERA)
+    target = scratch_folder(spark, "protocols")
+    write_report_tables(outputs, target)
+    return published_table(spark, target, "register").select(outputs["register"].columns)
 
 
 def request_rejects(spark: SparkSession, location: str) -> DataFrame:
@@ -359,28 +373,6 @@ def load_inspection_tables(spark: SparkSession, location: str) -> DataFrame:
     return load(_tables(spark, location), scratch_folder(spark, "ingest"))
 
 
-def next_severity_model(spark: SparkSession, location: str) -> DataFrame:
-    from thermaudit.plans.models import next_severity_model as model
-
-    return model(_fleet_rows_with_readings(spark, location))
-
-
-def _fleet_rows_with_readings(spark, location):
-    return grades.graded_fleet_rows(_tables(spark, location))
-
-
-def reading_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
-    from thermaudit.plans.models import reading_anomaly_scores as scores
-
-    return scores(_fleet_rows_with_readings(spark, location))
-
-
-def missing_twin_imputation(spark: SparkSession, location: str) -> DataFrame:
-    from thermaudit.plans.models import missing_twin_imputation as impute
-
-    return impute(_tables(spark, location))
-
-
 def next_severity_model(spark: SparkSession, location: str) -> DataFrame:
     from thermaudit.plans.models import next_severity_model as model
 
@@ -401,7 +393,7 @@ def missing_twin_imputation(spark: SparkSession, location: str) -> DataFrame:
 
 def protocol_headers_batch(spark: SparkSession, location: str) -> DataFrame:
     """Header rows of every valid report request, built with their registers."""
-    return protocol.protocol_outputs(_tables(spark, location))["header"]
+    return protocol.protocol_outputs(_tables(spark, location), CAMERA)["header"]
 
 
 def twin_imputation_accuracy(spark: SparkSession, location: str) -> DataFrame:

@@ -41,13 +41,10 @@ def step_photo_arrays(links: DataFrame, image: DataFrame, steps: DataFrame | Non
     with `step_id`) is given, links are first reduced to those steps, so a protocol
     never aggregates the photos of the whole history.
     """
-    photos = usable_photos(links, image.filter(F.col("image_type").isin(VISUAL, THERMAL)))
     if steps is not None:
-        photos = photos.join(
-            steps.select(F.col("step_id").alias("inspection_step_id")).distinct(),
-            "inspection_step_id",
-            "left_semi",
-        )
+        wanted = steps.select(F.col("step_id").alias("inspection_step_id"))
+        links = links.join(wanted, "inspection_step_id", "left_semi")
+    photos = usable_photos(links, image.filter(F.col("image_type").isin(VISUAL, THERMAL)))
     key = F.col("image_key")
     kind = F.col("image_type")
     return photos.groupBy(F.col("inspection_step_id").alias("step_id")).agg(

@@ -2,21 +2,20 @@
 
 A window partitioned by a report or a defect sends every row of that key to a single
 task; one hot key then becomes one straggler. These operators sort globally instead
-(range partitioning on the full sort key spreads any key over many tasks), pin the
-sorted rows with their partition and position in a table written to the session's
-shared checkpoint folder, so that every later read sees the same numbers even after
-an executor is lost, and derive each row's number from per-partition counts. The
-count table has one row per (partition, group) pair, so it stays small.
-
-The input is written once before sorting, so the range sampling and the sort read
-that table instead of recomputing the input's plan. Its row count, read from that
-table, picks the strategy: up to SINGLE_TASK_ROWS rows an ordered window over the
-written table is cheaper and bounded; above it the distributed numbering runs.
+(range partitioning on the full sort key spreads any key over many tasks) and pin the
+sorted rows with their partition and position, so that every later read sees the same
+order even after an executor is lost. What crosses partitions is a small table: one row
+per partition, or per partition and group. The same method serves every size; adaptive
+execution merges the ranges of small inputs.
+
+The input is pinned once before sorting, so the range sampling and the sort read it
+instead of recomputing its plan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,122 +29,70 @@ def _sort_col(c) -> Column:
     return c
 
 
-# Largest row count numbered by one ordered window (one task); beyond it the rows are
-# numbered in parallel from range-partitioned sorted runs.
-SINGLE_TASK_ROWS = 1_000_000
+def _sorted(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """The rows in `keys` order, pinned with their partition `_part` and place `_pos`."""
+    return materialize(
+        materialize(df)
+        .orderBy(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+    )
 
 
-def number_rows(
-    df: DataFrame,
-    order_by: Sequence,
-    partition_by: Sequence[str] = (),
-    name: str = "row_no",
-    single_task_rows: int | None = None,
-) -> DataFrame:
+def _with_offsets(rows: DataFrame, group: Sequence[str], amount: Column, *firsts: Column) -> DataFrame:
+    """Adds `_offset`, the total `amount` of the group's rows in earlier partitions, and
+    the aggregates `firsts` of its rows in this one."""
+    parts = rows.groupBy(*group, "_part").agg(amount.alias("_amount"), *firsts)
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("_offset", F.coalesce(F.sum("_amount").over(before), F.lit(0))).drop("_amount")
+    keys = [rows[c].eqNullSafe(offsets[c]) for c in group] + [rows["_part"] == offsets["_part"]]
+    return rows.join(offsets, keys).select(rows["*"], *[offsets[c] for c in offsets.columns if c not in (*group, "_part")])
+
+
+def number_rows(df: DataFrame, order_by: Sequence, partition_by: Sequence[str] = (), name: str = "row_no") -> DataFrame:
     """Adds 1-based `name` in `order_by` order, restarting for each `partition_by` key.
 
     `order_by` must define a total order within a group (end it with a unique column)
     for the numbers to be repeatable. String keys sort in code-point order, NULLs last
-    unless a Column with its own ordering is given. `single_task_rows` overrides
-    SINGLE_TASK_ROWS, the size up to which one task numbers everything.
+    unless a Column with its own ordering is given.
     """
-    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
     keys = [F.col(c).asc_nulls_last() for c in partition_by] + [_sort_col(c) for c in order_by]
-    base = materialize(df, "unsorted")
-    if base.count() <= limit:
-        return _number_in_one_task(base, keys, partition_by, name)
-    return _number_in_parallel(base, keys, partition_by, name)
-
-
-def _number_in_one_task(base: DataFrame, keys, partition_by, name: str) -> DataFrame:
-    """Numbers a pinned table of checked size in one sorted partition, without a shuffle."""
-    ordered = base.coalesce(1).sortWithinPartitions(*keys).withColumn("_pos", F.monotonically_increasing_id())
-    if not partition_by:
-        return ordered.withColumn(name, F.col("_pos") + 1).drop("_pos")
-    group = list(partition_by)
-    firsts = ordered.groupBy(*group).agg(F.min("_pos").alias("_first"))
-    cond = [ordered[c].eqNullSafe(firsts[c]) for c in group]
-    return ordered.join(F.broadcast(firsts), cond).select(
-        ordered["*"], (ordered["_pos"] - firsts["_first"] + 1).alias(name)
-    ).drop("_pos")
-
-
-def _number_in_parallel(base: DataFrame, keys, partition_by, name: str) -> DataFrame:
-    pinned = materialize(
-        base.orderBy(*keys)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id()),
-        "numbered",
+    rows = _with_offsets(_sorted(df, keys), list(partition_by), F.count(F.lit(1)), F.min("_pos").alias("_first"))
+    return rows.withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1).drop(
+        "_part", "_pos", "_first", "_offset"
     )
-    group = list(partition_by)
-    counts = pinned.groupBy(*group, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    join_keys = [pinned[c].eqNullSafe(offsets[c]) for c in group] + [pinned["_part"] == offsets["_part"]]
-    numbered = pinned.join(offsets, join_keys).select(
-        pinned["*"], (offsets["_offset"] + pinned["_pos"] - offsets["_first"] + 1).alias(name)
-    )
-    return numbered.drop("_part", "_pos")
 
 
 def with_previous(
-    df: DataFrame,
-    group_by: Sequence[str],
-    order_by: Sequence,
-    columns: Sequence[str],
-    prefix: str = "prev_",
-    number: str = "_seq",
-    single_task_rows: int | None = None,
+    df: DataFrame, group_by: Sequence[str], order_by: Sequence, columns: Sequence[str], prefix: str = "prev_"
 ) -> DataFrame:
-    """Adds `prefix + c` for each of `columns`: the value on the previous row of the group.
+    """Adds `prefix + c` for each of `columns`: the value on the previous row of the group,
+    NULL on its first row.
 
-    Rows are numbered once over the whole frame in (group, order) order; the previous
-    row of the same group is then found by an equi-join on (group, number - 1), which
-    spreads evenly however large a group is. The first row of a group gets NULLs.
+    The previous row is taken inside each sorted partition; the first row of a partition
+    gets the last one of the partition before, from a table of one row per partition.
     """
     keys = [*[F.col(g).asc_nulls_last() for g in group_by], *order_by]
-    numbered = number_rows(df, keys, (), number, single_task_rows)
-    prev = numbered.select(
-        *[F.col(g).alias(f"_g_{g}") for g in group_by],
-        (F.col(number) + 1).alias("_next"),
-        *[F.col(c).alias(prefix + c) for c in columns],
+    rows = _sorted(df, keys)
+    row = F.struct(*[F.col(g).alias(f"g{i}") for i, g in enumerate(group_by)], *[F.col(c).alias(f"c{i}") for i, c in enumerate(columns)])
+    ends = rows.groupBy("_part").agg(F.max_by(row, "_pos").alias("_end"))
+    ends = ends.select("_part", F.lag("_end").over(Window.orderBy("_part")).alias("_end"))
+    inside = F.lag(row).over(Window.partitionBy("_part").orderBy("_pos"))
+    out = rows.withColumn("_before", inside).join(F.broadcast(ends), "_part").withColumn("_before", F.coalesce("_before", "_end"))
+    same = reduce(
+        Column.__and__, [F.col(g).eqNullSafe(F.col(f"_before.g{i}")) for i, g in enumerate(group_by)], F.col("_before").isNotNull()
+    )
+    return out.withColumns({prefix + c: F.when(same, F.col(f"_before.c{i}")) for i, c in enumerate(columns)}).drop(
+        "_part", "_pos", "_before", "_end"
     )
-    cond = [numbered[g].eqNullSafe(prev[f"_g_{g}"]) for g in group_by] + [numbered[number] == prev["_next"]]
-    out = numbered.join(prev, cond, "left")
-    return out.drop(*[f"_g_{g}" for g in group_by], "_next")
 
 
 def running_sum(
-    df: DataFrame,
-    value: str,
-    order_by: Sequence,
-    partition_by: Sequence[str] = (),
-    name: str = "running_sum",
-    single_task_rows: int | None = None,
+    df: DataFrame, value: str, order_by: Sequence, partition_by: Sequence[str] = (), name: str = "running_sum"
 ) -> DataFrame:
     """Adds `name`: the sum of `value` over the rows of the group up to and including
-    this one, in `order_by` order (a total order within the group).
-
-    Above the single-task size the rows are range-sorted and pinned; each range
-    partition sums its own rows in a window bounded by the partition, and the sums of
-    the partitions before it (a small table) are added.
-    """
-    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    this one, in `order_by` order (a total order within the group)."""
     keys = [F.col(c).asc_nulls_last() for c in partition_by] + [_sort_col(c) for c in order_by]
-    upto = Window.unboundedPreceding, Window.currentRow
-    base = materialize(df, "unsorted")
-    if base.count() <= limit:
-        w = Window.partitionBy(*partition_by).orderBy(*[_sort_col(c) for c in order_by]).rowsBetween(*upto)
-        return base.withColumn(name, F.sum(value).over(w))
-    pinned = materialize(
-        base.orderBy(*keys).withColumn("_part", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()),
-        "summed",
-    )
-    group = list(partition_by)
-    sums = pinned.groupBy(*group, "_part").agg(F.sum(value).alias("_s"))
-    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.withColumn("_offset", F.coalesce(F.sum("_s").over(before), F.lit(0))).drop("_s")
-    join_keys = [pinned[c].eqNullSafe(offsets[c]) for c in group] + [pinned["_part"] == offsets["_part"]]
-    joined = pinned.join(offsets, join_keys).select(pinned["*"], offsets["_offset"])
-    within = Window.partitionBy(*group, "_part").orderBy("_pos").rowsBetween(*upto)
-    return joined.withColumn(name, F.col("_offset") + F.sum(value).over(within)).drop("_part", "_pos", "_offset")
+    rows = _with_offsets(_sorted(df, keys), list(partition_by), F.sum(value))
+    within = Window.partitionBy(*partition_by, "_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn(name, F.col("_offset") + F.sum(value).over(within)).drop("_part", "_pos", "_offset")

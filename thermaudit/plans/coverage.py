@@ -98,6 +98,11 @@ def coverage_rollup(tables: InspectionTables, start, end) -> DataFrame:
         .when(F.col("_gid") == 3, F.lit("plant"))
         .otherwise(F.lit("total"))
     )
+    # A period without inspections still has its total: no counts in any row.
+    nothing = tables.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in agg.schema if f.name != "_gid"], F.lit(7).cast(agg.schema["_gid"].dataType).alias("_gid"))
+    agg = agg.unionByName(nothing).groupBy("plant_name", "facility_name", "full_folder_name", "_gid").agg(
+        F.max("total_point_count").alias("total_point_count"), F.max("total_sticker_count").alias("total_sticker_count")
+    )
     return agg.select(
         level.alias("level"),
         "plant_name",

@@ -198,7 +198,9 @@ def threshold_what_if(tables: InspectionTables, factors: Sequence[float] = DEFAU
         "step_id", "t_sticker", "t_max", "t_excess", "t_observed", "t_environment", "t_similar_unit",
         "measured_current", "nominal_current",
     )
-    lits = [F.lit(decimal.Decimal(str(f))).cast("decimal(6,3)") for f in factors]
+    exact = [decimal.Decimal(str(f)) for f in factors]
+    places = max(3, *(-d.as_tuple().exponent for d in exact))
+    lits = [F.lit(d).cast(f"decimal({places + 3},{places})") for d in exact]
     scaled = base.withColumn("_factor", F.explode(F.array(*lits)))
     graded = add_grades(scaled, F.col("_factor"))
     return graded.groupBy(F.col("_factor").cast("double").alias("factor"), "criticality").agg(

@@ -1,17 +1,18 @@
 """Keeping a fleet-wide graded register up to date by merging newly synced steps.
 
-Each run takes the step rows updated in (last watermark, cutoff], keeps the latest of
-them per step, grades those whose inspection, equipment, registered defect and type
-exist, and merges them by step id into a register table partitioned by inspection
-month. Only the months holding changed steps are rewritten. The watermark is recorded
-after the data, so a run repeated after a crash merges the same rows again and
-changes nothing.
+Each run takes the step rows updated in (last cutoff, cutoff], keeps the latest of them
+per step, grades those whose inspection, equipment, registered defect and type exist, and
+merges them by step id into a register kept in one folder per inspection month. Months
+holding changed steps are written to new folders; nothing in use is overwritten. One
+small commit, written last, lists the folder of every month and the cutoff. Readers and
+the next run follow the latest whole commit, so a run that stops anywhere before it has no
+effect, and repeating it gives the same register.
 """
 
 from __future__ import annotations
 
-import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from thermaudit.operators.versions import latest_versions
 from thermaudit.plans.grades import FLEET_ROWS_SQL, graded_fleet_rows
 from thermaudit.plans.params import as_moment, moment_literal
-from thermaudit.session import path_exists
+from thermaudit.session import materialize, path_exists
 from thermaudit.sources.tables import InspectionTables
 
 MERGED_COLUMNS = (
@@ -37,89 +38,74 @@ _TABLE_SCHEMA = (
     "criticality_numeric int, t_over_max_excess double, load_factor_range string, updated_at timestamp_ntz, "
     "inspection_month date"
 )
+_COLUMNS = [c.split()[0] for c in _TABLE_SCHEMA.split(", ")]
+_COMMIT_SCHEMA = "number bigint, cutoff timestamp_ntz, month date, folder string"
 
 
-def _watermark_path(target: str) -> str:
-    return os.path.join(target, "_watermark")
+def _commits(spark, target: str) -> DataFrame | None:
+    """(number, cutoff, month, folder) of all whole commits, month NULL in a commit's own row."""
+    path = os.path.join(target, "commits")
+    return spark.read.schema(_COMMIT_SCHEMA).parquet(path) if path_exists(spark, path) else None
 
 
-def read_watermark(spark, target: str):
-    """The cutoff of the last completed run, or None before the first run."""
-    path = _watermark_path(target)
-    if not path_exists(spark, path):
-        return None
-    row = spark.read.json(path).first()
-    return None if row is None else as_moment(row["cutoff"])
+def last_commit(spark, target: str) -> tuple[int, object, dict]:
+    """(number, cutoff, folder by month) of the latest whole commit; (0, None, {}) before the
+    first. A commit has one row per month of history."""
+    commits = _commits(spark, target)
+    number = commits.agg(F.max("number")).first()[0] if commits is not None else None
+    if number is None:
+        return 0, None, {}
+    rows = commits.where(F.col("number") == number).collect()
+    return number, rows[0]["cutoff"], {r["month"]: r["folder"] for r in rows if r["folder"] is not None}
 
 
-def _write_watermark(spark, target: str, cutoff) -> None:
-    spark.createDataFrame([(as_moment(cutoff).isoformat(sep=" "),)], "cutoff string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(_watermark_path(target))
+def _commit(spark, target: str, number: int, cutoff, folders: dict) -> None:
+    """Adds a commit as a single file, which appears as a whole or not at all."""
+    rows = [(number, as_moment(cutoff), month, folder) for month, folder in folders.items()]
+    rows.append((number, as_moment(cutoff), None, None))
+    spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(target, "commits"))
+
+
+def _months(spark, target: str, folders) -> DataFrame:
+    """The register rows in the given month folders."""
+    paths = [os.path.join(target, folder) for folder in folders]
+    return spark.read.schema(_TABLE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], _TABLE_SCHEMA)
 
 
 def register_table(spark, target: str) -> DataFrame:
-    """The merged register (one row per step; month markers left out)."""
-    path = os.path.join(target, "register")
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], _TABLE_SCHEMA)
-    return spark.read.schema(_TABLE_SCHEMA).parquet(path).filter(F.col("step_id").isNotNull())
+    """The merged register, one row per step."""
+    return _months(spark, target, last_commit(spark, target)[2].values())
 
 
 def merge_run(tables: InspectionTables, target: str, cutoff) -> None:
-    """Merges the step rows updated after the stored watermark and up to `cutoff`."""
+    """Merges the step rows updated after the last commit's cutoff and up to `cutoff`."""
     spark = tables.spark
-    low = read_watermark(spark, target)
+    number, low, folders = last_commit(spark, target)
     new_rows = tables.steps.filter(F.col("updated_at") <= moment_literal(cutoff))
     if low is not None:
         new_rows = new_rows.filter(F.col("updated_at") > moment_literal(low))
-    latest_new = latest_versions(new_rows)
-    graded = graded_fleet_rows(tables, latest_new).select(
-        "step_id",
-        "plant_name",
-        "started_at",
-        "criticality",
-        "criticality_numeric",
-        "t_over_max_excess",
-        "load_factor_range",
-        "updated_at",
-        F.trunc(F.to_date("started_at"), "month").alias("inspection_month"),
-    )
-    changed = latest_new.select(F.col("id").alias("step_id"), F.col("updated_at").alias("_new_at"))
-    current = register_table(spark, target)
-    # Months to rewrite: where changed steps land and where their old rows live.
-    stale = current.join(changed, "step_id", "left_semi")
-    months = graded.select("inspection_month").union(stale.select("inspection_month")).distinct()
-    affected = current.join(F.broadcast(months), current["inspection_month"].eqNullSafe(months["inspection_month"]), "left_semi")
-    # Keep an existing row unless a newer delivery of its step arrived in this run.
-    kept = affected.join(changed, "step_id", "left").filter(
-        F.col("_new_at").isNull() | (F.col("_new_at") < F.col("updated_at"))
-    ).drop("_new_at")
-    superseded = graded.join(
-        affected.select("step_id", F.col("updated_at").alias("_old_at")), "step_id", "left"
-    ).filter(F.col("_old_at").isNull() | (F.col("_old_at") <= F.col("updated_at"))).drop("_old_at")
-    columns = [c.split()[0] for c in _TABLE_SCHEMA.split(", ")]
-    # One marker row (NULL step id) per rewritten month, so a month whose steps all
-    # moved away or dropped out is still replaced; readers skip the markers.
-    markers = months.select(
-        *[F.lit(None).cast(t).alias(c) for c, t in (x.split() for x in _TABLE_SCHEMA.split(", ")) if c != "inspection_month"],
-        "inspection_month",
-    )
-    merged = kept.filter(F.col("step_id").isNotNull()).unionByName(superseded).select(*columns).unionByName(
-        markers.select(*columns)
-    )
-    # The new month partitions are staged first: the register's own files are still
-    # being read while the merged rows are computed.
-    stage = os.path.join(target, "_staging", f"upto-{as_moment(cutoff).strftime('%Y%m%dT%H%M%S')}")
-    merged.write.mode("overwrite").partitionBy("inspection_month").parquet(stage)
-    staged = spark.read.schema(_TABLE_SCHEMA).parquet(stage)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("inspection_month")
-        .parquet(os.path.join(target, "register"))
+    latest_new = materialize(latest_versions(new_rows))
+    graded = materialize(
+        graded_fleet_rows(tables, latest_new)
+        .withColumn("inspection_month", F.trunc(F.to_date("started_at"), "month"))
+        .select(*_COLUMNS)
     )
-    _write_watermark(spark, target, cutoff)
+    changed = latest_new.select(F.col("id").alias("step_id"))
+    # Months to rewrite: where changed steps land, and where their old rows live.
+    places = _months(spark, target, folders.values()).select("step_id", "inspection_month")
+    stale = places.join(changed, "step_id", "left_semi")
+    months = [r[0] for r in graded.select("inspection_month").union(stale.select("inspection_month")).distinct().collect()]
+    if not months:
+        _commit(spark, target, number + 1, cutoff, folders)
+        return
+    # Rows arrive in the order of their versions, so a changed step replaces its old row.
+    kept = _months(spark, target, [folders[m] for m in months if m in folders]).join(changed, "step_id", "left_anti")
+    run = f"register/{uuid.uuid4().hex}"
+    merged = kept.select(*_COLUMNS).unionByName(graded).withColumn("month", F.coalesce(F.col("inspection_month").cast("string"), F.lit("none")))
+    merged.repartition("month").write.partitionBy("month").parquet(os.path.join(target, run))
+    written = {m for m in months if path_exists(spark, os.path.join(target, run, f"month={m or 'none'}"))}
+    folders = {m: f for m, f in folders.items() if m not in months} | {m: f"{run}/month={m or 'none'}" for m in written}
+    _commit(spark, target, number + 1, cutoff, folders)
 
 
 def incremental_register(tables: InspectionTables, target: str, cutoffs) -> DataFrame:

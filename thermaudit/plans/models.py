@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermaudit.functions.grading import CLASS_NAMES
@@ -160,34 +160,35 @@ def reading_anomaly_scores(rows: DataFrame) -> DataFrame:
     )
 
 
-# Least number of known twins a group needs before its median is trusted.
-MIN_GROUP = 5
+# Known twins that a wider group's offset counts as, when it is blended with a finer one's.
+WIDER_WEIGHT = 5.0
 
 
-def _twin_offsets(known: DataFrame, keys) -> DataFrame:
-    """Median twin offset per group of contact type (and load band): bounded by the
-    fixed-size type lookup, so broadcast."""
-    return F.broadcast(known.groupBy(*keys).agg(
-        F.percentile_approx("_offset", 0.5, 10_000).alias("_median_offset"), F.count(F.lit(1)).alias("_n")
-    ))
+def _twin_offsets(known: DataFrame, keys, name: str) -> DataFrame:
+    """Median twin offset and number of twins per group of contact type (and load band)."""
+    return known.groupBy(*keys).agg(
+        F.percentile_approx("_offset", 0.5, 10_000).alias(name), F.count(F.lit(1)).alias(name + "_n")
+    )
+
+
+def _blend(name: str, wider: Column) -> Column:
+    n = F.coalesce(F.col(name + "_n"), F.lit(0))
+    return (n * F.coalesce(F.col(name), F.lit(0.0)) + WIDER_WEIGHT * wider) / (n + WIDER_WEIGHT)
 
 
 def _estimate(df: DataFrame, known: DataFrame) -> DataFrame:
-    """Adds `_estimate` and `method`: ambient plus the median twin-over-ambient offset of
-    the finest group (type and band, type, fleet) with enough known twins."""
-    fine = _twin_offsets(known, ["defect_type_id", "load_factor_range"]).filter(F.col("_n") >= MIN_GROUP)
-    coarse = _twin_offsets(known, ["defect_type_id"]).filter(F.col("_n") >= MIN_GROUP)
+    """Adds `_estimate` and `method`: ambient plus a blend of the median twin-over-ambient
+    offsets of the contact's type and load band, of its type and of the fleet, in which
+    the finer groups weigh the more the more twins they have. `method` names the finest
+    group with any."""
     fleet = known.agg(F.percentile_approx("_offset", 0.5, 10_000).alias("_fleet")).first()["_fleet"]
-    out = df.join(
-        fine.select("defect_type_id", "load_factor_range", F.col("_median_offset").alias("_o1")),
-        ["defect_type_id", "load_factor_range"],
-        "left",
-    )
-    out = out.join(coarse.select("defect_type_id", F.col("_median_offset").alias("_o2")), ["defect_type_id"], "left")
-    offset = F.coalesce(F.col("_o1"), F.col("_o2"), F.lit(fleet).cast("double"))
+    fine = ["defect_type_id", "load_factor_range"]
+    out = df.join(_twin_offsets(known, fine, "_fine"), fine, "left")
+    out = out.join(_twin_offsets(known, fine[:1], "_type"), fine[:1], "left")
+    offset = _blend("_fine", _blend("_type", F.lit(fleet).cast("double")))
     method = (
-        F.when(F.col("_o1").isNotNull(), F.lit("type_and_band"))
-        .when(F.col("_o2").isNotNull(), F.lit("type"))
+        F.when(F.col("_fine").isNotNull(), F.lit("type_and_band"))
+        .when(F.col("_type").isNotNull(), F.lit("type"))
         .otherwise(F.lit("fleet"))
     )
     return out.withColumn("_estimate", F.col("t_environment").cast("double") + offset).withColumn("method", method)

@@ -24,7 +24,7 @@ from thermaudit.plans.coverage import (
     inspection_summary,
     plant_list,
 )
-from thermaudit.plans.grades import CURRENT_STEPS_SQL, GRADED_SQL, current_steps, graded_fleet_rows, visits
+from thermaudit.plans.grades import CURRENT_STEPS_SQL, GRADED_SQL, graded_fleet_rows, visits
 from thermaudit.plans.params import as_date, as_moment, moment_literal
 from thermaudit.plans.register import (
     DEFECT_REGISTER_SQL,
@@ -34,9 +34,10 @@ from thermaudit.plans.register import (
     enrich_register_rows,
     severity_filter,
     sort_keys,
+    steps_of,
 )
 from thermaudit.sources.schemas import REPORT_REQUEST
-from thermaudit.sources.tables import InspectionTables
+from thermaudit.sources.tables import InspectionTables, counted_side
 
 DEVICE_FIELDS = (
     "thermal_device_type",
@@ -145,13 +146,14 @@ def batch_register_rows(tables: InspectionTables, requests: DataFrame, as_of: st
     if lo is None:
         v = visits(tables).limit(0)
     else:
-        v = _selected_visits(tables, requests, lo, hi)
+        v = counted_side(_selected_visits(tables, requests, lo, hi))
     cond = (v["plant_name"] == req["_plant"]) & _register_period(v["started_at"])
     if as_of:
         cond = cond & (v["synced_at"] <= req[as_of])
     vr = v.join(req, cond)
+    wanted = candidate_steps(tables, v)
     if as_of is None:
-        steps = current_steps(tables)
+        steps = latest_versions(steps_of(tables, wanted))
     else:
         cand = (
             tables.steps.select("id", "inspection_id")
@@ -166,7 +168,7 @@ def batch_register_rows(tables: InspectionTables, requests: DataFrame, as_of: st
     graded = graded.filter(severity_filter(F.col("include_developing")))
     if not with_details:
         return graded
-    return enrich_register_rows(graded, tables, "pdf", candidate_steps(tables, v))
+    return enrich_register_rows(graded, tables, "pdf", wanted)
 
 
 def batch_register(tables: InspectionTables, requests: DataFrame) -> DataFrame:

@@ -278,9 +278,8 @@ def inspector_roster_by_plant(tables: InspectionTables) -> DataFrame:
 def inspection_rounds(tables: InspectionTables, max_gap_minutes: int = 60) -> DataFrame:
     """Each inspector's visits grouped into rounds: same day, gaps of at most the limit.
 
-    The previous visit comes from a global ordering joined on its row number, and
-    round numbers are a running count of round starts; both spread any inspector's
-    visits over many tasks.
+    Visits are ordered globally and round numbers are a running count of round starts;
+    both spread any inspector's visits over many tasks.
     """
     insp = tables.inspection.filter(F.col("inspector_id").isNotNull() & F.col("started_at").isNotNull()).select(
         "id", "inspector_id", "equipment_id", "started_at"
@@ -296,7 +295,7 @@ def inspection_rounds(tables: InspectionTables, max_gap_minutes: int = 60) -> Da
             | (gap > F.lit(max_gap_minutes * 60_000_000)),
             1,
         ).otherwise(0),
-    ).drop("prev_started_at", "_seq")
+    ).drop("prev_started_at")
     numbered = running_sum(starts, "_new", order, ["inspector_id"], "round_no")
     return numbered.groupBy("inspector_id", F.col("round_no").cast("int").alias("round_no")).agg(
         F.min("started_at").alias("round_start"),

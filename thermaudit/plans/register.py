@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from thermaudit.functions.text import full_equipment_name
 from thermaudit.operators.images import step_photo_arrays
 from thermaudit.operators.ordering import number_rows
+from thermaudit.operators.versions import latest_versions
 from thermaudit.plans.grades import (
     CURRENT_STEPS_SQL,
     GRADED_SQL,
-    current_steps,
     graded_fleet_rows,
     visits,
 )
 from thermaudit.plans.params import register_window
-from thermaudit.sources.tables import InspectionTables
+from thermaudit.sources.tables import InspectionTables, counted_side
 
 PDF, DOCX = "pdf", "docx"
 
@@ -114,24 +114,36 @@ def severity_filter(include_developing) -> Column:
     return (F.col("criticality_numeric") <= 2) | F.coalesce(flag, F.lit(False))
 
 
+def selected_visits(tables: InspectionTables, plant: str, start, end) -> DataFrame:
+    """Inspections of the plant's equipment in the register period."""
+    inspections = tables.inspection.filter(register_window(F.col("started_at"), start, end))
+    return visits(tables, inspections, tables.equipment.filter(F.col("plant_name") == F.lit(plant)))
+
+
 def register_rows(tables: InspectionTables, plant: str, start, end, include_developing=False,
                   variant: str = PDF, steps: DataFrame | None = None) -> DataFrame:
     """Unnumbered register rows of one plant and period (all columns kept)."""
-    inspections = tables.inspection.filter(register_window(F.col("started_at"), start, end))
-    equipment = tables.equipment.filter(F.col("plant_name") == F.lit(plant))
-    v = visits(tables, inspections, equipment)
-    steps = current_steps(tables) if steps is None else steps
+    v = counted_side(selected_visits(tables, plant, start, end))
+    wanted = candidate_steps(tables, v)
+    steps = latest_versions(steps_of(tables, wanted)) if steps is None else steps
     graded = graded_fleet_rows(tables, steps, v)
     graded = graded.filter(severity_filter(include_developing))
-    return enrich_register_rows(graded, tables, variant, candidate_steps(tables, v))
+    return enrich_register_rows(graded, tables, variant, wanted)
 
 
 def candidate_steps(tables: InspectionTables, visit_rows: DataFrame) -> DataFrame:
-    """Ids of delivered steps (any version) of the given visits: two columns of the raw
-    step table, so photo links can be narrowed without grading anything twice."""
-    return tables.steps.select(F.col("id").alias("step_id"), "inspection_id").join(
+    """Ids of the steps with any delivered version in the given visits, found from two
+    columns of the step table, so that only they are graded and joined to photos."""
+    found = tables.steps.select(F.col("id").alias("step_id"), "inspection_id").join(
         visit_rows.select("inspection_id"), "inspection_id", "left_semi"
-    ).select("step_id")
+    )
+    return counted_side(found.select("step_id").distinct())
+
+
+def steps_of(tables: InspectionTables, wanted: DataFrame) -> DataFrame:
+    """All delivered versions of the wanted steps: a correction may have moved a step to
+    another inspection, so the latest version has to be chosen among all of them."""
+    return tables.steps.join(wanted.select(F.col("step_id").alias("id")), "id", "left_semi")
 
 
 def defect_register(tables: InspectionTables, plant: str, start, end, include_developing=False,

@@ -38,34 +38,18 @@ def rise_quantiles_by_type(rows: DataFrame) -> DataFrame:
     )
 
 
-# Groups whose sketch estimate is below this are counted exactly; the sketch's error
-# is far smaller than this margin, so every group with fewer than 100 distinct values
-# is among them.
-EXACT_BELOW = 500
+# Distinct values a group's sketch keeps, as a power of two: up to half as many are
+# counted exactly, more with a typical error under 1%.
+SKETCH_SIZE = 14
 
 
-def distinct_units_approx(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct registered defects per plant and month (exact when small).
-
-    A HyperLogLog++ sketch per group is merged map-side; groups with a small estimate
-    are recounted exactly from their own rows only.
-    """
+def distinct_units_approx(rows: DataFrame) -> DataFrame:
+    """Approximate distinct registered defects per plant and month, from one theta sketch
+    per group, merged before the shuffle."""
     dated = rows.filter(F.col("started_at").isNotNull()).withColumn("month", F.trunc(F.to_date("started_at"), "month"))
-    approx = dated.groupBy("plant_name", "month").agg(
-        F.count(F.lit(1)).alias("steps"), F.approx_count_distinct("defect_id", rsd).alias("_approx")
-    )
-    small = approx.filter(F.col("_approx") < EXACT_BELOW).select("plant_name", "month")
-    cond = [dated["plant_name"].eqNullSafe(small["plant_name"]), dated["month"] == small["month"]]
-    exact = (
-        dated.join(small, cond, "left_semi")
-        .groupBy("plant_name", "month")
-        .agg(F.count_distinct("defect_id").alias("_exact"))
-    )
-    out = approx.join(
-        exact, [approx["plant_name"].eqNullSafe(exact["plant_name"]), approx["month"] == exact["month"]], "left"
-    )
-    return out.select(
-        approx["plant_name"], approx["month"], "steps", F.coalesce(F.col("_exact"), F.col("_approx")).alias("defects_approx")
+    sketch = F.theta_sketch_agg("defect_id", SKETCH_SIZE)
+    return dated.groupBy("plant_name", "month").agg(
+        F.count(F.lit(1)).alias("steps"), F.theta_sketch_estimate(sketch).cast("bigint").alias("defects_approx")
     )
 
 

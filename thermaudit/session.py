@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -20,20 +16,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Returns the session's checkpoint folder, setting one only when none is set.
 
-    On a cluster `spark.checkpoint.dir` names a shared folder and is used as it is; a
-    folder under the local temporary directory is a fallback for single-machine runs.
-    Spark adds a fresh subfolder whenever the folder is set, so it is set at most once.
+    `spark.checkpoint.dir` names a folder shared by all executors and is used as it is;
+    without it, a folder in the warehouse is, which they share as well. Spark adds a
+    fresh subfolder whenever the folder is set, so it is set at most once.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="thermaudit-checkpoint-")
-    spark.sparkContext.setCheckpointDir(configured)
+    spark.sparkContext.setCheckpointDir(configured or spark.conf.get("spark.sql.warehouse.dir") + "/checkpoints")
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -77,6 +68,7 @@ def local_session(app: str = "thermaudit", cores: int = 8, shuffle_partitions: i
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -85,32 +77,15 @@ def local_session(app: str = "thermaudit", cores: int = 8, shuffle_partitions: i
     return spark
 
 
-# Folders written by `materialize` in this process, so a run can remove what it made.
-_MATERIALIZED: list[str] = []
-
-
-def materialize(df, name: str = "table"):
-    """Writes `df` as Parquet to a new folder under the shared checkpoint directory and
-    returns a frame reading it back: the lineage is cut, and every reader sees the same
-    rows however often it is read and whichever executors are lost."""
-    spark = df.sparkSession
-    path = os.path.join(ensure_checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path)
-    _MATERIALIZED.append(path)
-    return spark.read.schema(df.schema).parquet(path)
+def materialize(df):
+    """`df` computed once and kept in the shared checkpoint folder: the lineage is cut, and
+    every reader sees the same rows however often it reads and whichever executors are lost.
 
-
-def drop_materialized(spark: SparkSession) -> int:
-    """Removes the folders `materialize` wrote in this process; call it once the frames
-    reading them are no longer needed. Returns how many were removed."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    removed = 0
-    while _MATERIALIZED:
-        hpath = jvm.org.apache.hadoop.fs.Path(_MATERIALIZED.pop())
-        if hpath.getFileSystem(conf).delete(hpath, True):
-            removed += 1
-    return removed
+    Spark removes the files when the frame is no longer referenced, provided that
+    `spark.cleaner.referenceTracking.cleanCheckpoints` was set when the session began.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -59,7 +59,7 @@ def load_inspection_tables(tables: InspectionTables, target: str) -> DataFrame:
         ).write.mode("overwrite").parquet(quarantine_path)
         loaded = spark.read.parquet(loaded_path).count()
         quarantined = spark.read.parquet(quarantine_path).count()
-        counts.append((name, loaded + quarantined, loaded, quarantined))
+        counts.append((name, tables.table(name).count(), loaded, quarantined))
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint"
     )

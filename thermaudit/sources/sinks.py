@@ -3,50 +3,53 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from thermaudit.session import path_exists
 
 REPORT_KEY = "report_id"
 
 
-def write_report_tables(results: Mapping[str, DataFrame], target: str, fmt: str = "parquet") -> None:
+def write_report_tables(results: Mapping[str, DataFrame], target: str, reports: Iterable[str] = (), fmt: str = "parquet") -> None:
     """Writes each result set to `<target>/<name>`, partitioned by report id.
 
     Only the partitions of the reports present in a result set are replaced (dynamic
     partition overwrite), so republishing one report leaves the others untouched and
-    writing the same results twice gives the same data.
+    writing the same results twice gives the same data. `reports` names those being
+    republished: one without rows in a result set any more is replaced by no rows. A
+    report's rows are gathered before writing, which gives it one file unless it is large.
     """
     for name, df in results.items():
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(REPORT_KEY)
-            .format(fmt)
-            .save(os.path.join(target, name))
-        )
+        path = os.path.join(target, name)
+        df.hint("rebalance", REPORT_KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            REPORT_KEY
+        ).format(fmt).save(path)
+        rows = df.drop(REPORT_KEY).limit(0)
+        present = {r[0] for r in df.select(REPORT_KEY).distinct().collect()} if reports else set()
+        for report in sorted(set(reports) - present):
+            folder = os.path.join(path, f"{REPORT_KEY}={quote(report, safe=' ')}")
+            if path_exists(df.sparkSession, folder):
+                rows.write.mode("overwrite").format(fmt).save(folder)
+
+
+def published_table(spark: SparkSession, target: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One published dataset. Report ids are text, also where they look like numbers."""
+    path = os.path.join(target, name)
+    found = spark.read.format(fmt).load(path).schema
+    fields = [f if f.name != REPORT_KEY else StructField(REPORT_KEY, StringType()) for f in found]
+    return spark.read.format(fmt).schema(StructType(fields)).load(path)
 
 
 def published_counts(spark: SparkSession, target: str, names, fmt: str = "parquet") -> DataFrame:
     """Rows per (dataset, report id) read back from what was published."""
-    parts = []
+    out = spark.createDataFrame([], "dataset string, report_id string, rows bigint")
     for name in names:
-        path = os.path.join(target, name)
-        if not path_exists(spark, path):
-            continue
-        parts.append(
-            spark.read.format(fmt)
-            .load(path)
-            .groupBy(REPORT_KEY)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("dataset"), REPORT_KEY, "rows")
-        )
-    if not parts:
-        return spark.createDataFrame([], "dataset string, report_id string, rows bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        if path_exists(spark, os.path.join(target, name)):
+            counts = published_table(spark, target, name, fmt).groupBy(REPORT_KEY).agg(F.count(F.lit(1)).alias("rows"))
+            out = out.unionByName(counts.select(F.lit(name).alias("dataset"), REPORT_KEY, "rows"))
     return out

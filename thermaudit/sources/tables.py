@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermaudit.session import materialize
 from thermaudit.sources.schemas import LOOKUP_TABLES, TABLE_SCHEMAS
 
 # A lookup side is broadcast only when its counted rows stay under this bound;
@@ -65,6 +66,12 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     return conform(raw, name)
 
 
+def counted_side(df: DataFrame) -> DataFrame:
+    """`df` computed once, and hinted for broadcast when its counted rows are few enough."""
+    pinned = materialize(df)
+    return F.broadcast(pinned) if pinned.count() <= MAX_BROADCAST_ROWS else pinned
+
+
 class InspectionTables:
     """The eleven inspection relations of one location, read lazily with declared schemas.
 
