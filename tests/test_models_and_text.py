@@ -77,7 +77,7 @@ def test_finding_lines_follow_the_rules(spark, small_dir):
     reg = jobs.defect_register(spark, small_dir)
     lines = {}
     for r in layout.finding_lines(reg).collect():
-        lines.setdefault(r["step_id"], []).append((r["line_no"], r["kind"], r["line"]))
+        lines.setdefault(r["step_id"], []).append((r["line_no"], r["kind"], r["value"]))
     for r in reg.collect():
         got = sorted(lines[r["step_id"]])
         kinds = [k for _, k, _ in got]
@@ -105,15 +105,12 @@ def test_finding_lines_follow_the_rules(spark, small_dir):
         assert kinds == expect, (r["step_id"], kinds, expect)
 
 
-def test_debug_fields_show_na_for_empty_values(spark, small_dir):
+def test_debug_fields_show_na_for_missing_values(spark, small_dir):
     reg = jobs.defect_register(spark, small_dir)
     rows = {(r["step_id"], r["field"]): r["value"] for r in layout.debug_fields(reg).collect()}
     for r in reg.collect():
-        sid = r["step_id"]
-        assert rows[(sid, "panel_sort")] == "N/A"
-        assert rows[(sid, "t_sticker")] == (r["t_sticker"] if r["t_sticker"] else "N/A")
-        assert rows[(sid, "t_observed")] == (_fmt(r["t_observed"], 2) if r["t_observed"] else "N/A")
-        assert rows[(sid, "load_factor")] == (_fmt(r["load_factor"], 4) if r["load_factor"] else "N/A")
+        for name in ("t_observed_excess", "t_sticker_min", "criticality"):
+            assert rows[(r["step_id"], name)] == ("N/A" if r[name] is None else str(r[name]))
 
 
 def test_register_on_a_day_without_data_is_empty(spark, small_dir):

@@ -8,7 +8,7 @@ the printed forms of the numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermaudit.functions.formatting import as_stored, fixed, iso_date
@@ -109,140 +109,77 @@ def photo_manifest(register: DataFrame, base_url: str) -> DataFrame:
 
 
 def finding_lines(register: DataFrame) -> DataFrame:
-    """Ordered measurement statements of each entry: (step_id, row_no, line_no, kind, line).
+    """What was found at each entry, one measurement per row, for a renderer to word:
+    (step_id, row_no, line_no, kind, value, limit, unit, reading).
 
-    The sticker line is always present; camera lines need the unit to be test-ready and
-    the value to be present and non-zero.
+    The sticker comes first and always has a row: `reading` is its text as noted, `value`
+    the number read from it. Camera and load measurements follow where the unit was ready
+    to be tested and the value is known and not zero. `limit` is the highest allowed value.
     """
-    c = F.col
-    ready = F.coalesce(c("is_test_ready"), F.lit(False))
-    t_max = as_stored(c("t_max"))
-    excess_note = F.when(
-        truthy_number(c("t_excess")),
-        F.concat(F.lit(" (норма ∆Tпред. доп. ≤ "), as_stored(c("t_excess")), F.lit(" °С)")),
-    ).otherwise(F.lit(""))
-    ratio = c("measured_current").cast("double") / c("nominal_current").cast("double")
-    sticker = F.when(
-        F.coalesce(c("is_sticker_present"), F.lit(False)),
-        F.concat_ws(
-            "",
-            F.lit("Термоиндикатор: L Mark "),
-            c("sticker_name"),
-            F.lit("; температура, зафиксированная ТИН: "),
-            c("t_sticker"),
-            F.lit(" °С (норма Tпред. доп. ≤ "),
-            t_max,
-            F.lit(" °С)"),
-        ),
-    ).otherwise(F.lit("ТИН отсутствует"))
-    lines = [
-        ("sticker", F.lit(True), sticker),
-        (
-            "observed",
-            ready & truthy_number(c("t_observed")),
-            F.concat_ws("", F.lit("Зафиксированная тепловизором температура Tнабл = "), fixed(c("t_observed"), 1),
-                        F.lit(" °С (норма Tпред. доп. ≤ "), t_max, F.lit(" °С)")),
-        ),
-        (
-            "ambient",
-            ready & truthy_number(c("t_environment")),
-            F.concat(F.lit("Температура окружающей среды Tокр = "), fixed(c("t_environment"), 1), F.lit(" °С")),
-        ),
-        (
-            "twin",
-            ready & truthy_number(c("t_similar_unit")),
-            F.concat(F.lit("Температура идентичного узла Tидент = "), fixed(c("t_similar_unit"), 1), F.lit(" °С")),
-        ),
-        (
-            "nominal_current",
-            ready & truthy_number(c("nominal_current")),
-            F.concat(F.lit("Номинальный ток Iном = "), as_stored(c("nominal_current")), F.lit(" А")),
-        ),
-        (
-            "measured_current",
-            ready & truthy_number(c("measured_current")),
-            F.concat(
-                F.lit("Рабочий ток нагрузки Iраб = "),
-                as_stored(c("measured_current")),
-                F.lit(" А"),
-                F.when(truthy_number(c("nominal_current")), F.concat(F.lit(", ("), fixed(ratio, 2), F.lit(" Iном)")))
-                .otherwise(F.lit("")),
-            ),
-        ),
-        (
-            "rise",
-            ready & truthy_number(c("t_observed")) & truthy_number(c("t_environment")),
-            F.concat(F.lit("Превышение температуры ∆Tпрев = "), fixed(c("t_observed_excess"), 1), F.lit(" °С"),
-                     excess_note),
-        ),
-        (
-            "rise_half_load",
-            ready & (c("load_factor_range") == F.lit(MEDIUM)) & truthy_number(c("t_observed_excess_50")),
-            F.concat(F.lit("Превышение температуры при 50% нагрузки ∆T1/2 ном = "),
-                     fixed(c("t_observed_excess_50"), 1), F.lit(" °С")),
-        ),
-        (
-            "rise_full_load",
-            ready & (c("load_factor_range") == F.lit(HIGH)) & truthy_number(c("t_observed_excess_100")),
-            F.concat(F.lit("Превышение температуры при номинальном токе ∆Tном = "),
-                     fixed(c("t_observed_excess_100"), 1), F.lit(" °С"), excess_note),
-        ),
+    c, celsius, ampere = F.col, "°C", "A"
+    measured = [
+        # kind, value, limit, unit, whether it applies
+        ("observed", c("t_observed"), c("t_max"), celsius, None),
+        ("ambient", c("t_environment"), None, celsius, None),
+        ("twin", c("t_similar_unit"), None, celsius, None),
+        ("nominal_current", c("nominal_current"), None, ampere, None),
+        ("measured_current", c("measured_current"), c("nominal_current"), ampere, None),
+        ("rise", c("t_observed_excess"), c("t_excess"), celsius, truthy_number(c("t_observed")) & truthy_number(c("t_environment"))),
+        ("rise_half_load", c("t_observed_excess_50"), None, celsius, c("load_factor_range") == MEDIUM),
+        ("rise_full_load", c("t_observed_excess_100"), c("t_excess"), celsius, c("load_factor_range") == HIGH),
     ]
-    items = F.array_compact(
-        F.array(*[F.when(cond, F.struct(F.lit(kind).alias("kind"), text.alias("line"))) for kind, cond, text in lines])
-    )
-    rows = register.select("step_id", "row_no", F.posexplode(items).alias("_pos", "_item"))
-    return rows.select(
-        "step_id",
-        "row_no",
-        (F.col("_pos") + 1).cast("int").alias("line_no"),
-        F.col("_item.kind").alias("kind"),
-        F.col("_item.line").alias("line"),
-    )
 
+    def line(kind: str, value: Column, limit: Column | None, unit: str, reading: Column | None = None) -> Column:
+        number = lambda x: (F.lit(None) if x is None else x).cast("double")
+        text = F.lit(None) if reading is None else reading
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            number(value).alias("value"),
+            number(limit).alias("limit"),
+            F.lit(unit).alias("unit"),
+            text.cast("string").alias("reading"),
+        )
 
-# Debug fields in display order: (field, how the value is printed).
-DEBUG_FIELDS = (
-    ("t_sticker", "text"),
-    ("t_environment", 2),
-    ("t_similar_unit", 2),
-    ("t_observed", 2),
-    ("t_max", "stored"),
-    ("t_excess", "stored"),
-    ("measured_current", "stored"),
-    ("nominal_current", "stored"),
-    ("load_factor", 4),
-    ("load_factor_range", "text"),
-    ("t_observed_excess", 2),
-    ("t_observed_excess_50", 2),
-    ("t_observed_excess_100", 2),
-    ("criticality", "text"),
-    ("criticality_sort", "stored"),
-    ("is_panel", "text"),
-    ("panel_sort", "absent"),
-    ("t_over_max_excess", 2),
+    seen = F.coalesce(c("is_sticker_present"), F.lit(False))
+    lines = [line("sticker", F.when(seen, c("t_sticker_min")), c("t_max"), celsius, F.when(seen, c("t_sticker")))]
+    for kind, value, limit, unit, applies in measured:
+        known = truthy_number(value) if kind != "rise" else F.lit(True)
+        wanted = c("is_test_ready") & known & (F.lit(True) if applies is None else applies)
+        lines.append(F.when(wanted, line(kind, value, limit, unit)))
+    rows = register.select("step_id", "row_no", F.posexplode(F.array_compact(F.array(*lines))).alias("_pos", "_line"))
+    return rows.select("step_id", "row_no", (c("_pos") + 1).cast("int").alias("line_no"), "_line.*")
+
+
+# What a grade follows from, by the rule that uses it: the load and its band, the rise and
+# its corrections against the allowed rise, the sticker against the allowed temperature,
+# then the ranks both rules gave and the class taken.
+GRADE_TRAIL = (
+    "load_factor",
+    "load_factor_range",
+    "t_observed_excess",
+    "t_observed_excess_medium_fallback",
+    "t_observed_excess_50",
+    "t_observed_excess_100",
+    "t_excess",
+    "t_thermal_excess",
+    "t_sticker_min",
+    "t_max",
+    "t_sticker_excess",
+    "criticality_load_numeric",
+    "criticality_sticker_numeric",
+    "criticality",
 )
 
 
 def debug_fields(register: DataFrame) -> DataFrame:
-    """Intermediate values of each entry as (field, value) rows; empty values are 'N/A'.
-
-    'Empty' is NULL, zero or ''. `panel_sort` is listed for completeness of the debug
-    table but no register column carries it, so it is always 'N/A'.
-    """
-    na = F.lit("N/A")
-    pairs = []
-    for order, (name, how) in enumerate(DEBUG_FIELDS, start=1):
-        if how == "absent":
-            value = na
-        elif how == "text":
-            value = F.when(truthy_text(F.col(name)), F.col(name)).otherwise(na)
-        elif how == "stored":
-            value = F.when(truthy_number(F.col(name)), F.col(name).cast("string")).otherwise(na)
-        else:
-            value = F.when(truthy_number(F.col(name)), fixed(F.col(name), how)).otherwise(na)
-        pairs.append(F.struct(F.lit(order).alias("field_no"), F.lit(name).alias("field"), value.alias("value")))
-    return register.select("step_id", "row_no", F.inline(F.array(*pairs)))
+    """The values behind each entry's grade as (field_no, field, value) rows, 'N/A' where
+    there is none."""
+    value = lambda name: F.coalesce(F.nullif(F.col(name).cast("string"), F.lit("")), F.lit("N/A"))
+    trail = [
+        F.struct(F.lit(k).alias("field_no"), F.lit(name).alias("field"), value(name).alias("value"))
+        for k, name in enumerate(GRADE_TRAIL, start=1)
+    ]
+    return register.select("step_id", "row_no", F.inline(F.array(*trail)))
 
 
 def formatted_register(register: DataFrame, period_end) -> DataFrame:

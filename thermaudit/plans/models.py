@@ -122,13 +122,16 @@ def _group_median(df: DataFrame, keys, value: str, name: str) -> DataFrame:
 # Readings outside these bounds cannot come from a working camera or ammeter.
 AMBIENT_RANGE = (-60, 60)
 OBSERVED_MAX = 600
+# Degrees by which equal contacts differ anyway: what a camera resolves.
+LEAST_SPREAD = 0.5
 
 
 def reading_anomaly_scores(rows: DataFrame) -> DataFrame:
     """A plausibility score for every graded step, with the rules it breaks.
 
     `robust_z` compares the rise over ambient with similar contacts (same contact type
-    and load band): |rise - median| / (1.4826 * median absolute deviation). `flags`
+    and load band): |rise - median| / (1.4826 * median absolute deviation), with a
+    deviation of LEAST_SPREAD at least; it is 0 where the rise isn't known. `flags`
     lists hard violations: reading below ambient, twin below ambient, ambient or
     reading out of range, zero or negative nominal current, negative measured current.
     `score` is robust_z, raised to at least 10 for any hard violation.
@@ -136,11 +139,11 @@ def reading_anomaly_scores(rows: DataFrame) -> DataFrame:
     keys = ["defect_type_id", "load_factor_range"]
     base = rows.withColumn("_rise", F.col("t_observed_excess").cast("double"))
     med = _group_median(base, keys, "_rise", "group_median")
-    dev = base.join(med, keys).withColumn("_dev", F.abs(F.col("_rise") - F.col("group_median")))
+    dev = base.join(med, keys, "left").withColumn("_dev", F.abs(F.col("_rise") - F.col("group_median")))
     mad = _group_median(dev, keys, "_dev", "group_mad")
-    scored = dev.join(mad, keys)
-    spread = F.col("group_mad") * F.lit(1.4826)
-    z = F.when(spread > 0, F.abs(F.col("_rise") - F.col("group_median")) / spread)
+    scored = dev.join(mad, keys, "left")
+    spread = F.greatest(F.col("group_mad") * F.lit(1.4826), F.lit(LEAST_SPREAD))
+    z = F.coalesce(F.abs(F.col("_rise") - F.col("group_median")) / spread, F.lit(0.0))
     checks = [
         ("below_ambient", F.col("t_observed") < F.col("t_environment")),
         ("twin_below_ambient", F.col("t_similar_unit") < F.col("t_environment")),
