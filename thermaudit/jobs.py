@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermaudit.plans import coverage, fleet, grades, layout, protocol, quality, register, statistics
+from thermaudit.plans import coverage, fleet, grades, layout, profile, protocol, quality, register, statistics
 from thermaudit.session import JOIN_SETTINGS, apply_recommended_settings, ensure_checkpoint_dir
 from thermaudit.sources.tables import scan_tables
 
@@ -400,3 +400,13 @@ def twin_imputation_accuracy(spark: SparkSession, location: str) -> DataFrame:
     from thermaudit.plans.models import twin_imputation_accuracy as accuracy
 
     return accuracy(_tables(spark, location))
+
+
+def defect_repair_times(spark: SparkSession, location: str) -> DataFrame:
+    """Spells of serious findings and how long their repair took."""
+    return fleet.defect_repair_times(_fleet(spark, location)[1])
+
+
+def table_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Profile of every column delivered."""
+    return profile.table_profile(_tables(spark, location))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from thermaudit.functions.grading import CRITICAL, DEVELOPING, EMERGENCY, HIGH, LOW, MEDIUM, OVERLOAD
 from thermaudit.functions.text import PATH_SEPARATOR
 from thermaudit.operators.images import THERMAL, VISUAL, usable_photos
-from thermaudit.operators.ordering import with_previous
+from thermaudit.operators.ordering import running_sum, with_previous
 from thermaudit.plans.grades import (
     FLEET_GRADED_STEPS_SQL,
     FLEET_ROWS_SQL,
@@ -100,6 +100,40 @@ def consecutive_observations(rows: DataFrame, columns: Sequence[str]) -> DataFra
     )
 
 
+def defect_repair_times(rows: DataFrame) -> DataFrame:
+    """Every unbroken run of CRITICAL or EMERGENCY observations of a defect, with the time it
+    was next found normal (NULL while open).
+
+    The number of normal observations so far tells the runs of a defect apart: a normal one
+    closes the run counted before it.
+    """
+    dated = _dated(rows).select("defect_id", "step_id", "equipment_id", "plant_name", "started_at", "criticality_numeric")
+    normal = (F.col("criticality_numeric") > 2).cast("int")
+    order = [F.col("started_at").asc(), F.col("step_id").asc()]
+    counted = running_sum(dated.withColumn("_normal", normal), "_normal", order, ["defect_id"], "_spell")
+    serious = F.col("_normal") == 0
+    first = F.min(F.when(serious, F.struct("started_at", "step_id", "equipment_id", "plant_name")))
+    spells = counted.withColumn("_spell", F.col("_spell") - F.col("_normal")).groupBy("defect_id", "_spell").agg(
+        first.alias("_first"),
+        F.max(F.when(serious, F.col("started_at"))).alias("last_seen_at"),
+        F.count(F.when(serious, 1)).alias("observations"),
+        F.min(F.when(serious, F.col("criticality_numeric"))).alias("worst"),
+        F.min(F.when(~serious, F.col("started_at"))).alias("closed_at"),
+    )
+    return spells.where("observations > 0").select(
+        "defect_id",
+        F.col("_first.step_id").alias("first_step_id"),
+        "_first.equipment_id",
+        "_first.plant_name",
+        F.col("_first.started_at").alias("opened_at"),
+        "last_seen_at",
+        "observations",
+        F.col("worst").cast("int").alias("worst"),
+        "closed_at",
+        F.datediff(F.to_date("closed_at"), F.to_date("_first.started_at")).alias("days_open"),
+    )
+
+
 def severity_transitions(rows: DataFrame) -> DataFrame:
     """Counts of each from-to class pair between consecutive observations of a defect."""
     pairs = consecutive_observations(rows, ["criticality", "step_id"]).filter(F.col("prev_step_id").isNotNull())

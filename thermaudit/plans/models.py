@@ -104,9 +104,9 @@ def next_severity_model(rows: DataFrame) -> DataFrame:
         F.col("step_id").alias("last_step_id"),
         F.element_at(names, F.col("f_class") - 1).alias("last_criticality"),
         F.element_at(names, F.col("prediction")).alias("predicted_criticality"),
-        F.col("_p")[0].alias("p_critical"),
-        F.col("_p")[1].alias("p_emergency"),
-        F.col("_p")[2].alias("p_developing"),
+        F.coalesce(F.get("_p", F.lit(0)), F.lit(0.0)).alias("p_critical"),
+        F.coalesce(F.get("_p", F.lit(1)), F.lit(0.0)).alias("p_emergency"),
+        F.coalesce(F.get("_p", F.lit(2)), F.lit(0.0)).alias("p_developing"),
         F.lit(metrics["holdout_accuracy"]).cast("double").alias("holdout_accuracy"),
         F.lit(metrics["persistence_accuracy"]).cast("double").alias("persistence_accuracy"),
     )
