@@ -6,6 +6,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,9 +14,10 @@ from support import normalized_rows, spark_rows
 from thermaudit import jobs
 from thermaudit.operators import ordering
 from thermaudit.plans import fleet, grades, incremental, protocol, register, statistics
+from thermaudit.sources.parted import PartedTable
 from thermaudit.sources.sinks import published_counts, write_report_tables
 from thermaudit.sources.tables import scan_tables
-from thermaudit.streaming.steps import current_grades, stream_step_grades
+from thermaudit.streaming.steps import stream_step_grades
 
 
 def test_register_numbers_follow_the_sort_keys(spark, odd_dir):
@@ -100,7 +102,6 @@ def test_stream_restart_gives_the_batch_grades(spark, small_dir):
     # A run with nothing new changes nothing.
     again = stream_step_grades(spark, landing + "/*", t, state)
     assert spark_rows(again) == spark_rows(resumed)
-    assert current_grades(spark.read.parquet(os.path.join(state, "changes"))).count() == resumed.count()
 
 
 def test_incremental_merge_is_idempotent_and_complete(spark, odd_dir):
@@ -117,31 +118,38 @@ def test_incremental_merge_is_idempotent_and_complete(spark, odd_dir):
     assert spark_rows(merged) == spark_rows(full)
 
 
-@pytest.mark.parametrize("stopped_at", ["_commit", "path_exists"])
+@pytest.mark.parametrize("stopped_at", ["_commit", "replace"])
 def test_merge_stopped_before_its_commit_can_be_repeated(spark, odd_dir, monkeypatch, stopped_at):
     t = scan_tables(spark, odd_dir)
     target = tempfile.mkdtemp(prefix="thermaudit-merge-test-")
     cutoffs = incremental.daily_cutoffs(t, 2)
     incremental.merge_run(t, target, cutoffs[0])
     before = spark_rows(incremental.register_table(spark, target))
-    real, calls = getattr(incremental, stopped_at), []
 
     def stop(*args):
-        calls.append(args)
-        if stopped_at == "path_exists" and "month=" not in args[1]:
-            return real(*args)
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(incremental, stopped_at, stop)
-    with pytest.raises(RuntimeError):
-        incremental.merge_run(t, target, cutoffs[1])
-    monkeypatch.setattr(incremental, stopped_at, real)
+    with monkeypatch.context() as patched:
+        patched.setattr(PartedTable, stopped_at, stop)
+        with pytest.raises(RuntimeError):
+            incremental.merge_run(t, target, cutoffs[1])
     assert spark_rows(incremental.register_table(spark, target)) == before
     incremental.merge_run(t, target, cutoffs[1])
     full = spark_rows(grades.graded_fleet_rows(t).select("step_id", "criticality", "updated_at"))
     assert spark_rows(incremental.register_table(spark, target).select("step_id", "criticality", "updated_at")) == full
 
 
+def test_steps_delivered_again_or_late_change_nothing(spark, odd_dir):
+    steps = scan_tables(spark, odd_dir).steps
+    whole = spark_rows(grades.merge_steps(steps, tempfile.mkdtemp(prefix="thermaudit-steps-test-")))
+    target = tempfile.mkdtemp(prefix="thermaudit-steps-test-")
+    middle = steps.select(F.expr("timestampadd(DAY, 300, min(updated_at))")).first()[0]
+    grades.merge_steps(steps.filter(F.col("updated_at") > middle), target)
+    # The older half comes last.
+    assert spark_rows(grades.merge_steps(steps.filter(F.col("updated_at") <= middle), target)) == whole
+    assert spark_rows(grades.merge_steps(steps.limit(500), target)) == whole
+
+
 def test_a_report_that_lost_its_rows_is_republished_empty(spark):
     target = tempfile.mkdtemp(prefix="thermaudit-publish-test-")
     rows = spark.createDataFrame([("001", 1), ("2", 2), ("2", 3)], "report_id string, step_id long")
@@ -273,7 +281,8 @@ def test_loaded_rows_give_the_same_protocol(spark, odd_dir):
     )
 
 
-def test_day_counts_survive_a_restart(spark, small_dir):
+@pytest.mark.parametrize("stopped_table", ["counts", "places"])
+def test_day_counts_survive_a_stop_and_restart(spark, small_dir, monkeypatch, stopped_table):
     from thermaudit.plans import grades as g
     from thermaudit.streaming.steps import stream_daily_severity_counts
 
@@ -287,6 +296,18 @@ def test_day_counts_survive_a_restart(spark, small_dir):
     stream_daily_severity_counts(spark, landing + "/*", t, state, max_files_per_trigger=1).count()
     for p in paths[1:]:
         shutil.copytree(p, os.path.join(landing, os.path.basename(p)))
+    # The next micro-batch stops just before one of its two tables is committed.
+    real = PartedTable._commit
+
+    def stop(table, *args):
+        if table.target.endswith(stopped_table):
+            raise RuntimeError("stopped")
+        real(table, *args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(PartedTable, "_commit", stop)
+        with pytest.raises(StreamingQueryException):
+            stream_daily_severity_counts(spark, landing + "/*", t, state, max_files_per_trigger=1)
     counts = stream_daily_severity_counts(spark, landing + "/*", t, state, max_files_per_trigger=1)
     rows = g.graded_fleet_rows(t).filter(F.col("started_at").isNotNull())
     expected = rows.groupBy("plant_name", F.to_date("started_at").alias("day"), "criticality").agg(
@@ -305,7 +326,7 @@ def test_no_valid_request_gives_empty_protocols(spark, small_dir):
 
 def test_alerts_are_raised_once_across_a_restart(spark, small_dir):
     from support import duck
-    from thermaudit.streaming.steps import STREAMING_CRITICAL_ALERTS_SQL, stream_critical_alerts
+    from thermaudit.streaming.steps import STREAMING_CRITICAL_ALERTS_SQL, alerts_table, stream_critical_alerts
 
     t = scan_tables(spark, small_dir)
     scratch = tempfile.mkdtemp(prefix="thermaudit-alerts-test-")
@@ -315,13 +336,15 @@ def test_alerts_are_raised_once_across_a_restart(spark, small_dir):
     state = os.path.join(scratch, "state")
     shutil.copytree(paths[0], os.path.join(landing, os.path.basename(paths[0])))
     stream_critical_alerts(spark, landing + "/*", t, state, max_files_per_trigger=1).count()
+    sent = spark_rows(alerts_table(spark, state).read().select("defect_id", "raised_in"))
     for p in paths[1:]:
         shutil.copytree(p, os.path.join(landing, os.path.basename(p)))
     alerts = stream_critical_alerts(spark, landing + "/*", t, state, max_files_per_trigger=1)
     want = sorted(duck(small_dir).execute(STREAMING_CRITICAL_ALERTS_SQL).fetchall(), key=repr)
     assert spark_rows(alerts) == normalized_rows(want)
-    raised = spark.read.parquet(os.path.join(state, "alerts")).filter("raised")
-    assert raised.count() == raised.select("defect_id").distinct().count() == alerts.count()
+    raised = spark_rows(alerts_table(spark, state).read().select("defect_id", "raised_in"))
+    assert len({defect for defect, _ in raised}) == len(raised)
+    assert sent and set(sent) == {row for row in raised if row[1] == 0}
 
 
 def test_rise_quantiles_within_rank_error(spark, small_dir):

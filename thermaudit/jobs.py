@@ -103,7 +103,7 @@ def coverage_by_facility(spark: SparkSession, location: str) -> DataFrame:
 
 
 def step_current_state(spark: SparkSession, location: str) -> DataFrame:
-    return grades.step_current_state(_tables(spark, location))
+    return grades.merge_steps(_tables(spark, location).steps, scratch_folder(spark, "steps"))
 
 
 def step_grades(spark: SparkSession, location: str) -> DataFrame:

@@ -8,7 +8,7 @@ which of them is kept does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,17 +25,24 @@ def latest_versions(rows: DataFrame, key="id", version: str = "updated_at") -> D
     ).drop("_version_rank")
 
 
-def current_state(rows: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
-    """Latest row per key plus `version_count`, the number of distinct versions delivered.
+def versions_by_key(rows: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
+    """Latest row per key plus `versions`, the sorted distinct versions delivered.
 
     One aggregation over one shuffle on `key`: the latest row is taken with `max_by` on
-    the version and the distinct versions are counted alongside it as the size of the
-    key's set of versions (a distinct count would add a second shuffle of whole rows).
+    the version and the key's set of versions is collected alongside it (a distinct count
+    would add a second shuffle of whole rows).
     """
-    others = [c for c in rows.columns if c != key]
-    latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version))
+    return _latest(rows, key, version, F.array_sort(F.collect_set(F.col(version))))
+
+
+def combine_versions(rows: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
+    """Results of `versions_by_key` over several deliveries, reduced to that over all of them."""
+    return _latest(rows, key, version, F.array_sort(F.array_distinct(F.flatten(F.collect_list("versions")))))
+
+
+def _latest(rows: DataFrame, key: str, version: str, versions: Column) -> DataFrame:
+    others = [c for c in rows.columns if c not in (key, "versions")]
     agg = rows.groupBy(key).agg(
-        latest.alias("_latest"),
-        F.size(F.collect_set(F.col(version))).cast("int").alias("version_count"),
+        F.max_by(F.struct(*others), F.col(version)).alias("_latest"), versions.alias("versions")
     )
-    return agg.select(F.col(key), *[F.col(f"_latest.{c}").alias(c) for c in others], "version_count")
+    return agg.select(key, *[F.col(f"_latest.{c}").alias(c) for c in others], "versions")

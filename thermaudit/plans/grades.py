@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from thermaudit.functions.grading import GRADE_COLUMNS, WORK_COLUMNS, grade_stages
 from thermaudit.functions.text import equipment_class
-from thermaudit.operators.versions import current_state, latest_versions
+from thermaudit.operators.versions import combine_versions, latest_versions, versions_by_key
+from thermaudit.sources.parted import PartedTable, key_range
 from thermaudit.sources.tables import InspectionTables
 
 # Reading columns of a step, in the order the tables declare them.
@@ -36,9 +37,17 @@ def current_steps(tables: InspectionTables) -> DataFrame:
     return latest_versions(tables.steps)
 
 
-def step_current_state(tables: InspectionTables) -> DataFrame:
-    """Current-state step table: one row per step id with its version count."""
-    return current_state(tables.steps).select(*STEP_COLUMNS, "version_count")
+def merge_steps(steps: DataFrame, target: str) -> DataFrame:
+    """Merges delivered step rows into the current-state table in `target` and returns the
+    table: the latest version of every step, and how many versions were delivered.
+
+    Rows may come in any order and any number of deliveries: an older version never replaces
+    a newer one, and delivering rows again changes nothing.
+    """
+    new = versions_by_key(steps.select(*STEP_COLUMNS))
+    table = PartedTable(steps.sparkSession, target, new.schema)
+    table.merge(new, key_range("id"), combine_versions)
+    return table.read().select(*STEP_COLUMNS, F.size("versions").alias("version_count"))
 
 
 def with_limits(steps: DataFrame, tables: InspectionTables, how: str = "inner") -> DataFrame:

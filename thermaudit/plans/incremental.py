@@ -2,25 +2,20 @@
 
 Each run takes the step rows updated in (last cutoff, cutoff], keeps the latest of them
 per step, grades those whose inspection, equipment, registered defect and type exist, and
-merges them by step id into a register kept in one folder per inspection month. Months
-holding changed steps are written to new folders; nothing in use is overwritten. One
-small commit, written last, lists the folder of every month and the cutoff. Readers and
-the next run follow the latest whole commit, so a run that stops anywhere before it has no
-effect, and repeating it gives the same register.
+merges them by step id into a register kept in one part per inspection month. Only months
+holding changed steps are read and rewritten, and a run that stops halfway has no effect.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermaudit.operators.versions import latest_versions
 from thermaudit.plans.grades import FLEET_ROWS_SQL, graded_fleet_rows
 from thermaudit.plans.params import as_moment, moment_literal
-from thermaudit.session import materialize, path_exists
+from thermaudit.session import materialize
+from thermaudit.sources.parted import NO_PART, PART, PartedTable
 from thermaudit.sources.tables import InspectionTables
 
 MERGED_COLUMNS = (
@@ -39,73 +34,38 @@ _TABLE_SCHEMA = (
     "inspection_month date"
 )
 _COLUMNS = [c.split()[0] for c in _TABLE_SCHEMA.split(", ")]
-_COMMIT_SCHEMA = "number bigint, cutoff timestamp_ntz, month date, folder string"
-
-
-def _commits(spark, target: str) -> DataFrame | None:
-    """(number, cutoff, month, folder) of all whole commits, month NULL in a commit's own row."""
-    path = os.path.join(target, "commits")
-    return spark.read.schema(_COMMIT_SCHEMA).parquet(path) if path_exists(spark, path) else None
-
-
-def last_commit(spark, target: str) -> tuple[int, object, dict]:
-    """(number, cutoff, folder by month) of the latest whole commit; (0, None, {}) before the
-    first. A commit has one row per month of history."""
-    commits = _commits(spark, target)
-    number = commits.agg(F.max("number")).first()[0] if commits is not None else None
-    if number is None:
-        return 0, None, {}
-    rows = commits.where(F.col("number") == number).collect()
-    return number, rows[0]["cutoff"], {r["month"]: r["folder"] for r in rows if r["folder"] is not None}
-
-
-def _commit(spark, target: str, number: int, cutoff, folders: dict) -> None:
-    """Adds a commit as a single file, which appears as a whole or not at all."""
-    rows = [(number, as_moment(cutoff), month, folder) for month, folder in folders.items()]
-    rows.append((number, as_moment(cutoff), None, None))
-    spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(target, "commits"))
 
 
-def _months(spark, target: str, folders) -> DataFrame:
-    """The register rows in the given month folders."""
-    paths = [os.path.join(target, folder) for folder in folders]
-    return spark.read.schema(_TABLE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], _TABLE_SCHEMA)
+def _month() -> Column:
+    """The part of a register row."""
+    return F.coalesce(F.col("inspection_month").cast("string"), F.lit(NO_PART))
 
 
 def register_table(spark, target: str) -> DataFrame:
     """The merged register, one row per step."""
-    return _months(spark, target, last_commit(spark, target)[2].values())
+    return PartedTable(spark, target, _TABLE_SCHEMA).read()
 
 
 def merge_run(tables: InspectionTables, target: str, cutoff) -> None:
-    """Merges the step rows updated after the last commit's cutoff and up to `cutoff`."""
-    spark = tables.spark
-    number, low, folders = last_commit(spark, target)
+    """Merges the step rows updated after the last run's cutoff and up to `cutoff`."""
+    register = PartedTable(tables.spark, target, _TABLE_SCHEMA)
     new_rows = tables.steps.filter(F.col("updated_at") <= moment_literal(cutoff))
-    if low is not None:
-        new_rows = new_rows.filter(F.col("updated_at") > moment_literal(low))
+    if register.mark is not None:
+        new_rows = new_rows.filter(F.col("updated_at") > moment_literal(register.mark))
     latest_new = materialize(latest_versions(new_rows))
     graded = materialize(
         graded_fleet_rows(tables, latest_new)
         .withColumn("inspection_month", F.trunc(F.to_date("started_at"), "month"))
         .select(*_COLUMNS)
+        .withColumn(PART, _month())
     )
     changed = latest_new.select(F.col("id").alias("step_id"))
     # Months to rewrite: where changed steps land, and where their old rows live.
-    places = _months(spark, target, folders.values()).select("step_id", "inspection_month")
-    stale = places.join(changed, "step_id", "left_semi")
-    months = [r[0] for r in graded.select("inspection_month").union(stale.select("inspection_month")).distinct().collect()]
-    if not months:
-        _commit(spark, target, number + 1, cutoff, folders)
-        return
+    stale = register.read().select("step_id", "inspection_month").join(changed, "step_id", "left_semi")
+    months = [r[PART] for r in graded.select(PART).union(stale.select(_month().alias(PART))).distinct().collect()]
     # Rows arrive in the order of their versions, so a changed step replaces its old row.
-    kept = _months(spark, target, [folders[m] for m in months if m in folders]).join(changed, "step_id", "left_anti")
-    run = f"register/{uuid.uuid4().hex}"
-    merged = kept.select(*_COLUMNS).unionByName(graded).withColumn("month", F.coalesce(F.col("inspection_month").cast("string"), F.lit("none")))
-    merged.repartition("month").write.partitionBy("month").parquet(os.path.join(target, run))
-    written = {m for m in months if path_exists(spark, os.path.join(target, run, f"month={m or 'none'}"))}
-    folders = {m: f for m, f in folders.items() if m not in months} | {m: f"{run}/month={m or 'none'}" for m in written}
-    _commit(spark, target, number + 1, cutoff, folders)
+    kept = register.read(months).join(changed, "step_id", "left_anti").select(*_COLUMNS).withColumn(PART, _month())
+    register.replace(months, kept.unionByName(graded), as_moment(cutoff).isoformat(sep=" "))
 
 
 def incremental_register(tables: InspectionTables, target: str, cutoffs) -> DataFrame:

@@ -1,12 +1,12 @@
 """Streaming over delivered inspection steps.
 
-Step rows arrive as files (in `updated_at` order) in a landing folder. Each streaming
-job grades every delivered version as it arrives and writes it, in `foreachBatch`, to a
-change table partitioned by micro-batch id. Re-running a batch after a failure
-overwrites exactly its own partition, and the checkpoint records which files were
-consumed, so a stop and restart at any point loses and doubles nothing. The current
-state (one row per step, one alert per defect, the day counts) is resolved from the
-change table with ordinary batch operators.
+Step rows arrive as files (in `updated_at` order) in a landing folder. Each streaming job
+grades every delivered version as it arrives and merges it, in `foreachBatch`, into a
+table with one row per step, per defect or per day. A table records the last micro-batch
+merged into it together with the rows, and the checkpoint records which files were
+consumed, so a stop and restart at any point loses and doubles nothing. Nothing depends on
+the clock or on state held in memory, and a micro-batch reads only the parts of the table
+that it changes.
 """
 
 from __future__ import annotations
@@ -29,12 +29,11 @@ from thermaudit.plans.grades import (
     visits,
     with_limits,
 )
-from thermaudit.session import path_exists
+from thermaudit.session import materialize
+from thermaudit.sources.parted import PartedTable, key_range
 from thermaudit.sources.schemas import INSPECTION_STEP
 from thermaudit.sources.tables import InspectionTables
 
-BATCH_COLUMN = "batch_id"
-
 
 def step_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered step rows as a stream, read with the declared schema."""
@@ -77,199 +76,135 @@ def graded_versions_in_context(stream: DataFrame, tables: InspectionTables, keep
     return graded.withColumn("is_panel", equipment_class(F.col("equipment_type_name")))
 
 
-def _batch_writer(table: str, after: Callable[[DataFrame, int], None] | None = None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(table)
-        )
-        if after is not None:
-            after(batch, batch_id)
-
-    return write
-
-
-def run_to_end(rows: DataFrame, table: str, checkpoint: str, after=None):
-    """Consumes everything available into the change table, then stops."""
+def run_to_end(rows: DataFrame, folder: str, merge: Callable[[DataFrame, int], None]) -> None:
+    """Passes everything available to `merge` in micro-batches, then stops."""
     query = (
-        rows.writeStream.foreachBatch(_batch_writer(table, after))
-        .option("checkpointLocation", checkpoint)
+        rows.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return query
 
 
-def _has_data(spark: SparkSession, table: str) -> bool:
-    return path_exists(spark, table)
+def _merged(table: PartedTable, batch_id: int) -> bool:
+    """Whether this micro-batch reached the table before a stop."""
+    return table.mark is not None and int(table.mark) >= batch_id
 
 
-def read_changes(spark: SparkSession, table: str, schema_of: DataFrame) -> DataFrame:
-    """The change table, or an empty frame of the stream's shape before the first batch."""
-    if _has_data(spark, table):
-        return spark.read.parquet(table)
-    return spark.createDataFrame([], schema_of.schema).withColumn(BATCH_COLUMN, F.lit(None).cast("long"))
+def _newest(rows: DataFrame) -> DataFrame:
+    return latest_versions(rows, key="step_id")
 
 
 def stream_step_grades(spark: SparkSession, source: str, tables: InspectionTables, folder: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Grades delivered steps continuously; returns the current grade per step id.
 
-    `folder` holds the change table and the checkpoint; running again with the same
+    `folder` holds the table of grades and the checkpoint; running again with the same
     folder resumes where the last run stopped.
     """
     stream = graded_versions(step_stream(spark, source, max_files_per_trigger), tables)
-    table = os.path.join(folder, "changes")
-    run_to_end(stream, table, os.path.join(folder, "checkpoint"))
-    return current_grades(read_changes(spark, table, stream))
+    stream = stream.select(*STEP_GRADE_COLUMNS, "updated_at")
+    target = os.path.join(folder, "grades")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table = PartedTable(batch.sparkSession, target, stream.schema)
+        if not _merged(table, batch_id):
+            table.merge(_newest(batch), key_range("step_id"), _newest, str(batch_id))
+
+    run_to_end(stream, folder, merge)
+    return PartedTable(spark, target, stream.schema).read().select(*STEP_GRADE_COLUMNS)
+
+
+_COUNT_SCHEMA = "plant_name string, day date, criticality string, steps bigint"
+_DAY = ("plant_name", "day", "criticality")
 
 
-def current_grades(changes: DataFrame) -> DataFrame:
-    """One row per step id from the change table: the grade of its latest version."""
-    return latest_versions(changes, key="step_id").select(*STEP_GRADE_COLUMNS)
+def _add_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_DAY).agg(F.sum("steps").alias("steps")).filter(F.col("steps") != 0)
 
 
 def stream_daily_severity_counts(spark: SparkSession, source: str, tables: InspectionTables, folder: str,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Live per-plant daily counts by class, kept in a table partitioned by day.
-
-    A streaming aggregation keeps, in the state store, every distinct version of each
-    step tagged with the micro-batch that brought it. For the steps a micro-batch
-    changes, the newest version is compared with the newest one seen before: a newer
-    delivery yields -1 for the old (plant, day, class) and +1 for the new one, so a
-    correction moves a step between classes and a repeat changes nothing. Each
-    micro-batch appends its summed deltas (partitioned by day and batch, so a replay
-    overwrites its own files) and recounts only the days it touched from their deltas.
-    Steps may arrive any time after their inspection; no lateness cut-off applies.
+    """Live per-plant daily counts by class, kept in a table with one part per month.
+
+    A second table holds the place (plant, day, class) at which each step is counted, by
+    its newest version. A newer version takes one from the old place and adds one to the
+    new place, so a correction moves a step and a repeat changes nothing. The counts are
+    committed before the places: a micro-batch repeated after a stop between the two finds
+    its counts merged and only completes the places. Steps may arrive any time after their
+    inspection.
     """
-    graded = graded_versions_in_context(step_stream(spark, source, max_files_per_trigger), tables, True)
-    versions = graded.select(
+    stream = graded_versions_in_context(step_stream(spark, source, max_files_per_trigger), tables, True)
+    stream = stream.select(
         "step_id",
-        F.unix_micros(F.col("updated_at").cast("timestamp")).alias("version"),
+        "updated_at",
         "plant_name",
-        F.date_format(F.to_date("started_at"), "yyyy-MM-dd").alias("day"),
+        F.when(F.col("qualified"), F.to_date("started_at")).alias("day"),
         "criticality",
-        "qualified",
     )
-    tagged = versions.withColumn("seen_at", F.current_timestamp())
-    history = tagged.groupBy("step_id").agg(
-        F.collect_set(F.struct("version", "seen_at", "plant_name", "day", "criticality", "qualified")).alias("versions")
-    )
-    delta_table = os.path.join(folder, "deltas")
-    counts_table = os.path.join(folder, "counts")
-
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        now = F.array_max(F.transform("versions", lambda v: v["seen_at"]))
-        before = F.filter("versions", lambda v: v["seen_at"] < now)
-        newest = F.array_max("versions")
-        previous = F.array_max(before)
-        moved = changed.select(newest.alias("new"), previous.alias("old")).filter(
-            F.col("old").isNull() | (F.col("new.version") > F.col("old.version"))
-        )
-        minus = moved.filter(F.col("old.qualified") & F.col("old.day").isNotNull()).select(
-            F.col("old.plant_name").alias("plant_name"), F.col("old.day").alias("day"),
-            F.col("old.criticality").alias("criticality"), F.lit(-1).alias("delta"),
-        )
-        plus = moved.filter(F.col("new.qualified") & F.col("new.day").isNotNull()).select(
-            F.col("new.plant_name").alias("plant_name"), F.col("new.day").alias("day"),
-            F.col("new.criticality").alias("criticality"), F.lit(1).alias("delta"),
-        )
-        summed = minus.unionByName(plus).groupBy("plant_name", "day", "criticality").agg(
-            F.sum("delta").alias("delta")
-        )
-        (
-            summed.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", BATCH_COLUMN)
-            .parquet(delta_table)
-        )
-        # The days of one micro-batch are calendar days: a small list.
-        days = [r["day"] for r in summed.select("day").distinct().collect()]
-        if not days:
+    places_in, counts_in = os.path.join(folder, "places"), os.path.join(folder, "counts")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        places = PartedTable(batch.sparkSession, places_in, stream.schema)
+        if _merged(places, batch_id):
             return
-        recent = spark.read.parquet(delta_table).filter(F.col("day").isin(days) & (F.col(BATCH_COLUMN) <= batch_id))
-        counts = recent.groupBy("plant_name", "day", "criticality").agg(F.sum("delta").alias("steps"))
-        (
-            counts.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(counts_table)
-        )
+        new = materialize(_newest(batch))
+        counts = PartedTable(batch.sparkSession, counts_in, _COUNT_SCHEMA)
+        if not _merged(counts, batch_id):
+            parts = [r[0] for r in new.select(key_range("step_id")).distinct().collect()]
+            old = places.read(parts).select("step_id", F.struct("updated_at", *_DAY).alias("old"))
+            moved = new.join(old, "step_id", "left").filter(
+                F.col("old").isNull() | (F.col("updated_at") > F.col("old.updated_at"))
+            )
+            sides = F.array(
+                F.struct(*_DAY, F.lit(1).cast("long").alias("steps")),
+                F.struct(*[F.col(f"old.{c}").alias(c) for c in _DAY], F.lit(-1).cast("long").alias("steps")),
+            )
+            changes = _add_counts(moved.select(F.inline(sides)).filter(F.col("day").isNotNull()))
+            counts.merge(changes, F.date_format("day", "yyyy-MM"), _add_counts, str(batch_id))
+        places.merge(new, key_range("step_id"), _newest, str(batch_id))
 
-    query = (
-        history.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if not path_exists(spark, counts_table):
-        return spark.createDataFrame([], "plant_name string, day date, criticality string, steps bigint")
-    counts = spark.read.parquet(counts_table).filter(F.col("steps") > 0)
-    return counts.select("plant_name", F.to_date("day").alias("day"), "criticality", F.col("steps").cast("long"))
+    run_to_end(stream, folder, merge)
+    return PartedTable(spark, counts_in, _COUNT_SCHEMA).read()
 
 
 ALERT_COLUMNS = ("defect_id", "step_id", "updated_at", "equipment_id", "plant_name", "t_over_max_excess")
 
 
+def _first_alerts(rows: DataFrame) -> DataFrame:
+    """Per defect, its CRITICAL version with the least (updated_at, step_id), and the first
+    micro-batch that brought one."""
+    order = ("updated_at", "step_id", "equipment_id", "plant_name", "t_over_max_excess")
+    first = rows.groupBy("defect_id").agg(F.min(F.struct(*order)).alias("a"), F.min("raised_in").alias("raised_in"))
+    return first.select("defect_id", *[F.col(f"a.{c}").alias(c) for c in ALERT_COLUMNS[1:]], "raised_in")
+
+
+def alerts_table(spark: SparkSession, folder: str) -> PartedTable:
+    """The alerts of a stream: one row per defect. Those with `raised_in` equal to a
+    micro-batch's id are the ones to send after it."""
+    schema = (
+        "defect_id bigint, step_id bigint, updated_at timestamp_ntz, equipment_id bigint, "
+        "plant_name string, t_over_max_excess double, raised_in bigint"
+    )
+    return PartedTable(spark, os.path.join(folder, "alerts"), schema)
+
+
 def stream_critical_alerts(spark: SparkSession, source: str, tables: InspectionTables, folder: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """One alert per registered defect, the first time any delivered version grades it
-    CRITICAL; an alert is never raised twice, across restarts.
-
-    The state store keeps, per defect, its CRITICAL version with the least
-    (updated_at, step_id) and the first and last micro-batch that brought one. Each
-    micro-batch writes the defects it changed to its own partition, flagged `raised`
-    when the defect was first seen in that batch. The result is each defect's latest
-    state: the least CRITICAL version over everything delivered.
-    """
+    CRITICAL; an alert is never raised twice, across restarts."""
     stream = graded_versions_in_context(step_stream(spark, source, max_files_per_trigger), tables)
-    critical = stream.filter(F.col("criticality") == F.lit("CRITICAL")).withColumn("_seen", F.current_timestamp())
-    state = critical.groupBy("defect_id").agg(
-        F.min(F.struct(*ALERT_COLUMNS[2:3], "step_id", *ALERT_COLUMNS[3:])).alias("a"),
-        F.min("_seen").alias("first_seen"),
-        F.max("_seen").alias("last_seen"),
-    )
-    table = os.path.join(folder, "alerts")
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        (
-            changed.select(
-                "defect_id",
-                *[F.col(f"a.{c}").alias(c) for c in ALERT_COLUMNS[1:]],
-                (F.col("first_seen") == F.col("last_seen")).alias("raised"),
-                F.lit(batch_id).cast("long").alias(BATCH_COLUMN),
-            )
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(table)
-        )
+    critical = stream.filter(F.col("criticality") == F.lit("CRITICAL")).select(*ALERT_COLUMNS)
 
-    query = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if not path_exists(spark, table):
-        return spark.createDataFrame(
-            [], "defect_id bigint, step_id bigint, updated_at timestamp_ntz, equipment_id bigint, "
-            "plant_name string, t_over_max_excess double"
-        )
-    alerts = spark.read.parquet(table)
-    latest = alerts.groupBy("defect_id").agg(
-        F.max_by(F.struct(*ALERT_COLUMNS[1:]), F.col(BATCH_COLUMN)).alias("a")
-    )
-    return latest.select("defect_id", *[F.col(f"a.{c}").alias(c) for c in ALERT_COLUMNS[1:]])
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table = alerts_table(batch.sparkSession, folder)
+        if not _merged(table, batch_id):
+            new = _first_alerts(batch.withColumn("raised_in", F.lit(batch_id).cast("long")))
+            table.merge(new, key_range("defect_id"), _first_alerts, str(batch_id))
+
+    run_to_end(critical, folder, merge)
+    return alerts_table(spark, folder).read().select(*ALERT_COLUMNS)
 
 
 # DuckDB references: what the streams hold once the whole step table is consumed.
