@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermaudit.plans import coverage, fleet, grades, layout, profile, protocol, quality, register, statistics
+from thermaudit.plans import comparisons, coverage, documents, fleet, grades, layout, profile, protocol, quality, register, statistics
 from thermaudit.session import JOIN_SETTINGS, apply_recommended_settings, ensure_checkpoint_dir
 from thermaudit.sources.tables import scan_tables
 
@@ -410,3 +410,20 @@ def defect_repair_times(spark: SparkSession, location: str) -> DataFrame:
 def table_profile(spark: SparkSession, location: str) -> DataFrame:
     """Profile of every column delivered."""
     return profile.table_profile(_tables(spark, location))
+
+
+def defect_free_survival(spark: SparkSession, location: str) -> DataFrame:
+    """How long contacts of each kind stay free of serious findings."""
+    return comparisons.defect_free_survival(_fleet(spark, location)[1])
+
+
+def inspector_reading_bias(spark: SparkSession, location: str) -> DataFrame:
+    """Each inspector's mean rise, corrected for the contacts measured."""
+    return comparisons.inspector_reading_bias(_tables(spark, location))
+
+
+def protocol_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Writes every requested protocol in both layouts and returns the documents as written."""
+    tables, target = _tables(spark, location), scratch_folder(spark, "documents")
+    documents.write_documents(tables, target, CAMERA)
+    return documents.written_documents(tables, target)
