@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermaudit.functions.grading import CLASS_NAMES
+from thermaudit.operators.ordering import running_sum
 from thermaudit.plans.fleet import consecutive_observations
 from thermaudit.plans.grades import add_grades, graded_fleet_rows
 from thermaudit.sources.tables import InspectionTables
@@ -30,7 +32,7 @@ def _held_out(key) -> F.Column:
 
 
 _HISTORY = ("criticality_numeric", "load_factor_range", "t_observed_excess", "t_over_max_excess",
-            "is_panel", "defect_type_id", "started_at", "step_id")
+            "is_panel", "defect_type_id", "started_at", "step_id", "serious_so_far")
 
 
 def _features(df: DataFrame, prefix: str = "") -> DataFrame:
@@ -44,6 +46,7 @@ def _features(df: DataFrame, prefix: str = "") -> DataFrame:
             "f_motor": (F.col(f"{p}is_panel") == F.lit("MOTOR")).cast("double"),
             "f_band": F.coalesce(F.col(f"{p}load_factor_range"), F.lit("OVERLOAD")),
             "f_type": F.col(f"{p}defect_type_id").cast("string"),
+            "f_serious": F.log1p(F.col(f"{p}serious_so_far").cast("double")),
         }
     )
 
@@ -54,23 +57,42 @@ def _pipeline() -> Pipeline:
     onehot = OneHotEncoder(inputCols=["f_band_ix", "f_type_ix"], outputCols=["f_band_vec", "f_type_vec"],
                            handleInvalid="keep")
     vec = VectorAssembler(
-        inputCols=["f_class", "f_rise", "f_rise_known", "f_excess", "f_motor", "f_gap", "f_band_vec", "f_type_vec"],
+        inputCols=["f_class", "f_serious", "f_rise", "f_rise_known", "f_excess", "f_motor", "f_gap", "f_band_vec", "f_type_vec"],
         outputCol="features",
     )
-    lr = LogisticRegression(family="multinomial", labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(
+        family="multinomial", labelCol="label", featuresCol="features", weightCol="weight", maxIter=50, regParam=0.01
+    )
     return Pipeline(stages=[band, kind, onehot, vec, lr])
 
 
+def _weighted(pairs: DataFrame) -> DataFrame:
+    """Weights that give every class the same say, however rare it is."""
+    sizes = pairs.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))  # a row per class
+    return pairs.join(F.broadcast(sizes), "label").withColumn("weight", 1 / F.col("_n")).drop("_n")
+
+
+def _serious_chance() -> Column:
+    p = vector_to_array("probability")
+    return F.coalesce(F.get(p, F.lit(0)), F.lit(0.0)) + F.coalesce(F.get(p, F.lit(1)), F.lit(0.0))
+
+
 def next_severity_model(rows: DataFrame) -> DataFrame:
-    """Predicted class of each defect at its next inspection, from its latest observation.
+    """Risk of each defect at its next inspection, from its history.
 
     Training pairs are consecutive observations of a defect: the earlier one's class,
-    rise, excess, load band, contact type and equipment class, and the days between the
-    two, predict the later class. The predictions use a model fitted on all pairs;
-    `holdout_accuracy` is the accuracy, on a held-out share of defects, of the same
-    model fitted without them, and `persistence_accuracy` that of predicting "no change"
-    on those defects.
+    rise, excess, load band, contact type and equipment class, the serious findings up to
+    then, and the days between the two, predict the later class. Classes weigh the same in
+    training, since the rare serious ones are what inspections are scheduled for. The
+    predictions use a model fitted on all pairs; the measures come from the same model fitted
+    without a held-out share of defects, on those: the recall of every class, whose mean is a
+    third for any constant guess, and `risk_auc`, the chance that a defect found serious next
+    was ranked above one that wasn't (a half for any constant guess).
     """
+    dated = rows.filter(F.col("started_at").isNotNull()).withColumn("_serious", (F.col("criticality_numeric") <= 2).cast("int"))
+    order = [F.col("started_at").asc(), F.col("step_id").asc()]
+    columns = [c for c in _HISTORY if c != "serious_so_far"]
+    rows = running_sum(dated.select("defect_id", "_serious", *columns), "_serious", order, ["defect_id"], "serious_so_far")
     pairs = consecutive_observations(rows, list(_HISTORY)).filter(F.col("prev_step_id").isNotNull())
     pairs = _features(pairs, "prev_").withColumns(
         {
@@ -80,14 +102,15 @@ def next_severity_model(rows: DataFrame) -> DataFrame:
         }
     )
     train = pairs.filter(~F.col("_holdout"))
-    test = pairs.filter(F.col("_holdout"))
-    scored_test = _pipeline().fit(train).transform(test)
-    metrics = scored_test.agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("holdout_accuracy"),
-        F.avg((F.col("f_class") - 1 == F.col("label")).cast("double")).alias("persistence_accuracy"),
-    ).first()
+    test = _pipeline().fit(_weighted(train)).transform(pairs.filter("_holdout")).withColumn("risk", _serious_chance())
+    hit = (F.col("prediction") == F.col("label")).cast("double")
+    metrics = test.agg(
+        *[F.avg(F.when(F.col("label") == k - 1, hit)).alias(f"recall_{name.lower()}") for k, name in CLASS_NAMES.items()]
+    ).first().asDict()
+    outcome = test.select("risk", (F.col("label") < 2).cast("double").alias("label"))
+    metrics["risk_auc"] = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=1000).evaluate(outcome)
     # Predictions come from a model fitted on every pair; the split above only measures it.
-    model = _pipeline().fit(pairs)
+    model = _pipeline().fit(_weighted(pairs))
     # The next visit is assumed to follow after the typical gap between visits.
     typical_gap = pairs.agg(F.percentile_approx("f_gap", 0.5).alias("g")).first()["g"] or 0.0
     latest = (
@@ -107,8 +130,7 @@ def next_severity_model(rows: DataFrame) -> DataFrame:
         F.coalesce(F.get("_p", F.lit(0)), F.lit(0.0)).alias("p_critical"),
         F.coalesce(F.get("_p", F.lit(1)), F.lit(0.0)).alias("p_emergency"),
         F.coalesce(F.get("_p", F.lit(2)), F.lit(0.0)).alias("p_developing"),
-        F.lit(metrics["holdout_accuracy"]).cast("double").alias("holdout_accuracy"),
-        F.lit(metrics["persistence_accuracy"]).cast("double").alias("persistence_accuracy"),
+        *[F.lit(value).cast("double").alias(name) for name, value in metrics.items()],
     )
 
 
