@@ -47,9 +47,9 @@ def _tables(spark: SparkSession, location: str):
     return scan_tables(spark, location)
 
 
-def _register(spark, location, variant=register.PDF):
+def _register(spark, location, variant=register.PDF, columns=None):
     return register.defect_register(
-        _tables(spark, location), PLANT, PERIOD_START, PERIOD_END, INCLUDE_DEVELOPING, variant
+        _tables(spark, location), PLANT, PERIOD_START, PERIOD_END, INCLUDE_DEVELOPING, variant, columns
     )
 
 
@@ -151,27 +151,27 @@ def late_data_impact(spark: SparkSession, location: str) -> DataFrame:
 
 
 def register_listing(spark: SparkSession, location: str) -> DataFrame:
-    return layout.register_listing(_register(spark, location))
+    return layout.register_listing(_register(spark, location, columns=layout.LISTING_COLUMNS))
 
 
 def defect_verdicts(spark: SparkSession, location: str) -> DataFrame:
-    return layout.defect_verdicts(_register(spark, location))
+    return layout.defect_verdicts(_register(spark, location, columns=layout.VERDICT_COLUMNS))
 
 
 def photo_manifest(spark: SparkSession, location: str) -> DataFrame:
-    return layout.photo_manifest(_register(spark, location), PHOTO_BASE_URL)
+    return layout.photo_manifest(_register(spark, location, columns=layout.PHOTO_COLUMNS), PHOTO_BASE_URL)
 
 
 def finding_lines(spark: SparkSession, location: str) -> DataFrame:
-    return layout.finding_lines(_register(spark, location))
+    return layout.finding_lines(_register(spark, location, columns=layout.FINDING_COLUMNS))
 
 
 def debug_fields(spark: SparkSession, location: str) -> DataFrame:
-    return layout.debug_fields(_register(spark, location))
+    return layout.debug_fields(_register(spark, location, columns=("step_id", "row_no", *layout.GRADE_TRAIL)))
 
 
 def formatted_register(spark: SparkSession, location: str) -> DataFrame:
-    return layout.formatted_register(_register(spark, location), PERIOD_END)
+    return layout.formatted_register(_register(spark, location, columns=layout.PRINTED_COLUMNS), PERIOD_END)
 
 
 def monthly_severity_counts(spark: SparkSession, location: str) -> DataFrame:

@@ -42,6 +42,35 @@ def section_title(criticality, is_panel):
     return title
 
 
+# Register columns that each layout reads.
+LISTING_COLUMNS = ("step_id", "row_no", "criticality", "is_panel", "full_equipment_name")
+VERDICT_COLUMNS = ("step_id", "t_max", "t_observed", "t_sticker", "t_over_max_excess", "criticality")
+PHOTO_COLUMNS = ("step_id", "row_no", "visual_image_ids", "thermal_image_ids")
+READING_COLUMNS = (
+    "step_id",
+    "t_observed",
+    "t_environment",
+    "t_similar_unit",
+    "t_max",
+    "t_excess",
+    "measured_current",
+    "nominal_current",
+    "t_observed_excess_50",
+    "t_observed_excess_100",
+)
+FINDING_COLUMNS = (
+    *READING_COLUMNS,
+    "row_no",
+    "is_test_ready",
+    "is_sticker_present",
+    "t_sticker",
+    "t_sticker_min",
+    "t_observed_excess",
+    "load_factor_range",
+)
+PRINTED_COLUMNS = (*READING_COLUMNS, "t_over_max_excess")
+
+
 def register_listing(register: DataFrame) -> DataFrame:
     """Row numbers, section starts and titles, and the equipment path as display lines.
 

@@ -341,7 +341,8 @@ def protocol_header(tables: InspectionTables, plant: str, start, end, include_de
     """Header row of one protocol."""
     rid = F.lit("protocol")
     req = request_frame(tables, "protocol", plant, start, end, protocol_number, include_developing, False, devices)
-    register = defect_register(tables, plant, start, end, include_developing).withColumn("report_id", rid)
+    used = ("row_no", "is_sticker_present", "equipment_type_name", "full_name")
+    register = defect_register(tables, plant, start, end, include_developing, columns=used).withColumn("report_id", rid)
     summary = inspection_summary(tables, plant, start, end).withColumn("report_id", rid)
     dates = inspection_dates(tables, plant, start, end).withColumn("report_id", rid)
     return protocol_headers(req, register, summary, dates).select(*HEADER_COLUMNS)

@@ -10,6 +10,8 @@ the attention flag, and does not sort by motor/panel.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,24 +75,24 @@ def register_columns(variant: str = PDF) -> tuple[str, ...]:
     return REGISTER_COLUMNS + (DOCX_EXTRA_COLUMNS if variant == DOCX else ())
 
 
-def sort_keys(variant: str = PDF) -> list[Column]:
+def sort_columns(variant: str = PDF) -> tuple[str, ...]:
     """Order of register rows: worst class first, then motor/panel (pdf only), equipment,
-    contact type and unit name in code-point order with NULLs last, then step id."""
-    names = ["criticality_sort"] + (["is_panel"] if variant == PDF else []) + [
-        "full_equipment_name",
-        "defect_type_name",
-        "unit_name",
-        "step_id",
-    ]
-    return [F.col(c).asc_nulls_last() for c in names]
+    contact type and unit name, then step id."""
+    kind = ("is_panel",) if variant == PDF else ()
+    return ("criticality_sort", *kind, "full_equipment_name", "defect_type_name", "unit_name", "step_id")
+
+
+def sort_keys(variant: str = PDF) -> list[Column]:
+    """The sort columns in code-point order with NULLs last."""
+    return [F.col(c).asc_nulls_last() for c in sort_columns(variant)]
 
 
 def enrich_register_rows(graded: DataFrame, tables: InspectionTables, variant: str = PDF,
-                         photo_steps: DataFrame | None = None) -> DataFrame:
+                         photo_steps: DataFrame | None = None, photos: bool = True) -> DataFrame:
     """Adds sticker name, inspector, photos and the register's derived columns to graded rows.
 
     `photo_steps` (a `step_id` frame, a superset of the rows' steps) limits which photo
-    links are aggregated; without it all links are.
+    links are aggregated; without it all links are. `photos=False` leaves photos out.
     """
     stickers = tables.lookup("sticker_type").select(
         F.col("id").alias("sticker_type_id"), F.col("name").alias("sticker_name")
@@ -98,8 +100,8 @@ def enrich_register_rows(graded: DataFrame, tables: InspectionTables, variant: s
     inspectors = tables.lookup("inspector").select(F.col("id").alias("inspector_id"), "full_name")
     rows = graded.join(stickers, "sticker_type_id", "inner" if variant == DOCX else "left")
     rows = rows.join(inspectors, "inspector_id", "left")
-    photos = step_photo_arrays(tables.links, tables.image, photo_steps)
-    rows = rows.join(photos, "step_id", "left")
+    if photos:
+        rows = rows.join(step_photo_arrays(tables.links, tables.image, photo_steps), "step_id", "left")
     return rows.withColumns(
         {
             "full_equipment_name": full_equipment_name(F.col("facility_name"), F.col("equipment_path")),
@@ -121,14 +123,14 @@ def selected_visits(tables: InspectionTables, plant: str, start, end) -> DataFra
 
 
 def register_rows(tables: InspectionTables, plant: str, start, end, include_developing=False,
-                  variant: str = PDF, steps: DataFrame | None = None) -> DataFrame:
+                  variant: str = PDF, steps: DataFrame | None = None, photos: bool = True) -> DataFrame:
     """Unnumbered register rows of one plant and period (all columns kept)."""
     v = counted_side(selected_visits(tables, plant, start, end))
     wanted = candidate_steps(tables, v)
     steps = latest_versions(steps_of(tables, wanted)) if steps is None else steps
     graded = graded_fleet_rows(tables, steps, v)
     graded = graded.filter(severity_filter(include_developing))
-    return enrich_register_rows(graded, tables, variant, wanted)
+    return enrich_register_rows(graded, tables, variant, wanted, photos)
 
 
 def candidate_steps(tables: InspectionTables, visit_rows: DataFrame) -> DataFrame:
@@ -147,12 +149,19 @@ def steps_of(tables: InspectionTables, wanted: DataFrame) -> DataFrame:
 
 
 def defect_register(tables: InspectionTables, plant: str, start, end, include_developing=False,
-                    variant: str = PDF) -> DataFrame:
-    """The numbered defect register of one plant and period (pdf or docx layout)."""
-    rows = register_rows(tables, plant, start, end, include_developing, variant)
-    numbered = number_rows(rows.select(*[c for c in register_columns(variant) if c != "row_no"]),
-                           sort_keys(variant))
-    return numbered.select(*register_columns(variant))
+                    variant: str = PDF, columns: Sequence[str] | None = None) -> DataFrame:
+    """The numbered defect register of one plant and period (pdf or docx layout).
+
+    With `columns`, only those are produced: photos are looked up and rows are sorted and
+    numbered only if they are asked for.
+    """
+    columns = columns or register_columns(variant)
+    photos = not {"visual_image_ids", "thermal_image_ids"}.isdisjoint(columns)
+    rows = register_rows(tables, plant, start, end, include_developing, variant, photos=photos)
+    if "row_no" not in columns:
+        return rows.select(*columns)
+    needed = dict.fromkeys([*columns, *sort_columns(variant)])
+    return number_rows(rows.select(*[c for c in needed if c != "row_no"]), sort_keys(variant)).select(*columns)
 
 
 def defect_register_docx(tables: InspectionTables, plant: str, start, end,
