@@ -118,15 +118,19 @@ def test_incremental_merge_is_idempotent_and_complete(spark, odd_dir):
     assert spark_rows(merged) == spark_rows(full)
 
 
-@pytest.mark.parametrize("stopped_at", ["_commit", "replace"])
-def test_merge_stopped_before_its_commit_can_be_repeated(spark, odd_dir, monkeypatch, stopped_at):
+@pytest.mark.parametrize("stopped_at, stopped_table", [("_commit", "register"), ("replace", "register"), ("_commit", "places")])
+def test_merge_stopped_before_its_commit_can_be_repeated(spark, odd_dir, monkeypatch, stopped_at, stopped_table):
     t = scan_tables(spark, odd_dir)
     target = tempfile.mkdtemp(prefix="thermaudit-merge-test-")
     cutoffs = incremental.daily_cutoffs(t, 2)
     incremental.merge_run(t, target, cutoffs[0])
     before = spark_rows(incremental.register_table(spark, target))
 
-    def stop(*args):
+    real = getattr(PartedTable, stopped_at)
+
+    def stop(table, *args):
+        if table.target.endswith("places") != (stopped_table == "places"):
+            return real(table, *args)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched:

@@ -2,12 +2,15 @@
 
 Each run takes the step rows updated in (last cutoff, cutoff], keeps the latest of them
 per step, grades those whose inspection, equipment, registered defect and type exist, and
-merges them by step id into a register kept in one part per inspection month. Only months
-holding changed steps are read and rewritten, and a run that stops halfway has no effect.
+merges them by step id into a register kept in one part per inspection month. A second
+table, split by step id, tells the months in which a step was ever placed, so only months
+holding changed steps are read and rewritten. A run that stops halfway can be repeated.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from thermaudit.operators.versions import latest_versions
 from thermaudit.plans.grades import FLEET_ROWS_SQL, graded_fleet_rows
 from thermaudit.plans.params import as_moment, moment_literal
 from thermaudit.session import materialize
-from thermaudit.sources.parted import NO_PART, PART, PartedTable
+from thermaudit.sources.parted import NO_PART, PART, PartedTable, key_range
 from thermaudit.sources.tables import InspectionTables
 
 MERGED_COLUMNS = (
@@ -60,9 +63,12 @@ def merge_run(tables: InspectionTables, target: str, cutoff) -> None:
         .withColumn(PART, _month())
     )
     changed = latest_new.select(F.col("id").alias("step_id"))
-    # Months to rewrite: where changed steps land, and where their old rows live.
-    stale = register.read().select("step_id", "inspection_month").join(changed, "step_id", "left_semi")
-    months = [r[PART] for r in graded.select(PART).union(stale.select(_month().alias(PART))).distinct().collect()]
+    # Months to rewrite: where changed steps land, and where their old rows live. A run that
+    # stops after this leaves months that a step never reached, which costs a read at most.
+    places = PartedTable(tables.spark, os.path.join(target, "places"), "step_id bigint, inspection_month date")
+    places.merge(graded.select("step_id", "inspection_month"), key_range("step_id"), DataFrame.distinct)
+    touched = places.read_with(changed, key_range("step_id")).join(changed, "step_id", "left_semi")
+    months = [r[PART] for r in touched.select(_month().alias(PART)).distinct().collect()]
     # Rows arrive in the order of their versions, so a changed step replaces its old row.
     kept = register.read(months).join(changed, "step_id", "left_anti").select(*_COLUMNS).withColumn(PART, _month())
     register.replace(months, kept.unionByName(graded), as_moment(cutoff).isoformat(sep=" "))

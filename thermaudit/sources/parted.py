@@ -58,6 +58,10 @@ class PartedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read_with(self, rows: DataFrame, part: Column) -> DataFrame:
+        """The stored rows of the parts to which `rows` belong."""
+        return self.read([r[0] for r in rows.select(part).distinct().collect()])
+
     def replace(self, parts, rows: DataFrame, mark: str | None = None) -> None:
         """Replaces `parts` by `rows`, whose column `part` names the part of each row."""
         folders = {p: f for p, f in self.folders.items() if p not in parts}

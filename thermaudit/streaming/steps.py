@@ -152,8 +152,7 @@ def stream_daily_severity_counts(spark: SparkSession, source: str, tables: Inspe
         new = materialize(_newest(batch))
         counts = PartedTable(batch.sparkSession, counts_in, _COUNT_SCHEMA)
         if not _merged(counts, batch_id):
-            parts = [r[0] for r in new.select(key_range("step_id")).distinct().collect()]
-            old = places.read(parts).select("step_id", F.struct("updated_at", *_DAY).alias("old"))
+            old = places.read_with(new, key_range("step_id")).select("step_id", F.struct("updated_at", *_DAY).alias("old"))
             moved = new.join(old, "step_id", "left").filter(
                 F.col("old").isNull() | (F.col("updated_at") > F.col("old.updated_at"))
             )
