@@ -151,3 +151,17 @@ def test_license_notices(documents):
     assert labels[20] == ({"mit"}, {"mit"}) and labels[21] == (set(), {"gpl-3"}) and labels[23] == ({"cc-by-nc"}, {"cc-by-nc"})
     assert not labels[22][0] and all(labels[i] == (set(), set()) for i in range(len(ODD)))
     assert rows[20].places[0].word == 2 and rows[23].places[0].word == 502
+
+
+def test_notices_side_by_side_are_all_found(documents):
+    texts = {  # made-up notices
+        "apache-2,bsd-3-clause": "Licensed under the Apache License, Version 2.0. Licensed under the BSD 3-Clause License.",
+        "apache-2,mit": "Licensed under the MIT or Apache License, Version 2.0.",
+        "cc-by,cc-by-nc": "Text licensed under CC BY 4.0 and CC BY-NC 4.0.",
+        "gpl-3,lgpl-3": " ".join(f"This work is licensed under the GNU {x}General Public License version 3." for x in ("Lesser ", "")),
+        "lgpl-3": "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "apache-2": "Released under the Apache License, Version 2.0.",
+        "cc-by-nc": "Licensed under CC BY-NC 4.0.",
+    }
+    rows = license_scan.license_notices(documents(list(texts.values()))).collect()
+    assert {r.doc_id: ",".join(sorted({b.label for b in r.blocks})) for r in rows} == dict(enumerate(texts))

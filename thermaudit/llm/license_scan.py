@@ -11,7 +11,9 @@ shared one (positional filter). Only blocks that pass are compared in full.
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 from typing import NamedTuple
 
 import numpy as np
@@ -49,6 +51,17 @@ class Template(NamedTuple):
     label: str
     words: np.ndarray  # numbers in the vocabulary, rarest first
     needed: int
+    wording: list[int]  # the same numbers in the order of the text
+    names: frozenset[int]  # words that fewest other licences use
+
+
+class Match(NamedTuple):
+    """A block that reaches a template's threshold."""
+
+    block: int
+    template: int
+    containment: float
+    copies: list[frozenset[int]]  # places of the template's words, for each time it stands there
 
 
 def _hashes(texts: list[str]) -> list[np.ndarray]:
@@ -89,9 +102,42 @@ def numbered(hashes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np
     return at, vocabulary[at] == hashes
 
 
-def matching_blocks(words: Words, vocabulary: np.ndarray, rank: np.ndarray, templates: list[Template]) -> Iterator[tuple[int, int, float]]:
-    """(first word of the block, number of the template, containment) of every block that reaches
-    a template's threshold. Of templates met by one block, the one that shares most words counts, then the one met more fully."""
+def copies(wording: list[int], block: list[int], start: int, share: float) -> list[frozenset[int]]:
+    """Places of the wording in a block that begins at word `start`: those of its longest common
+    runs, then again in what is left, as long as that holds `share` of the wording."""
+    out: list[frozenset[int]] = []
+    block = list(block)
+    while True:
+        runs = SequenceMatcher(None, wording, block, autojunk=False).get_matching_blocks()
+        places = [k for run in runs for k in range(run.b, run.b + run.size)]
+        if out and len(places) < share * len(wording):
+            return out
+        out.append(frozenset(start + k for k in places))
+        for k in places:
+            block[k] = -1
+
+
+def separate_notices(matches: list[Match], templates: list[Template], at: np.ndarray) -> list[Match]:
+    """`matches` without those that only repeat a fuller match of another template: all their words
+    stand at its places, apart from words that don't name the licence ('released')."""
+    standing = defaultdict(list)
+    for m in matches:
+        for places in m.copies:
+            size = (len(places), len(places) / len(templates[m.template].wording))
+            for place in places:
+                standing[place].append((size, m.template, places))
+
+    def repeats(m: Match, places: frozenset[int]) -> bool:
+        size, names = (len(places), len(places) / len(templates[m.template].wording)), templates[m.template].names
+        fuller = {id(other): other for place in places for larger, k, other in standing[place] if k != m.template and larger > size}
+        return any(not any(int(at[place]) in names for place in places - other) for other in fuller.values())
+
+    return [m for m in matches if not all(repeats(m, places) for places in m.copies)]
+
+
+def matching_blocks(words: Words, vocabulary: np.ndarray, rank: np.ndarray, templates: list[Template]) -> list[Match]:
+    """Every block that reaches a template's threshold, for each template that isn't merely worded
+    like a fuller one at the same places."""
     at, known = numbered(words.hash, vocabulary)
     heads: dict[int, list[int]] = {}
     for k, t in enumerate(templates):
@@ -105,12 +151,12 @@ def matching_blocks(words: Words, vocabulary: np.ndarray, rank: np.ndarray, temp
     step = BLOCK_WORDS // 2
     own = (rare - begin) // step
     blocks = np.unique(np.concatenate([begin + own * step, begin + np.maximum(own - 1, 0) * step]))
+    matches = []
     for a in blocks.tolist():
         b = min(a + BLOCK_WORDS, int(words.first[words.text[a] + 1]))
         block = np.unique(at[a:b][known[a:b]])
         block = block[np.argsort(rank[block])].tolist()
         position = {word: k for k, word in enumerate(block)}
-        found = []
         for k in sorted({k for word in block for k in heads.get(word, ())}):
             t = templates[k]
             if len(block) < t.needed:
@@ -120,10 +166,8 @@ def matching_blocks(words: Words, vocabulary: np.ndarray, rank: np.ndarray, temp
                 continue
             shared = sum(w in position for w in t.words.tolist())
             if shared >= t.needed:
-                found.append((shared, shared / len(t.words), k))
-        for shared, containment, k in found:
-            if (shared, containment) == max(found)[:2]:
-                yield a, k, containment
+                matches.append(Match(a, k, shared / len(t.words), copies(t.wording, np.where(known[a:b], at[a:b], -1).tolist(), a, t.needed / len(t.words))))
+    return separate_notices(matches, templates, at)
 
 
 def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
@@ -135,14 +179,19 @@ def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, template
     none of them.
     """
     docs = docs.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text")
-    sets = [np.unique(h) for h in _hashes(list(templates))]
+    wordings = _hashes(list(templates))
+    sets = [np.unique(h) for h in wordings]
     vocabulary = np.unique(np.concatenate(sets))
     frequency = word_frequencies(docs, vocabulary)
     rank = np.argsort(np.lexsort([vocabulary, frequency]))
+    using = Counter(word for word, _ in {(word, label) for label, words in zip(templates.values(), sets) for word in np.searchsorted(vocabulary, words).tolist()})
     own = []
-    for label, words in zip(templates.values(), sets):
+    for label, words, wording in zip(templates.values(), sets, wordings):
         numbers = np.searchsorted(vocabulary, words)
-        own.append(Template(label, numbers[np.argsort(rank[numbers])], math.ceil(threshold * len(numbers) - 1e-9)))
+        fewest = min(using[word] for word in numbers.tolist())
+        names = frozenset(word for word in numbers.tolist() if using[word] == fewest)
+        needed = math.ceil(threshold * len(numbers) - 1e-9)
+        own.append(Template(label, numbers[np.argsort(rank[numbers])], needed, np.searchsorted(vocabulary, wording).tolist(), names))
     exact = list(zip(_hashes(list(phrases)), phrases.values()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +204,7 @@ def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, template
                     for at in phrase_places(words, phrase).tolist():
                         text = words.text[at]
                         places[text].append({"word": at - int(words.first[text]), "label": label})
-                for at, k, share in matching_blocks(words, vocabulary, rank, own):
+                for at, k, share, _ in matching_blocks(words, vocabulary, rank, own):
                     text = words.text[at]
                     blocks[text].append({"word": at - int(words.first[text]), "label": own[k].label, "containment": share})
                 place = pa.struct({"word": pa.int64(), "label": pa.string()})
