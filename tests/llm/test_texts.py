@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from thermaudit.llm import benchmark_overlap, components, license_scan, line_rules, near_duplicates
+from thermaudit.llm.license_texts import BODIES
 from thermaudit.llm.words import ALNUM_FOLDED, SPACED, SPACED_FOLDED, find_words, text_buffer, text_slices
 
 # Made-up texts with the odd cases: NULL, empty, blank, one word, accents, one very long word.
@@ -165,3 +166,14 @@ def test_notices_side_by_side_are_all_found(documents):
     }
     rows = license_scan.license_notices(documents(list(texts.values()))).collect()
     assert {r.doc_id: ",".join(sorted({b.label for b in r.blocks})) for r in rows} == dict(enumerate(texts))
+
+
+def test_long_templates_are_found_wherever_they_stand(documents):
+    # Made-up wordings of 30 and 60 different words, and the licences' own texts.
+    long = {" ".join(f"term{n}x{k}" for k in range(n)): f"made-{n}" for n in (30, 60)}
+    texts = [(label, "word " * before + text + " word" * 99) for text, label in long.items() for before in range(0, 70, 7)]
+    rows = license_scan.license_notices(documents([text for _, text in texts]), templates=long).collect()
+    assert all({(b.label, b.containment) for b in r.blocks} >= {(texts[r.doc_id][0], 1.0)} for r in rows)
+    bodies = [(label, "word " * 150 + text + " word" * 99) for text, label in BODIES.items()]
+    rows = license_scan.license_notices(documents([text for _, text in bodies])).collect()
+    assert {r.doc_id: {b.label for b in r.blocks} for r in rows} == {i: {label} for i, (label, _) in enumerate(bodies)}

@@ -1,9 +1,9 @@
 """Licence notices in documents: exact phrases, and a set-similarity join with templates.
 
-Texts are cut into blocks that overlap by half, so that a notice of up to half a block's words
-lies wholly in one. A block holds a template when it has at least `THRESHOLD` of the template's
+For each template, texts are cut into blocks of at least twice its words that overlap by half, so
+that a notice as long as the template lies wholly in one. A block holds a template when it has at least `THRESHOLD` of the template's
 different words. The join is exact: words are ordered by their frequency in the whole corpus,
-and a block that reaches the threshold must share one of the template's rarest words (prefix
+and a block that reaches the threshold must share enough of the template's rarest words (prefix
 filter), have enough template words at all (length filter), and enough of them after the first
 shared one (positional filter). Only blocks that pass are compared in full.
 """
@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermaudit.llm.license_texts import BODIES
 from thermaudit.llm.tables import corpus_table
 from thermaudit.llm.words import ALNUM_FOLDED, Words, find_words, text_buffer, text_slices
 
 #: Phrases that name a licence by themselves.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Usual wordings of licence notices.
+#: Usual wordings of licence notices, and the text of the licences.
 TEMPLATES = {
     "licensed under the apache license version 2 0": "apache-2",
     "licensed under the bsd 2 clause license": "bsd-2-clause",
@@ -40,10 +41,11 @@ TEMPLATES = {
     "released under the mit license": "mit",
     "subject to the terms of the mozilla public license v 2 0": "mpl-2",
     "this is free and unencumbered software released into the public domain": "unlicense",
-}
+} | BODIES
 
 #: Share of a template's different words that a block must have.
 THRESHOLD = 0.8
+#: Words of a block at least; longer templates have longer blocks.
 BLOCK_WORDS = 32
 
 
@@ -139,34 +141,31 @@ def matching_blocks(words: Words, vocabulary: np.ndarray, rank: np.ndarray, temp
     """Every block that reaches a template's threshold, for each template that isn't merely worded
     like a fuller one at the same places."""
     at, known = numbered(words.hash, vocabulary)
-    heads: dict[int, list[int]] = {}
-    for k, t in enumerate(templates):
-        for word in t.words[: len(t.words) - t.needed + 1].tolist():
-            heads.setdefault(word, []).append(k)
-    head = np.zeros(len(vocabulary), np.bool_)
-    head[list(heads)] = True
-    rare = np.flatnonzero(known)
-    rare = rare[head[at[rare]]]
-    begin = words.first[words.text[rare]]
-    step = BLOCK_WORDS // 2
-    own = (rare - begin) // step
-    blocks = np.unique(np.concatenate([begin + own * step, begin + np.maximum(own - 1, 0) * step]))
+    place = np.flatnonzero(known)
+    word, begin = at[place], words.first[words.text[place]]
     matches = []
-    for a in blocks.tolist():
-        b = min(a + BLOCK_WORDS, int(words.first[words.text[a] + 1]))
-        block = np.unique(at[a:b][known[a:b]])
-        block = block[np.argsort(rank[block])].tolist()
-        position = {word: k for k, word in enumerate(block)}
-        for k in sorted({k for word in block for k in heads.get(word, ())}):
-            t = templates[k]
+    for k, t in enumerate(templates):
+        spare = len(t.words) - t.needed
+        prefix = t.words[: max(spare + 1, len(t.words) // 2)]
+        rare = np.zeros(len(vocabulary), np.bool_)
+        rare[prefix] = True
+        hit = np.flatnonzero(rare[word])
+        step = max(BLOCK_WORDS // 2, len(t.wording))
+        own = begin[hit] + (place[hit] - begin[hit]) // step * step
+        blocks, count = np.unique(np.concatenate([own, own[own > begin[hit]] - step]), return_counts=True)
+        for a in blocks[count >= len(prefix) - spare].tolist():
+            b = min(a + 2 * step, int(words.first[words.text[a] + 1]))
+            block = np.unique(at[a:b][known[a:b]])
             if len(block) < t.needed:
                 continue
+            position = {word: i for i, word in enumerate(block[np.argsort(rank[block])].tolist())}
             p, q = next((p, position[w]) for p, w in enumerate(t.words.tolist()) if w in position)
             if 1 + min(len(t.words) - p - 1, len(block) - q - 1) < t.needed:
                 continue
             shared = sum(w in position for w in t.words.tolist())
             if shared >= t.needed:
-                matches.append(Match(a, k, shared / len(t.words), copies(t.wording, np.where(known[a:b], at[a:b], -1).tolist(), a, t.needed / len(t.words))))
+                found = copies(t.wording, np.where(known[a:b], at[a:b], -1).tolist(), a, t.needed / len(t.words))
+                matches.append(Match(a, k, shared / len(t.words), found))
     return separate_notices(matches, templates, at)
 
 
