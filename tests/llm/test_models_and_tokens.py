@@ -146,3 +146,16 @@ def test_replies_follow_what_they_quote(spark):
     got = {(r.conv_id, r.turn): (r.parent, r.thread, r.depth, r.text) for r in out}
     assert len(out) == 7 and got[1, 1] == (0, 0, 1, "Fine.") and got[1, 2] == (1, 0, 2, "Good to hear.")
     assert got[1, 3] == (0, 0, 1, "Same here.") and got[1, 4] == (None, 4, 0, "New topic") and got[2, None][3] == "lost"
+
+
+def test_quotes_are_found_when_wrapped_anew_or_shortened(spark):
+    # A made-up conversation; every quote differs from the lines it was taken from.
+    rows = [
+        (0, "The pump failed on Monday. We ordered a\nnew seal and expect it by the end of next week, weather permitting."),
+        (1, "> The pump failed\n> on Monday. We ordered a new seal and expect\n> it by the end of next week, weather\n> permitting.\nThanks. Who fits it? I am away."),
+        (2, "> Who fits it?\nThe usual firm."),
+        (3, "> a new seal and expect it by\n> the end of next\nGood."),
+        (4, "> nobody wrote this\nNew."),
+    ]
+    frame = spark.createDataFrame([(1, turn, "user", text) for turn, text in rows], "conv_id int, turn int, role string, text string")
+    assert {r.turn: r.parent for r in quotations.link_quotations(frame).collect()} == {0: None, 1: 0, 2: 1, 3: 0, 4: None}

@@ -1,8 +1,10 @@
 """Conversations rebuilt from quotations.
 
-Replies quote what they answer, line by line, with one > for every level of quoting. A quoted line
-is normalised, hashed and looked up among the lines that earlier messages of the conversation
-wrote themselves. The message that most of the least deeply quoted lines come from is the one
+Replies quote what they answer, with one > for every level of quoting. Mail programs wrap quotes
+anew and people shorten them, so lines can't be compared as they stand. Consecutive lines of one
+level are joined to a passage, and passages compared by pieces: sentences, and runs of `RUN_WORDS`
+words. A quoted piece is hashed and looked up among those that earlier messages of the conversation
+wrote themselves. The message that most of the least deeply quoted pieces come from is the one
 answered. Quotes are then removed, and the replies ordered by thread.
 """
 
@@ -13,7 +15,11 @@ from pyspark.sql import functions as F
 
 from thermaudit.llm.tables import pinned
 
+#: Words by which a part of a sentence is recognised.
+RUN_WORDS = 8
+
 _QUOTE = r"^[ \t]*(>[ \t]*)+"
+_SENTENCE_END = r"(?<=[.!?…])\s+|(?<=[。！？])\s*(?=\S)"
 
 
 def quote_level(line: Column) -> Column:
@@ -32,17 +38,42 @@ def without_quotes(text: Column) -> Column:
     return F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "")
 
 
+def passages(messages: DataFrame) -> DataFrame:
+    """(conv_id, turn, level, lines) of every run of consecutive lines of one quote level, the
+    lines normalised and without empty ones."""
+    line = lambda raw: F.struct(quote_level(raw).alias("level"), normalised(raw).alias("line"))
+    lines = messages.select("conv_id", "turn", F.filter(F.transform(F.split("text", "\n"), line), lambda x: x.line != "").alias("lines"))
+    begins = lambda x, i: F.when((i == 0) | (F.get("lines", i - 1).level != x.level), i)
+    lines = lines.select("*", F.array_compact(F.transform("lines", begins)).alias("starts"))
+    run = lambda start, k: F.slice("lines", start + 1, F.coalesce(F.get("starts", k + 1), F.size("lines")) - start)
+    runs = lines.select("conv_id", "turn", F.explode(F.transform("starts", run)).alias("run"))
+    return runs.select("conv_id", "turn", F.col("run")[0].level.alias("level"), F.col("run.line").alias("lines"))
+
+
+def pieces(found: DataFrame) -> DataFrame:
+    """(conv_id, turn, level, passage): hashes of the pieces of every passage. Sentences are taken
+    from the joined lines and from each line, for headings without a full stop. Of written text
+    every run of words counts; of quoted text, runs that cover it are enough to find it."""
+    found = found.withColumn("joined", F.array_join("lines", " ")).withColumn("words", F.split("joined", " "))
+    last = F.size("words") - RUN_WORDS
+    every = F.sequence(F.lit(0), last)
+    covering = F.array_union(F.sequence(F.lit(0), last, F.lit(RUN_WORDS)), F.array(last))
+    starts = F.when(last < 0, F.array().cast("array<int>")).when(F.col("level") == 0, every).otherwise(covering)
+    runs = F.transform(starts, lambda k: F.xxhash64(F.array_join(F.slice("words", k + 1, RUN_WORDS), " ")))
+    sentences = F.concat(F.split("joined", _SENTENCE_END), F.flatten(F.transform("lines", lambda line: F.split(line, _SENTENCE_END))))
+    hashes = F.array_distinct(F.concat(F.transform(sentences, lambda text: F.xxhash64(text)), runs))
+    return found.select("conv_id", "turn", "level", F.explode(hashes).alias("passage"))
+
+
 def answered_messages(messages: DataFrame) -> DataFrame:
-    """(conv_id, turn, parent) of every message that quotes an earlier one. A line written by
+    """(conv_id, turn, parent) of every message that quotes an earlier one. A piece written by
     several messages belongs to the first, so a lookup finds one message at most, however often
-    a line occurs."""
-    lines = messages.select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("conv_id", "turn", quote_level(F.col("line")).alias("level"), normalised(F.col("line")).alias("line"))
-    lines = lines.where("line <> ''").select("conv_id", "turn", "level", F.xxhash64("line").alias("passage"))
-    written = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("parent"))
-    quoted = lines.where("level > 0").join(written, ["conv_id", "passage"]).where("parent < turn")
-    votes = quoted.groupBy("conv_id", "turn", "level", "parent").agg(F.count("*").alias("lines"))
-    best = F.max_by("parent", F.struct(-F.col("level"), F.col("lines"), F.col("parent")))
+    a piece occurs."""
+    found = pieces(passages(messages))
+    written = found.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("parent"))
+    quoted = found.where("level > 0").join(written, ["conv_id", "passage"]).where("parent < turn")
+    votes = quoted.groupBy("conv_id", "turn", "level", "parent").agg(F.count("*").alias("pieces"))
+    best = F.max_by("parent", F.struct(-F.col("level"), F.col("pieces"), F.col("parent")))
     return votes.groupBy("conv_id", "turn").agg(best.alias("parent"))
 
 
