@@ -159,3 +159,9 @@ def test_quotes_are_found_when_wrapped_anew_or_shortened(spark):
     ]
     frame = spark.createDataFrame([(1, turn, "user", text) for turn, text in rows], "conv_id int, turn int, role string, text string")
     assert {r.turn: r.parent for r in quotations.link_quotations(frame).collect()} == {0: None, 1: 0, 2: 1, 3: 0, 4: None}
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    pages = [(i, f"http://host{i}.net/", f'<a href="http://host{i + 1}.net/">') for i in range(12)] + [(12, "http://host12.net/", '<a href="http://bad.com/">'), (13, "http://bad.com/de/", "")]
+    rows = url_filter.judge_pages(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()
+    assert {r.verdict for r in rows} == {"block"} and len(rows) == 14

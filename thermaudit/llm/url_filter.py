@@ -23,7 +23,11 @@ RULES = {
     "com/de/": "block",
 }
 DAMPING = 0.85
-ROUNDS = 8
+#: Trust spreads until no score changes by more than this share of itself; a host reached for the
+#: first time counts as changed.
+TOLERANCE = 1e-4
+#: Rounds between two looks at the changes.
+ROUNDS = 5
 #: Share of distrust from which a host is blocked.
 BLOCKED_FROM = 0.5
 
@@ -80,19 +84,25 @@ def _shares(links: DataFrame, kind: str, source: str, target: str) -> DataFrame:
     return links.join(total, "host").select("kind", "host", "next", (F.col("weight") / F.col("total")).alias("share"))
 
 
-def host_trust(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def host_trust(seeds: DataFrame, links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """(host, trust, distrust) of every host reached from `seeds` (host, trust, distrust), each a
     starting share from 0 to 1. What flows into hosts without links is dropped, which lowers all
-    scores alike. Both directions run in one pass; only hosts and links are shuffled."""
+    scores alike. Scores only grow from round to round, so they are settled once they stop changing,
+    however long the paths. Both directions run in one pass; only hosts and links are shuffled."""
     edges = pinned(_shares(links, "trust", "source", "target").unionByName(_shares(links, "distrust", "target", "source")))
     start = pinned(
         seeds.select("host", F.expr("stack(2, 'trust', trust, 'distrust', distrust) as (kind, seed)")).where("seed > 0")
     )
-    scores = start.select("kind", "host", F.col("seed").alias("score"))
     base = start.select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("score"))
-    for _ in range(rounds):
-        moved = edges.join(scores, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("share") * F.col("score") * DAMPING).alias("score"))
-        scores = pinned(moved.unionByName(base).groupBy("kind", "host").agg(F.sum("score").alias("score")))
+    scores, settled = base, False
+    while not settled:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(ROUNDS):
+            moved = edges.join(scores, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("share") * F.col("score") * DAMPING).alias("score"))
+            scores = moved.unionByName(base).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        compared = pinned(scores.join(before, ["kind", "host"], "left"))
+        settled = compared.where(F.col("before").isNull() | (F.abs(F.col("score") - F.col("before")) > tolerance * F.col("score"))).isEmpty()
+        scores = compared.drop("before")
     part = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy("host").agg(part("trust"), part("distrust"))
 
