@@ -177,3 +177,13 @@ def test_long_templates_are_found_wherever_they_stand(documents):
     bodies = [(label, "word " * 150 + text + " word" * 99) for text, label in BODIES.items()]
     rows = license_scan.license_notices(documents([text for _, text in bodies])).collect()
     assert {r.doc_id: {b.label for b in r.blocks} for r in rows} == {i: {label} for i, (label, _) in enumerate(bodies)}
+
+
+def test_every_row_keeps_its_own_matches_however_large_the_benchmark(spark):
+    rows = [(None, "a made up item"), (None, "another short one"), (7, "a made up item"), (7, "a made up item"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "made up item"), (2, "another short one")], "item_id int, text string")
+    for block_bytes in (1 << 20, 1):
+        found = benchmark_overlap.benchmark_matches(docs, items, block_bytes=block_bytes).collect()
+        got = sorted((r.doc_id or 0, [m.item_id for m in r.matches]) for r in found)
+        assert got == [(0, [1]), (0, [2]), (7, [1]), (7, [1]), (8, [])]

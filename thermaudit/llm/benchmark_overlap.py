@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermaudit.llm.tables import corpus_table
+from thermaudit.llm.tables import corpus_table, pinned
 from thermaudit.llm.words import ALNUM_FOLDED, Words, find_words, mix, text_buffer, text_slices
 
 #: Words of a match at least; a shorter item must match as a whole.
@@ -175,6 +175,7 @@ def _found(docs: DataFrame, block: Broadcast, item_type: str) -> DataFrame:
                 bounds = np.searchsorted(x, words.first).astype(np.int32)
                 yield pa.record_batch(
                     {
+                        "row": batch.column(2).slice(i, j - i),
                         "doc_id": batch.column(0).slice(i, j - i),
                         "n_words": pa.array(np.diff(words.first)),
                         "matches": pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays(parts, fields=list(match))),
@@ -182,7 +183,7 @@ def _found(docs: DataFrame, block: Broadcast, item_type: str) -> DataFrame:
                 )
 
     fields = f"item_id {item_type}, item_word bigint, doc_word bigint, length bigint"
-    return docs.mapInArrow(run, f"doc_id bigint, n_words bigint, matches array<struct<{fields}>>")
+    return docs.mapInArrow(run, f"row bigint, doc_id bigint, n_words bigint, matches array<struct<{fields}>>")
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, least: int = LEAST_MATCH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -192,17 +193,20 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, least: int = LEAST_MATC
     word in it and in the document (from 0) and the length in words. Matches have `least` words or
     are whole shorter items. Words are runs of digits, letters and non-ASCII characters, A-Z read
     as a-z. Texts that are NULL or without words match nothing. Where the benchmark takes more
-    than one block, rows that repeat a doc_id become one.
+    than one block, the documents are pinned with a number for each row, by which the matches of all
+    blocks come together.
     """
     kind = "bigint" if items.schema["item_id"].dataType.simpleString() in ("tinyint", "smallint", "int", "bigint") else "string"
     items = items.select(F.col("item_id").cast(kind).alias("item_id"), F.col("text").cast("string").alias("text"))
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = [_found(docs, block, kind) for block in benchmark_blocks(items, least, block_bytes)]
-    if len(found) == 1:
-        return found[0]
-    return reduce(DataFrame.unionByName, found).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("matches"))).alias("matches")
-    )
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
+    blocks = benchmark_blocks(items, least, block_bytes)
+    if len(blocks) == 1:
+        return _found(docs, blocks[0], kind).drop("row")
+    docs = pinned(docs)
+    found = reduce(DataFrame.unionByName, [_found(docs, block, kind) for block in blocks])
+    return found.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("matches"))).alias("matches")
+    ).drop("row")
 
 
 def covered_words(matches: Column) -> Column:
