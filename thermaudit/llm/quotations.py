@@ -46,7 +46,7 @@ def passages(messages: DataFrame) -> DataFrame:
     begins = lambda x, i: F.when((i == 0) | (F.get("lines", i - 1).level != x.level), i)
     lines = lines.select("*", F.array_compact(F.transform("lines", begins)).alias("starts"))
     run = lambda start, k: F.slice("lines", start + 1, F.coalesce(F.get("starts", k + 1), F.size("lines")) - start)
-    runs = lines.select("conv_id", "turn", F.explode(F.transform("starts", run)).alias("run"))
+    runs = lines.select("conv_id", "turn", F.explode_outer(F.transform("starts", run)).alias("run")).where("run is not null")
     return runs.select("conv_id", "turn", F.col("run")[0].level.alias("level"), F.col("run.line").alias("lines"))
 
 
@@ -62,7 +62,8 @@ def pieces(found: DataFrame) -> DataFrame:
     runs = F.transform(starts, lambda k: F.xxhash64(F.array_join(F.slice("words", k + 1, RUN_WORDS), " ")))
     sentences = F.concat(F.split("joined", _SENTENCE_END), F.flatten(F.transform("lines", lambda line: F.split(line, _SENTENCE_END))))
     hashes = F.array_distinct(F.concat(F.transform(sentences, lambda text: F.xxhash64(text)), runs))
-    return found.select("conv_id", "turn", "level", F.explode(hashes).alias("passage"))
+    # A plain explode() makes Spark test the arrays beforehand, which repeats the work for every word.
+    return found.select("conv_id", "turn", "level", F.explode_outer(hashes).alias("passage")).where("passage is not null")
 
 
 def answered_messages(messages: DataFrame) -> DataFrame:
