@@ -61,6 +61,8 @@ SPACED = _alphabet(_SPACED, False)
 SPACED_FOLDED = _alphabet(_SPACED, True)
 #: Runs of digits, letters and all non-ASCII characters, with A-Z read as a-z.
 ALNUM_FOLDED = _alphabet(_ALNUM, True)
+#: Runs without blanks, tabs, line ends and the marks `.,;:!?`, with A-Z read as a-z.
+PHRASE_WORDS = _alphabet(~np.isin(_ALL, np.frombuffer(b" \t\n\x0b\x0c\r.,;:!?", np.uint8)), True)
 
 
 class Words(NamedTuple):
