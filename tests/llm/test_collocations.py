@@ -78,7 +78,7 @@ def test_partitioning_counts_every_frequent_prefix():
                 if row[k - 1]:
                     expected[tuple(row[:k])] += n
         got = {}
-        for length, rows, counts in collocations.frequent_prefixes(list(words.T.copy()), weight, least):
-            for i, n in zip(rows.tolist(), counts.tolist()):
+        for length, found in enumerate(collocations.frequent_prefixes(list(words.T.copy()), weight, least), 1):
+            for i, n in found:
                 assert got.setdefault(tuple(words[i, :length].tolist()), n) == n
         assert got == {p: n for p, n in expected.items() if n >= least}

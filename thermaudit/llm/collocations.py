@@ -34,6 +34,8 @@ SIEVE_BITS = 1 << 25
 HOT = 4096
 #: Words whose suffixes are sorted together.
 BUCKET_WORDS = 1_000_000
+#: Suffixes packed into one row between tasks.
+PACKED = 64
 #: Bytes of text whose equal suffixes become one row.
 SLICE_BYTES = 8 << 20
 
@@ -60,30 +62,39 @@ def _word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array,
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words of each slice with their counts, and pairs that hold a notable share of the slice."""
     for langs, data, words, ids, joined in _word_slices(batches):
-        found, at, n = np.unique(ids, return_index=True, return_counts=True)
+        at, n = _distinct(ids)
         raw = data.tobytes()
         texts = [raw[a:b].lower() for a, b in zip(words.start[at].tolist(), words.end[at].tolist())]
         lang = langs.dictionary.take(langs.indices.take(pa.array(words.text[at])))
-        yield pa.record_batch({"id": found.view(np.int64), "lang": lang, "word": pa.array(texts, pa.binary()), "n": pa.array(n)})
+        yield pa.record_batch({"id": ids[at].view(np.int64), "lang": lang, "word": pa.array(texts, pa.binary()), "n": pa.array(n)})
         pairs = pair_keys(ids[:-1], ids[1:])[joined]
         least = -(-len(ids) // (2 * HOT))
-        cells = np.bincount((pairs & _U(0xFFFF)).astype(np.int64), minlength=1 << 16)
-        found, n = np.unique(pairs[cells[(pairs & _U(0xFFFF)).astype(np.int64)] >= least], return_counts=True)
-        found, n = found[n >= least], n[n >= least]
+        cell = (pairs & _U(0xFFFF)).astype(np.int64)
+        pairs = pairs[np.bincount(cell, minlength=1 << 16)[cell] >= least]
+        at, n = _distinct(pairs)
+        found, n = pairs[at[n >= least]], n[n >= least]
         nothing = pa.nulls(len(found))
         yield pa.record_batch(
             {"id": found.view(np.int64), "lang": nothing.cast(pa.string()), "word": nothing.cast(pa.binary()), "n": pa.array(n)}
         )
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(places, counts): a place of each different key, in the order of the keys."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return order[first], np.diff(np.append(first, len(keys)))
+
+
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One key for each pair of words."""
     return mix(first * _U(3) + mix(second))
 
 
 def _suffixes(sieve: np.ndarray, hot: np.ndarray, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (bucket, w0 .. w3, n): the suffixes of each slice, 0 standing for no word. Those of hot
-    pairs get buckets of their own, numbered from `buckets` on."""
+    """Rows (bucket, packed): runs of up to PACKED suffixes of a slice, each as four ids, 0 standing for
+    no word, and a count. Those of hot pairs get buckets of their own, numbered from `buckets` on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, words, ids, joined in _word_slices(batches):
@@ -98,73 +109,69 @@ def _suffixes(sieve: np.ndarray, hot: np.ndarray, buckets: int) -> Callable[[Ite
                 continue
             padded = np.concatenate([ids, np.zeros(LONGEST, _U)])
             columns = [np.where(reach[at] > k, padded[at + k], _U(0)) for k in range(LONGEST)]
-            whole = np.zeros(len(at), _U)
-            for column in columns:
-                whole = mix(whole * _U(3) + column)
-            whole, first, n = np.unique(whole, return_index=True, return_counts=True)
-            columns = [column[first] for column in columns]
             pairs = pair_keys(columns[0], columns[1])
-            spread = np.isin(pairs, hot)
-            bucket = np.where(spread, _U(buckets) + whole % _U(buckets), pairs % _U(buckets))
-            order = np.lexsort(columns[1::-1])  # rows alike lie together, which shrinks what is shuffled
-            names = {f"w{k}": column[order].view(np.int64) for k, column in enumerate(columns)}
-            yield pa.record_batch({"bucket": bucket[order].astype(np.int64)} | names | {"n": n[order]})
+            rest = pair_keys(pairs + columns[2], columns[3])
+            # Sorted by pair, so that rows alike lie together, which shrinks what is shuffled.
+            first, n = _distinct(pairs & _U(0xFFFFFFFF00000000) | rest >> _U(32))
+            pairs, rest = pairs[first], rest[first]
+            bucket = np.where(np.isin(pairs, hot), _U(buckets) + rest % _U(buckets), pairs % _U(buckets))
+            order = np.argsort(bucket, kind="stable")
+            bucket, first, n = bucket[order], first[order], n[order]
+            packed = np.stack([column[first] for column in columns] + [n.astype(_U)], axis=1)
+            place = np.arange(len(bucket))
+            new = np.append(True, bucket[1:] != bucket[:-1])
+            at = np.flatnonzero(new | ((place - np.maximum.accumulate(np.where(new, place, 0))) % PACKED == 0))
+            offsets = (np.append(at, len(bucket)) * packed.strides[0]).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
+            yield pa.record_batch({"bucket": bucket[at].astype(np.int64), "packed": packed})
 
     return run
 
 
-def frequent_prefixes(suffixes: list[np.ndarray], weight: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(length, rows, counts): the prefixes of `length` words, each shown by one of its rows, that begin
-    suffixes with a total weight of `least` or more. suffixes[k] holds the k-th words, 0 for none.
+def frequent_prefixes(suffixes: list[np.ndarray], weight: np.ndarray, least: int) -> list[list[tuple[int, int]]]:
+    """For each length, (row, count) of the prefixes that begin suffixes with a total weight of `least`
+    or more, each shown by one of its rows. suffixes[k] holds the k-th words, 0 for none.
 
-    A multikey three-way quicksort that splits all open parts at once. Each part has a pivot, the
-    word of its middle suffix at the depth reached; the part equal to it goes on one word deeper.
+    A multikey three-way quicksort: a part is split at the word of its middle suffix. Smaller and
+    larger words are split again at the same depth, equal ones one word deeper. Parts lighter than
+    `least` are dropped.
     """
-    rows = np.flatnonzero(suffixes[0])
-    sizes, depth = np.array([len(rows)]), np.zeros(1, np.int64)
-    table = np.stack(suffixes, axis=1).reshape(-1)
-    width = len(suffixes)
-    while len(rows):
-        start = np.cumsum(sizes) - sizes
-        pivot = table[rows[start + sizes // 2] * width + depth]
-        part = np.repeat(np.arange(len(sizes)), sizes)
-        word = table[rows * width + depth[part]]
-        pivot = pivot[part]
-        side = part * 3 + (word >= pivot) + (word > pivot)
-        heavy = np.bincount(side, weight[rows], minlength=3 * len(sizes)).astype(np.int64)
-        counts = np.bincount(side, minlength=3 * len(sizes))
-        to = np.cumsum(counts) - counts
-        moved = np.empty_like(rows)
-        for k in range(3):  # each row to its side, in the order of the rows
-            chosen = np.flatnonzero(side % 3 == k)
-            own = np.cumsum(counts[k::3]) - counts[k::3]
-            moved[np.arange(len(chosen)) + np.repeat(to[k::3] - own, counts[k::3])] = rows[chosen]
-        deeper = np.repeat(depth, 3)
-        equal = np.arange(len(counts)) % 3 == 1
-        for length in range(1, width + 1):
-            found = np.flatnonzero(equal & (deeper == length - 1) & (heavy >= least))
-            if len(found):
-                yield length, moved[to[found]], heavy[found]
-        deeper += equal
-        going = (heavy >= least) & (deeper < width) & (counts > 0)
-        part = np.repeat(np.arange(len(counts)), counts)
-        stays = going[part]
-        rows, part = moved[stays], part[stays]
-        ended = table[rows * width + deeper[part]] == 0  # suffixes without a further word
-        rows, part = rows[~ended], part[~ended]
-        counts = np.bincount(part, minlength=len(counts))
-        sizes, depth = counts[counts > 0], deeper[counts > 0]
+    found: list[list[tuple[int, int]]] = [[] for _ in suffixes]
+    rows = np.arange(len(weight))
+    parts = [(0, rows, suffixes[0], weight)] if len(rows) else []
+    while parts:
+        depth, rows, words, weight = parts.pop()
+        pivot = words[len(words) // 2]
+        equal = words == pivot
+        for side in (words < pivot, words > pivot):
+            own = weight[side]
+            if len(own) and np.add.reduce(own) >= least:
+                parts.append((depth, rows[side], words[side], own))
+        own = weight[equal]
+        total = int(np.add.reduce(own))
+        if pivot and total >= least:
+            rows = rows[equal]
+            found[depth].append((rows[0], total))
+            if depth + 1 < len(suffixes):
+                parts.append((depth + 1, rows, suffixes[depth + 1][rows], own))
+    return found
 
 
 def _count_phrases(least: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, ["bucket"]):
-            bucket, n = table.column("bucket").to_numpy(), table.column("n").to_numpy()
-            columns = [table.column(f"w{k}").to_numpy().view(_U) for k in range(LONGEST)]
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                own = [column[a:b] for column in columns]
-                for length, rows, counts in frequent_prefixes(own, n[a:b], least if bucket[a] < buckets else 1):
-                    if length > 1:
+                packed = np.frombuffer(b"".join(table.column("packed").slice(a, b - a).to_pylist()), _U)
+                *own, weight = packed.reshape(-1, LONGEST + 1).T.copy()
+                weight, enough = weight.astype(np.int64), 1
+                if table.column("bucket")[a].as_py() < buckets:  # all suffixes of each leading pair are here: give up the rare pairs
+                    cell = (pair_keys(own[0], own[1]) >> _U(44)).astype(np.int64)
+                    kept = np.flatnonzero(np.bincount(cell, weight, 1 << 20)[cell] >= least)
+                    own, weight, enough = [column[kept] for column in own], weight[kept], least
+                found = frequent_prefixes(own, weight, enough)
+                for length in range(2, LONGEST + 1):
+                    if found[length - 1]:
+                        rows, counts = np.array(found[length - 1], np.int64).T
                         words = np.stack([column[rows] for column in own[:length]], axis=1).reshape(-1).view(np.int64)
                         first = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * length)
                         yield pa.record_batch({"words": pa.ListArray.from_arrays(first, pa.array(words)), "a": pa.array(counts)})
@@ -197,7 +204,7 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     sieve[marks.column(0).to_numpy()] = marks.column(1).to_numpy()
     suffixes = texts.mapInArrow(
         _suffixes(sieve, np.array([r.id for r in hot], np.int64).view(_U), buckets),
-        "bucket bigint, w0 bigint, w1 bigint, w2 bigint, w3 bigint, n bigint",
+        "bucket bigint, packed binary",
     )
     sorted_ = suffixes.repartition("bucket").sortWithinPartitions("bucket")
     phrases = sorted_.mapInArrow(_count_phrases(least, buckets), "words array<bigint>, a bigint")
