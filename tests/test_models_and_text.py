@@ -96,6 +96,10 @@ def test_finding_lines_follow_the_rules(spark, small_dir):
                 expect.append("nominal_current")
             if r["measured_current"]:
                 expect.append("measured_current")
+            if r["nominal_current"] and r["measured_current"]:
+                expect.append("load_ratio")
+                ratio = next(v for _, kind, v in got if kind == "load_ratio")
+                assert abs(ratio - float(r["measured_current"]) / float(r["nominal_current"])) < 1e-12
             if r["t_observed"] and r["t_environment"]:
                 expect.append("rise")
             if r["load_factor_range"] == "MEDIUM" and r["t_observed_excess_50"]:

@@ -18,8 +18,11 @@ def test_spells_end_with_the_next_normal_observation(spark):
 def test_profile_counts_every_kind_of_value(spark):
     df = spark.createDataFrame([(2, "a"), (10, "  "), (10, None), (None, "")], "n int, t string")
     got = {r.column_name: tuple(r)[2:] for r in column_profile(df, "x").collect()}
-    assert got == {"n": (4, 1, 2, 0, 2, "2", "10"), "t": (4, 1, 3, 2, 1, "", "a")}
-    assert [tuple(r)[2:] for r in column_profile(df.limit(0), "x").collect()] == [(0, 0, 0, 0, 0, None, None)] * 2
+    assert got == {"n": (4, 1, 2, None, 2, "2", "10"), "t": (4, 1, 3, 2, 1, "", "a")}
+    assert [tuple(r)[2:] for r in column_profile(df.limit(0), "x").collect()] == [
+        (0, 0, 0, None, 0, None, None),
+        (0, 0, 0, 0, 0, None, None),
+    ]
 
 
 def test_jobs_cover_all_tables(spark, small_dir):

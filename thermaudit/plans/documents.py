@@ -25,7 +25,7 @@ from thermaudit.plans.protocol import (
 )
 from thermaudit.plans.register import DOCX, PDF, enrich_register_rows, register_columns, sort_keys
 from thermaudit.session import materialize
-from thermaudit.sources.sinks import published_table, write_report_tables
+from thermaudit.sources.sinks import keep_schema, published_table, write_report_tables
 from thermaudit.sources.tables import InspectionTables
 
 REPORT_NAMES = {PDF: "Протокол теплового контроля", DOCX: "Протокол теплового контроля (DOCX)"}
@@ -70,6 +70,7 @@ def write_documents(tables: InspectionTables, target: str, device_defaults: Mapp
     """Writes a folder per report and layout to `<target>/documents`, replacing those of the same
     reports, and the rejected requests with their reasons to `<target>/rejects`."""
     rows = document_rows(tables, device_defaults)
+    keep_schema(rows, target, "documents")
     rows.hint("rebalance", "report_id", "layout").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "report_id", "layout"
     ).parquet(os.path.join(target, "documents"))

@@ -144,6 +144,7 @@ def finding_lines(register: DataFrame) -> DataFrame:
     The sticker comes first and always has a row: `reading` is its text as noted, `value`
     the number read from it. Camera and load measurements follow where the unit was ready
     to be tested and the value is known and not zero. `limit` is the highest allowed value.
+    The load ratio, measured by nominal current, has no unit.
     """
     c, celsius, ampere = F.col, "°C", "A"
     measured = [
@@ -153,6 +154,7 @@ def finding_lines(register: DataFrame) -> DataFrame:
         ("twin", c("t_similar_unit"), None, celsius, None),
         ("nominal_current", c("nominal_current"), None, ampere, None),
         ("measured_current", c("measured_current"), c("nominal_current"), ampere, None),
+        ("load_ratio", c("measured_current").cast("double") / F.nullif(c("nominal_current").cast("double"), F.lit(0.0)), None, "", None),
         ("rise", c("t_observed_excess"), c("t_excess"), celsius, truthy_number(c("t_observed")) & truthy_number(c("t_environment"))),
         ("rise_half_load", c("t_observed_excess_50"), None, celsius, c("load_factor_range") == MEDIUM),
         ("rise_full_load", c("t_observed_excess_100"), c("t_excess"), celsius, c("load_factor_range") == HIGH),

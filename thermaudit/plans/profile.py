@@ -12,8 +12,8 @@ from thermaudit.sources.tables import InspectionTables
 
 
 def column_profile(df: DataFrame, name: str) -> DataFrame:
-    """One row per column of `df`: rows, NULLs, different values, blank texts, rows with the
-    most frequent value, and the least and greatest value as text.
+    """One row per column of `df`: rows, NULLs, different values, blank texts (NULL for columns of
+    other types), rows with the most frequent value, and the least and greatest value as text.
 
     Values are counted first, with partial counts before the shuffle, so a value that most
     rows share costs one row per task. An empty table still has a row per column.
@@ -34,6 +34,7 @@ def column_profile(df: DataFrame, name: str) -> DataFrame:
     ends = df.agg(*[f(c).cast("string").alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max)])
     ends = ends.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"min_{c}").alias("min_value"), F.col(f"max_{c}").alias("max_value")) for c in columns])))
     out = ends.join(counts, "column_name", "left").na.fill(0)
+    out = out.withColumn("blank_count", F.when(F.col("column_name").isin(texts), F.col("blank_count")))
     return out.select(F.lit(name).alias("table_name"), *counts.columns, "min_value", "max_value")
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable, Mapping
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from thermaudit.session import path_exists
 
@@ -26,6 +27,7 @@ def write_report_tables(results: Mapping[str, DataFrame], target: str, reports:
     """
     for name, df in results.items():
         path = os.path.join(target, name)
+        keep_schema(df, target, name)
         df.hint("rebalance", REPORT_KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             REPORT_KEY
         ).format(fmt).save(path)
@@ -37,19 +39,37 @@ def write_report_tables(results: Mapping[str, DataFrame], target: str, reports:
                 rows.write.mode("overwrite").format(fmt).save(folder)
 
 
+def _schema_path(target: str, name: str) -> str:
+    return os.path.join(target, "schemas", name)
+
+
+def keep_schema(df: DataFrame, target: str, name: str) -> None:
+    """Stores the columns of a dataset beside it, as a table without rows: a dataset in which no
+    report has rows has no files to tell them."""
+    path = _schema_path(target, name)
+    if not path_exists(df.sparkSession, path) or df.sparkSession.read.parquet(path).schema != _nullable(df.schema):
+        df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def _nullable(schema: StructType) -> StructType:
+    """The schema as Parquet gives it back: every value may be NULL."""
+    return StructType.fromJson(json.loads(schema.json().replace('"nullable":false', '"nullable":true').replace('"containsNull":false', '"containsNull":true')))
+
+
 def published_table(spark: SparkSession, target: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One published dataset. Report ids are text, also where they look like numbers."""
+    """One published dataset with the columns it was written with, also if it has no rows."""
+    schema = spark.read.parquet(_schema_path(target, name)).schema
     path = os.path.join(target, name)
-    found = spark.read.format(fmt).load(path).schema
-    fields = [f if f.name != REPORT_KEY else StructField(REPORT_KEY, StringType()) for f in found]
-    return spark.read.format(fmt).schema(StructType(fields)).load(path)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).schema(schema).load(path).select(*schema.names)
 
 
 def published_counts(spark: SparkSession, target: str, names, fmt: str = "parquet") -> DataFrame:
     """Rows per (dataset, report id) read back from what was published."""
     out = spark.createDataFrame([], "dataset string, report_id string, rows bigint")
     for name in names:
-        if path_exists(spark, os.path.join(target, name)):
+        if path_exists(spark, _schema_path(target, name)):
             counts = published_table(spark, target, name, fmt).groupBy(REPORT_KEY).agg(F.count(F.lit(1)).alias("rows"))
             out = out.unionByName(counts.select(F.lit(name).alias("dataset"), REPORT_KEY, "rows"))
     return out
