@@ -7,10 +7,10 @@ import pytest
 from support import assert_same
 from thermaudit import jobs
 from thermaudit.operators.images import GROUPED_IMAGES_SQL
-from thermaudit.plans import coverage, fleet, grades, incremental, layout, protocol, quality, register, statistics
+from thermaudit.plans import coverage, fleet, followup, grades, incremental, layout, protocol, quality, register, statistics
 from thermaudit.plans.params import bind_sql
 from thermaudit.sources import ingest
-from thermaudit.streaming import steps
+from thermaudit.streaming import overdue, steps
 
 
 def _d(text):
@@ -101,6 +101,15 @@ CASES = {
     "streaming_critical_alerts": (jobs.streaming_critical_alerts, steps.STREAMING_CRITICAL_ALERTS_SQL),
     "incremental_register_merge": (jobs.incremental_register_merge, incremental.INCREMENTAL_REGISTER_MERGE_SQL),
     "publish_protocol_tables": (jobs.publish_protocol_tables, protocol.PUBLISH_PROTOCOL_TABLES_SQL),
+    "nearest_ambient_reading": (jobs.nearest_ambient_reading, followup.NEAREST_AMBIENT_READING_SQL),
+    "register_changes": (
+        jobs.register_changes,
+        bind_sql(followup.REGISTER_CHANGES_SQL, **{k: dt.datetime.fromisoformat(m) for k, m in zip(("since", "until"), jobs.CHANGED_BETWEEN)}),
+    ),
+    "skipped_serious_defects": (jobs.skipped_serious_defects, followup.SKIPPED_SERIOUS_DEFECTS_SQL),
+    "overdue_reinspection_alerts": (
+        jobs.overdue_reinspection_alerts, bind_sql(overdue.OVERDUE_REINSPECTION_ALERTS_SQL, days=90)
+    ),
     "load_inspection_tables": (jobs.load_inspection_tables, ingest.LOAD_INSPECTION_TABLES_SQL),
 }
 

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermaudit.plans import comparisons, coverage, documents, fleet, grades, layout, profile, protocol, quality, register, statistics
+from thermaudit.plans import comparisons, coverage, documents, fleet, followup, grades, layout, profile, protocol, quality, register, statistics
 from thermaudit.session import JOIN_SETTINGS, apply_recommended_settings, ensure_checkpoint_dir
 from thermaudit.sources.tables import scan_tables
 
@@ -39,6 +39,8 @@ PERIOD_B = ("2025-01-01", "2025-12-31")
 AS_OF_MOMENT = "2025-06-30 00:00:00"
 # Date for the open-defects report.
 OPEN_AS_OF = "2025-06-30"
+# The moments between which changes of the fleet-wide register are reported.
+CHANGED_BETWEEN = ("2025-06-30 00:00:00", "2025-09-30 00:00:00")
 
 
 def _tables(spark: SparkSession, location: str):
@@ -427,3 +429,35 @@ def protocol_documents(spark: SparkSession, location: str) -> DataFrame:
     tables, target = _tables(spark, location), scratch_folder(spark, "documents")
     documents.write_documents(tables, target, CAMERA)
     return documents.written_documents(tables, target)
+
+
+def nearest_ambient_reading(spark: SparkSession, location: str) -> DataFrame:
+    """Serious defects that protocols hide because the ambient temperature wasn't noted."""
+    return followup.nearest_ambient_reading(_tables(spark, location))
+
+
+def rise_change_points(spark: SparkSession, location: str) -> DataFrame:
+    """Contacts whose temperature rise shifted to another lasting level."""
+    return followup.rise_change_points(_fleet(spark, location)[1])
+
+
+def register_changes(spark: SparkSession, location: str) -> DataFrame:
+    """What changed in the fleet-wide register between two moments."""
+    return followup.register_changes(_tables(spark, location), *CHANGED_BETWEEN)
+
+
+def inspection_plan(spark: SparkSession, location: str) -> DataFrame:
+    """Equipment to revisit within 200 control points per plant."""
+    return followup.inspection_plan(_tables(spark, location), OPEN_AS_OF)
+
+
+def skipped_serious_defects(spark: SparkSession, location: str) -> DataFrame:
+    """Serious defects that later visits to their equipment left out."""
+    return followup.skipped_serious_defects(_tables(spark, location))
+
+
+def overdue_reinspection_alerts(spark: SparkSession, location: str) -> DataFrame:
+    """Alerts for serious findings not measured again within 90 days."""
+    from thermaudit.streaming.overdue import stream_overdue_alerts
+
+    return stream_overdue_alerts(spark, _step_source(location), _tables(spark, location), scratch_folder(spark, "overdue"))

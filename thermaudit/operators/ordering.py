@@ -96,3 +96,18 @@ def running_sum(
     rows = _with_offsets(_sorted(df, keys), list(partition_by), F.sum(value))
     within = Window.partitionBy(*partition_by, "_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumn(name, F.col("_offset") + F.sum(value).over(within)).drop("_part", "_pos", "_offset")
+
+
+def last_known(df: DataFrame, value: str, order_by: Sequence, partition_by: Sequence[str] = (), name: str = "last_known") -> DataFrame:
+    """Adds `name`: the `value` of the latest row of the group, up to and including this one, that
+    has one, in `order_by` order (a total order within the group)."""
+    keys = [F.col(c).asc_nulls_last() for c in partition_by] + [_sort_col(c) for c in order_by]
+    rows = _sorted(df, keys)
+    group = list(partition_by)
+    parts = rows.groupBy(*group, "_part").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_pos"))).alias("_last"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.last("_last", ignorenulls=True).over(before))
+    same = [rows[c].eqNullSafe(parts[c]) for c in group] + [rows["_part"] == parts["_part"]]
+    rows = rows.join(parts, same).select(rows["*"], parts["_before"])
+    within = Window.partitionBy(*group, "_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn(name, F.coalesce(F.last(value, ignorenulls=True).over(within), F.col("_before"))).drop("_part", "_pos", "_before")
