@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -148,6 +149,23 @@ def test_replies_follow_what_they_quote(spark):
     assert got[1, 3] == (0, 0, 1, "Same here.") and got[1, 4] == (None, 4, 0, "New topic") and got[2, None][3] == "lost"
 
 
+def test_long_runs_of_signs_and_blanks_take_no_time(spark):
+    # Made-up messages of a million equal characters each.
+    n = 1_000_000
+    rows = [(1, 0, "user", ">" * n), (1, 1, "user", "a" + " " * n + "b"), (1, 2, "user", " " * n), (1, 3, "user", "> a b\nyes"), (1, 4, "user", "\t" * n + ">x")]
+    frame = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    began = time.monotonic()
+    got = {r.turn: (r.parent, len(r.text)) for r in quotations.link_quotations(frame).collect()}
+    assert got == {0: (None, 0), 1: (None, n + 2), 2: (None, 0), 3: (1, 3), 4: (None, 0)}
+    assert time.monotonic() - began < 60
+
+
+def test_different_texts_of_one_turn_are_all_kept(spark):
+    rows = [(1, 0, "user", "First text."), (1, 0, "user", "Second text."), (1, 1, "user", "> Second text.\nYes.")]  # made up
+    out = quotations.link_quotations(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()
+    assert sorted((r.turn, str(r.parent), r.text) for r in out) == [(0, "None", "First text."), (0, "None", "Second text."), (1, "0", "Yes.")]
+
+
 def test_quotes_are_found_when_wrapped_anew_or_shortened(spark):
     # A made-up conversation; every quote differs from the lines it was taken from.
     rows = [

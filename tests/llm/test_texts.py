@@ -91,6 +91,14 @@ def test_one_document_of_each_group_stays(documents):
     assert near_duplicates.without_near_duplicates(documents(texts).limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_are_all_kept(spark):
+    # Made-up rows: ids 1 and NULL are used for several texts, and one text has a near copy.
+    long = [" ".join(f"{name}{k}" for k in range(60)) for name in "abcd"]
+    rows = [(1, long[0]), (1, long[1]), (1, long[1]), (2, long[1] + " end"), (None, long[2]), (None, long[3]), (3, long[3]), (4, None), (4, "")]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[k] for k in (0, 1, 4, 6, 7, 8)]))
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(1)
     shared, own = rng.integers(0, 2**63, 300, np.uint64), rng.integers(0, 2**63, 200, np.uint64)
@@ -168,6 +176,48 @@ def test_notices_side_by_side_are_all_found(documents):
     assert {r.doc_id: ",".join(sorted({b.label for b in r.blocks})) for r in rows} == dict(enumerate(texts))
 
 
+def test_notices_of_other_licences_get_no_label(documents):
+    texts = {  # made-up notices and a sentence that is none
+        "Licensed under the Mozilla Public License, Version 2.0.": set(),
+        "This project is released under the Foo license.": set(),
+        "A film released under the title Foo after a license dispute.": set(),
+        "Apache helicopters. Licensed under the Mozilla Public License, Version 2.0.": set(),
+        "Subject to the terms of the Mozilla Public License, v. 2.0.": {"mpl-2"},
+    }
+    rows = license_scan.license_notices(documents(list(texts))).collect()
+    assert {r.doc_id: {b.label for b in r.blocks} for r in rows} == dict(enumerate(texts.values()))
+
+
+def test_matches_are_those_of_a_scan_of_all_blocks(documents):
+    # Made-up templates of words that the texts also use elsewhere, so that most blocks come close.
+    rng = random.Random(8)
+    templates = {" ".join(f"t{rng.randrange(30)}" for _ in range(n)): f"made-{n}" for n in (5, 9, 20)}
+    texts = []
+    for _ in range(60):
+        words = [f"t{rng.randrange(40)}" for _ in range(rng.randrange(150))]
+        for template in templates:
+            if rng.random() < 0.5:
+                copy = [w if rng.random() < 0.9 else "x" for w in template.split()]
+                at = rng.randrange(len(words) + 1)
+                words[at:at] = copy
+        texts.append(" ".join(words))
+    rows = license_scan.license_notices(documents(texts), {}, templates).collect()
+    found = {(r.doc_id, b.word, b.label) for r in rows for b in r.blocks}
+    expected, fuller = set(), {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        for template, label in templates.items():
+            wanted = set(template.split())
+            step = max(license_scan.BLOCK_WORDS // 2, len(template.split()))
+            for a in range(0, len(words), step):
+                if len(wanted & set(words[a : a + 2 * step])) >= 0.8 * len(wanted) - 1e-9:
+                    expected.add((i, a, label))
+                    fuller.setdefault(i, set()).add(label)
+    assert found <= expected and len(expected) > 100
+    # Only blocks whose words all repeat a fuller match of another template may be missing.
+    assert all(len(fuller[i]) > 1 for i, _, _ in expected - found)
+
+
 def test_long_templates_are_found_wherever_they_stand(documents):
     # Made-up wordings of 30 and 60 different words, and the licences' own texts.
     long = {" ".join(f"term{n}x{k}" for k in range(n)): f"made-{n}" for n in (30, 60)}

@@ -5,7 +5,8 @@ that a notice as long as the template lies wholly in one. A block holds a templa
 different words. The join is exact: words are ordered by their frequency in the whole corpus,
 and a block that reaches the threshold must share enough of the template's rarest words (prefix
 filter), have enough template words at all (length filter), and enough of them after the first
-shared one (positional filter). Only blocks that pass are compared in full.
+shared one (positional filter). Only blocks that pass are compared in full. Most notices differ in
+the licence's name alone, so the words that name it have to stand in the notice as well.
 """
 
 from __future__ import annotations
@@ -43,6 +44,22 @@ TEMPLATES = {
     "this is free and unencumbered software released into the public domain": "unlicense",
 } | BODIES
 
+#: The words that name each licence. Notices are worded alike, so a notice that lacks one of them,
+#: where the template has it, is that of another licence.
+NAMES = {
+    "apache-2": "apache",
+    "bsd-2-clause": "bsd 2",
+    "bsd-3-clause": "bsd 3",
+    "cc-by": "cc by",
+    "cc-by-nc": "cc by nc",
+    "cc-by-sa": "cc by sa",
+    "gpl-3": "general public",
+    "lgpl-3": "lesser general public",
+    "mit": "mit",
+    "mpl-2": "mozilla",
+    "unlicense": "unencumbered",
+}
+
 #: Share of a template's different words that a block must have.
 THRESHOLD = 0.8
 #: Words of a block at least; longer templates have longer blocks.
@@ -55,6 +72,7 @@ class Template(NamedTuple):
     needed: int
     wording: list[int]  # the same numbers in the order of the text
     names: frozenset[int]  # words that fewest other licences use
+    required: frozenset[int]  # words that name the licence
 
 
 class Match(NamedTuple):
@@ -165,7 +183,9 @@ def matching_blocks(words: Words, vocabulary: np.ndarray, rank: np.ndarray, temp
             shared = sum(w in position for w in t.words.tolist())
             if shared >= t.needed:
                 found = copies(t.wording, np.where(known[a:b], at[a:b], -1).tolist(), a, t.needed / len(t.words))
-                matches.append(Match(a, k, shared / len(t.words), found))
+                found = [places for places in found if t.required <= {int(at[place]) for place in places}]
+                if found:
+                    matches.append(Match(a, k, shared / len(t.words), found))
     return separate_notices(matches, templates, at)
 
 
@@ -190,7 +210,9 @@ def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, template
         fewest = min(using[word] for word in numbers.tolist())
         names = frozenset(word for word in numbers.tolist() if using[word] == fewest)
         needed = math.ceil(threshold * len(numbers) - 1e-9)
-        own.append(Template(label, numbers[np.argsort(rank[numbers])], needed, np.searchsorted(vocabulary, wording).tolist(), names))
+        required = frozenset(np.searchsorted(vocabulary, np.intersect1d(words, _hashes([NAMES.get(label, "")])[0])).tolist())
+        wording = np.searchsorted(vocabulary, wording).tolist()
+        own.append(Template(label, numbers[np.argsort(rank[numbers])], needed, wording, names, required))
     exact = list(zip(_hashes(list(phrases)), phrases.values()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -285,11 +285,15 @@ def duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, part_ele
 
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """`docs`, all columns, with one document of each group of near duplicates: the one with the
-    smallest id. Of rows that repeat a doc_id one stays. Rows without a doc_id stay."""
-    groups = duplicate_groups(docs, size, percent)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__kept_id")).distinct()
-    named = docs.where("doc_id is not null").join(kept, F.col("doc_id").cast("bigint") == F.col("__kept_id")).drop("__kept_id")
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    smallest id, one without an id last. Rows are told apart by id and text, so different texts under
+    one id, or without any, are documents of their own; of rows that repeat both, one stays."""
+    keyed = docs.withColumn("__row", F.xxhash64(F.col("doc_id").cast("string"), F.col("text").cast("string")))
+    groups = duplicate_groups(keyed.select(F.col("__row").alias("doc_id"), "text"), size, percent).distinct()
+    ids = keyed.select("__row", F.col("doc_id").cast("bigint").alias("id")).distinct()
+    named = groups.select(F.col("doc_id").alias("__row"), F.col("component_id").alias("group")).join(ids, "__row")
+    order = F.struct(F.col("id").isNull(), "id", "__row")
+    kept = named.groupBy("group").agg(F.min_by("__row", order).alias("__row")).select("__row")
+    return keyed.join(kept, "__row").dropDuplicates(["__row"]).drop("__row")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,8 @@ from thermaudit.llm.tables import pinned
 #: Words by which a part of a sentence is recognised.
 RUN_WORDS = 8
 
-_QUOTE = r"^[ \t]*(>[ \t]*)+"
+_QUOTE = r"^[ \t]*+>[ \t>]*+"
+_WHITE = " \t\n\x0b\f\r"
 _SENTENCE_END = r"(?<=[.!?…])\s+|(?<=[。！？])\s*(?=\S)"
 
 
@@ -35,7 +36,7 @@ def normalised(line: Column) -> Column:
 def without_quotes(text: Column) -> Column:
     """A text's own lines, without empty lines at either end."""
     own = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(_QUOTE))
-    return F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "")
+    return F.btrim(F.array_join(own, "\n"), F.lit(_WHITE))
 
 
 def passages(messages: DataFrame) -> DataFrame:
@@ -101,15 +102,14 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     text); sorted by conv_id, thread and turn, a reply follows what it answers.
 
     `parent` is the turn answered, NULL where nothing earlier is quoted; `thread` the turn its
-    thread began with; `text` has the message's own lines. Rows that repeat a conv_id and turn are
-    one message (the smallest text counts). A message without a turn can't be ordered: it begins a
+    thread began with; `text` has the message's own lines. Repeated rows are one message. Different
+    texts of one conv_id and turn are all kept and share their place in the thread. A message without a turn can't be ordered: it begins a
     thread of its own, with a NULL thread. A NULL text is empty.
     """
     messages = messages.select(
         "conv_id", F.col("turn").cast("bigint").alias("turn"), "role", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
-    known = messages.where("conv_id is not null and turn is not null").groupBy("conv_id", "turn").agg(F.min(F.struct("text", "role")).alias("m"))
-    known = pinned(known.select("conv_id", "turn", "m.role", "m.text"))
+    known = pinned(messages.where("conv_id is not null and turn is not null").distinct())
     parents = pinned(answered_messages(known))
     placed = known.join(parents, ["conv_id", "turn"], "left").join(threads(parents), ["conv_id", "turn"], "left")
     loose = messages.where("conv_id is null or turn is null").withColumn("parent", F.lit(None).cast("bigint")).withColumns(
