@@ -43,15 +43,37 @@ def test_scores_hold_on_texts_not_learned_from(spark, documents):
     assert toxicity.toxicity_scores(docs, toxicity.fit(docs, labels.limit(0))).where("score between 0 and 1").count() == 402
 
 
-def test_nearest_examples_are_those_of_a_full_comparison():
-    rng = np.random.default_rng(2)
-    examples = np.abs(rng.normal(size=(12, 5 * toxicity.BLOCK))) * (rng.random((12, 5 * toxicity.BLOCK)) < 0.3)
-    largest = examples.reshape(12, 5, -1).max(axis=2)
-    index = toxicity.Index(np.arange(12), np.ones(12), examples, largest, None, None, 0.0, None)
-    for _ in range(20):
-        word, weight = np.sort(rng.choice(12, 4, replace=False)), rng.random(4)
-        _, similarity = toxicity.nearest(index, word, weight, 7)
-        assert np.allclose(similarity, np.sort(weight @ examples[word])[::-1][:7])
+def test_nearest_examples_are_those_of_a_full_comparison(monkeypatch):
+    rng = np.random.default_rng(4)
+    examples = np.abs(rng.normal(size=(300, 40))) * (rng.random((300, 40)) < np.linspace(0.002, 0.4, 40))
+
+    def sparse(rows):
+        text, word = np.nonzero(rows)
+        return toxicity.Vectors(np.searchsorted(text, np.arange(len(rows) + 1)), word, rows[text, word] / np.linalg.norm(rows, axis=1)[text])
+
+    monkeypatch.setattr(toxicity, "FREQUENT", 0.1)
+    labels = rng.integers(0, 2, 300).astype(float)
+    index, places = toxicity.index_examples(np.arange(40), np.ones(40), sparse(examples), np.arange(300), labels)
+    assert 0 < len(index.examples) < 40 and (index.ids[places] == np.arange(300)).all()
+    cosine = examples @ examples.T
+    norm = np.linalg.norm(examples, axis=1)
+    cosine /= np.maximum(np.outer(norm, norm), 1e-12)
+    np.fill_diagonal(cosine, 0)
+    found, similarity = toxicity.nearest(index, sparse(examples), 7, places)
+    assert np.allclose(similarity, -np.sort(-cosine, axis=1)[:, :7], atol=1e-5)
+    assert np.allclose(np.where(similarity > 0, cosine[np.arange(300)[:, None], index.ids[np.minimum(found, 299)]], 0), similarity, atol=1e-5)
+
+
+def test_a_copy_without_telling_words_finds_its_source(spark, documents):
+    docs, labels = labelled(spark, documents)
+    source = docs.join(labels.where("toxic = 1"), "doc_id").orderBy("doc_id").first()
+    telling = ("blarg", "snork", "zwuff")
+    copy = " ".join(w for w in source.text.split() if not w.lower().startswith(telling))
+    assert copy != source.text
+    index = toxicity.fit(docs, labels)
+    learned = {int(i) for i in index.ids}
+    near = toxicity.toxicity_scores(spark.createDataFrame([(9, copy)], "doc_id bigint, text string"), index).first().evidence
+    assert source.doc_id in {e.doc_id for e in near} or source.doc_id not in learned
 
 
 def test_marginals_are_those_of_all_labellings():

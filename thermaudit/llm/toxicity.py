@@ -1,13 +1,13 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-Terms are words and the beginnings of words, which stand for all their inflected forms. Those
-that appear clearly more often in texts of one class than of the other form the vocabulary; their
-document frequencies are counted over the whole corpus. Labelled examples are indexed by
-word, in blocks of similar examples, with the largest weight of every word in every block. A
-document's similarity to a block can't exceed the sum of its weights times those maxima, so
-blocks are visited from the largest bound down until no bound exceeds the k-th best example:
-the k nearest are exact though few blocks are read. Their votes, weighted by closeness, are
-calibrated on the examples themselves, each scored without its own vote.
+Every word of the examples counts, weighted by its inverse document frequency over the whole corpus.
+Words that clearly tell toxic examples from others count several times, so that a few of them outweigh a
+shared topic; texts without any are compared by all their words all the same. Labelled examples are
+indexed by word, in blocks of similar examples, with the largest weight of every frequent word in every
+block. A document's similarity to a block can't exceed the sum of its weights times those maxima, so a
+block is skipped for all documents whose k-th best example is closer than that: the k nearest are exact.
+Their votes, weighted by closeness, are calibrated on the examples themselves, each scored without its
+own vote.
 """
 
 from __future__ import annotations
@@ -23,17 +23,19 @@ from pyspark.sql import functions as F
 
 from thermaudit.llm.learning import Calibration, held_out, labelled_sample
 from thermaudit.llm.tables import corpus_table
-from thermaudit.llm.words import ALNUM_FOLDED, find_words, hash_spans, text_slices
+from thermaudit.llm.words import ALNUM_FOLDED, find_words, text_slices
 
 #: Labelled documents used as examples at most.
 MOST_EXAMPLES = 4000
-#: Words in the vocabulary at most, and how many standard errors the classes must differ in one.
-MOST_WORDS = 1024
-LEAST_CONTRAST = 5.0
-#: Bytes of a longer word's beginnings that are terms of their own.
-STEMS = (4, 5)
+#: A word whose share of texts differs between the classes by so many standard errors is a telling
+#: one, and counts for so many others.
+CONTRAST, TELLING = 5.0, 8.0
+#: Words in more than this share of the examples are kept as full rows, the others as lists.
+FREQUENT = 0.05
 NEIGHBOURS = 15
 BLOCK = 64
+#: Documents compared with the examples at once.
+TOGETHER = 512
 #: Score from which a document counts as toxic.
 TOXIC = 0.5
 
@@ -49,29 +51,25 @@ class Vectors(NamedTuple):
 
 
 class Index(NamedTuple):
+    """The examples by word, in blocks of BLOCK. Word w has the row row[w] of `examples` and `largest`
+    or, where that is -1, the list first[w]:first[w + 1] of `example` and `weight`."""
+
     vocabulary: np.ndarray
     idf: np.ndarray
-    examples: np.ndarray  # words x examples, in blocks of BLOCK
-    largest: np.ndarray  # words x blocks
+    row: np.ndarray
+    examples: np.ndarray  # frequent words x examples
+    largest: np.ndarray  # frequent words x blocks
+    first: np.ndarray
+    example: np.ndarray
+    weight: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    blank: float  # share of toxic examples among those without any word of the vocabulary
+    blank: float  # share of toxic examples among those without any word
     calibration: Calibration | None
 
 
-def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(text, hash) of all words and word beginnings."""
-    words = find_words(data, offsets, ALNUM_FOLDED)
-    text, hashes = [words.text], [words.hash]
-    for size in STEMS:
-        longer = np.flatnonzero(words.end - words.start > size)
-        text.append(words.text[longer])
-        hashes.append(~hash_spans(data, words.start[longer], words.start[longer] + size, ALNUM_FOLDED))
-    return np.concatenate(text), np.concatenate(hashes)
-
-
-def _term_counts(text: np.ndarray, hashes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, term number, count) of the vocabulary's terms in each text."""
+def _word_counts(text: np.ndarray, hashes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, word number, count) of the vocabulary's words in each text."""
     if not len(vocabulary):
         return (np.zeros(0, np.int64),) * 3
     at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
@@ -86,43 +84,97 @@ def _vectors(n: int, text: np.ndarray, word: np.ndarray, count: np.ndarray, idf:
     return Vectors(np.searchsorted(text, np.arange(n + 1)), word, weight / norm[text] if len(text) else weight)
 
 
-def nearest(index: Index, word: np.ndarray, weight: np.ndarray, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-    """(example, similarity) of the k examples most similar to a vector, exactly; examples that
-    share no word are never among them. Ties go to the block visited first. `but` is left out."""
-    bounds = weight @ index.largest[word]
-    found, similarity = np.zeros(0, np.int64), np.zeros(0)
-    for block in np.argsort(-bounds, kind="stable").tolist():
-        if bounds[block] <= 0 or len(found) == k and bounds[block] <= similarity[-1] + 1e-12:
-            break
-        begin = block * BLOCK
-        exact = weight @ index.examples[word, begin : begin + BLOCK]
-        if begin <= but < begin + BLOCK:
-            exact[but - begin] = 0
-        found = np.concatenate([found, begin + np.flatnonzero(exact > 0)])
-        similarity = np.concatenate([similarity, exact[exact > 0]])
-        order = np.argsort(-similarity, kind="stable")[:k]
-        found, similarity = found[order], similarity[order]
-    return found, similarity
-
-
-def vote(index: Index, found: np.ndarray, similarity: np.ndarray) -> float:
-    """Share of toxic examples among the nearest, each weighted by its closeness; the share among
-    examples without any known word counts as one more, distant vote."""
-    closeness = 1 / (1.05 - similarity)
-    return float((closeness @ index.labels[found] + index.blank) / (closeness.sum() + 1))
-
-
-def contrasting_words(text: np.ndarray, word: np.ndarray, labels: np.ndarray, most: int = MOST_WORDS) -> np.ndarray:
-    """Sorted hashes of the words whose share of texts differs most between the classes; text and
-    word are the pairs in which a text has a word."""
-    words, at = np.unique(word, return_inverse=True)
-    ones, n = labels.sum(), len(labels)
-    with_one, total = np.bincount(at, labels[text], minlength=len(words)), np.bincount(at, minlength=len(words))
+def _ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(i, place) of every place in the ranges first[i]:last[i]."""
+    size = last - first
+    at = np.repeat(np.arange(len(size)), size)
+    return at, np.arange(len(at)) - np.repeat(np.cumsum(size) - size - first, size)
+
+
+def index_examples(vocabulary: np.ndarray, idf: np.ndarray, vectors: Vectors, ids: np.ndarray, labels: np.ndarray) -> tuple[Index, np.ndarray]:
+    """The index of the examples' vectors, still without calibration, and the place of each in it."""
+    n = len(ids)
+    owner = np.repeat(np.arange(n), np.diff(vectors.first))
+    strongest = np.full(n, -1)
+    by_weight = np.argsort(vectors.weight, kind="stable")
+    strongest[owner[by_weight]] = vectors.word[by_weight]
+    order = np.lexsort([labels, strongest])  # alike examples share blocks
+    places = np.argsort(order)
+    place = places[owner]
+    counts = np.bincount(vectors.word, minlength=len(vocabulary))
+    frequent = counts > FREQUENT * n
+    row = np.where(frequent, np.cumsum(frequent) - 1, -1)
+    blocks = max(1, -(-n // BLOCK))
+    examples = np.zeros((int(frequent.sum()), blocks * BLOCK), np.float32)
+    full = frequent[vectors.word]
+    examples[row[vectors.word[full]], place[full]] = vectors.weight[full]
+    listed = np.flatnonzero(~full)
+    listed = listed[np.argsort(vectors.word[listed], kind="stable")]
+    first = np.searchsorted(vectors.word[listed], np.arange(len(vocabulary) + 1))
+    largest = examples.reshape(len(examples), blocks, BLOCK).max(axis=2)
+    without = np.diff(vectors.first) == 0
+    blank = float((labels[without].sum() + labels.mean()) / (without.sum() + 1)) if n else 0.0
+    index = Index(
+        vocabulary,
+        idf,
+        row,
+        examples,
+        largest,
+        first,
+        place[listed].astype(np.int32),
+        vectors.weight[listed].astype(np.float32),
+        ids[order],
+        labels[order],
+        blank,
+        None,
+    )
+    return index, places
+
+
+def nearest(index: Index, vectors: Vectors, k: int, but: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(examples, similarities) of the k examples most similar to each vector, exactly, closest first.
+    Similarity 0 means that there are no more that share a word. Vector i leaves out example but[i]."""
+    n, size = len(vectors.first) - 1, index.examples.shape[1]
+    owner, row = np.repeat(np.arange(n), np.diff(vectors.first)), index.row[vectors.word]
+    frequent = np.zeros((n, len(index.examples)), np.float32)
+    frequent[owner[row >= 0], row[row >= 0]] = vectors.weight[row >= 0]
+    rare = np.flatnonzero(row < 0)
+    at, place = _ranges(index.first[vectors.word[rare]], index.first[vectors.word[rare] + 1])
+    cell = owner[rare][at] * size + index.example[place]
+    listed = np.bincount(cell, vectors.weight[rare][at] * index.weight[place], minlength=n * size).astype(np.float32).reshape(n, size)
+    bounds = frequent @ index.largest + listed.reshape(n, -1, BLOCK).max(axis=2)
+    found, similarity = np.zeros((n, k), np.int64), np.zeros((n, k), np.float32)
+    for block in np.argsort(-bounds.sum(axis=0), kind="stable").tolist():
+        open_ = np.flatnonzero((bounds[:, block] > 0) & (bounds[:, block] >= similarity[:, -1] - 1e-5))
+        if not len(open_):
+            continue
+        own = np.arange(block * BLOCK, (block + 1) * BLOCK)
+        exact = frequent[open_] @ index.examples[:, own[0] : own[-1] + 1] + listed[open_, own[0] : own[-1] + 1]
+        if but is not None:
+            exact[but[open_][:, None] == own] = 0
+        both = np.concatenate([similarity[open_], exact], axis=1)
+        names = np.concatenate([found[open_], np.broadcast_to(own, exact.shape)], axis=1)
+        order = np.argsort(-both, axis=1, kind="stable")[:, :k]
+        similarity[open_], found[open_] = np.take_along_axis(both, order, 1), np.take_along_axis(names, order, 1)
+    return found, np.clip(similarity, 0, 1)
+
+
+def vote(index: Index, found: np.ndarray, similarity: np.ndarray) -> np.ndarray:
+    """Share of toxic examples among the nearest of each text, weighted by closeness; the share among
+    examples without any word counts as one more, distant vote."""
+    closeness = np.where(similarity > 0, 1 / (1.05 - similarity), 0)
+    toxic = np.append(index.labels, 0)[np.minimum(found, len(index.labels))]
+    return ((closeness * toxic).sum(axis=1) + index.blank) / (closeness.sum(axis=1) + 1)
+
+
+def contrast(text: np.ndarray, word: np.ndarray, labels: np.ndarray, words: int) -> np.ndarray:
+    """By how many standard errors the share of texts with a word differs between the classes; text
+    and word are the pairs in which a text has a word."""
+    ones, n = labels.sum(), max(1, len(labels))
+    with_one, total = np.bincount(word, labels[text], minlength=words), np.bincount(word, minlength=words)
     share = total / n
     error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / max(1, ones) + 1 / max(1, n - ones)))
-    contrast = np.abs(with_one / max(1, ones) - (total - with_one) / max(1, n - ones)) / error
-    good = np.flatnonzero((total >= 3) & (contrast >= LEAST_CONTRAST))
-    return np.sort(words[good[np.argsort(-contrast[good], kind="stable")[:most]]])
+    return np.abs(with_one / max(1, ones) - (total - with_one) / max(1, n - ones)) / error
 
 
 def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int, np.ndarray]:
@@ -133,26 +185,26 @@ def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int,
         for batch in batches:
             total[-1] += len(batch)
             for _, _, data, offsets in text_slices(batch.column(0)):
-                _, word, _ = _term_counts(*terms(data, offsets), vocabulary)
+                words = find_words(data, offsets, ALNUM_FOLDED)
+                _, word, _ = _word_counts(words.text, words.hash, vocabulary)
                 total[:-1] += np.bincount(word, minlength=len(vocabulary))
-        yield pa.record_batch({"word": pa.array(np.arange(len(total))), "n": pa.array(total)})
+        seen = np.flatnonzero(total)
+        yield pa.record_batch({"word": pa.array(seen), "n": pa.array(total[seen])})
 
     out = np.zeros(len(vocabulary) + 1, np.int64)
     counts = docs.selectExpr("cast(text as string) text").mapInArrow(run, "word bigint, n bigint")
-    for word, n in counts.groupBy("word").agg(F.sum("n")).collect():  # one row per word of the vocabulary
-        out[word] = n
+    counts = counts.groupBy("word").agg(F.sum("n").alias("n")).toArrow()  # a row for each word of the vocabulary
+    out[counts["word"].to_numpy()] = counts["n"].to_numpy()
     return int(out[-1]), out[:-1]
 
 
-def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, j, data, offsets in text_slices(batch.column(1)):
-            text, hashes = terms(data, offsets)
-            order = np.argsort(text, kind="stable")
-            first, hashes = np.searchsorted(text[order], np.arange(j - i + 1)), hashes[order]
+            words = find_words(data, offsets, ALNUM_FOLDED)
             lists, counts = [], []
-            for a, b in zip(first[:-1], first[1:]):
-                word, count = np.unique(hashes[a:b], return_counts=True)
+            for a, b in zip(words.first[:-1], words.first[1:]):
+                word, count = np.unique(words.hash[a:b], return_counts=True)
                 lists.append(word.view(np.int64))
                 counts.append(count)
             yield pa.record_batch(
@@ -168,61 +220,53 @@ def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = MOST_EXAMPLES) -> Index:
     """Indexes up to `most` labelled documents; frequencies come from all of `docs`."""
     sample = labelled_sample(docs, labels, label, most)
-    rows = sample.mapInArrow(_distinct_terms, "doc_id bigint, label int, words array<bigint>, counts array<bigint>").toArrow()
+    rows = sample.mapInArrow(_distinct_words, "doc_id bigint, label int, words array<bigint>, counts array<bigint>").toArrow()
     rows = rows.sort_by("doc_id").combine_chunks()
     n, known = len(rows), rows["label"].to_numpy().astype(np.float64)
     text = pc.list_parent_indices(rows["words"]).to_numpy()
     word, count = pc.list_flatten(rows["words"]).to_numpy().view(_U), pc.list_flatten(rows["counts"]).to_numpy()
-    vocabulary = contrasting_words(text, word, known) if n else np.zeros(0, _U)
+    vocabulary, word = np.unique(word, return_inverse=True)
     total, frequency = document_frequencies(docs, vocabulary)
     idf = np.log((1 + total) / (1 + np.minimum(frequency, total))) + 0.01
-    at = np.minimum(np.searchsorted(vocabulary, word), max(0, len(vocabulary) - 1))
-    mine = vocabulary[at] == word if len(vocabulary) else np.zeros(len(word), np.bool_)
-    vectors = _vectors(n, text[mine], at[mine], count[mine], idf)
-    dense = np.zeros((len(vocabulary), n))
-    dense[vectors.word, np.repeat(np.arange(n), np.diff(vectors.first))] = vectors.weight
-    order = np.lexsort([known, dense.argmax(axis=0)]) if len(vocabulary) else np.arange(n)  # alike examples share blocks
-    blocks = -(-n // BLOCK)
-    dense = np.pad(dense[:, order], ((0, 0), (0, blocks * BLOCK - n)))
-    largest = dense.reshape(len(vocabulary), blocks, BLOCK).max(axis=2) if blocks else np.zeros((len(vocabulary), 0))
-    without = np.diff(vectors.first) == 0
-    blank = float((known[without].sum() + known.mean()) / (without.sum() + 1)) if n else 0.0
-    index = Index(vocabulary, idf, dense, largest, rows["doc_id"].to_numpy()[order], known[order], blank, None)
-    raw = np.full(n, blank)
-    for place, i in enumerate(order.tolist()):
-        a, b = vectors.first[i], vectors.first[i + 1]
-        if b > a:
-            raw[i] = vote(index, *nearest(index, vectors.word[a:b], vectors.weight[a:b], NEIGHBOURS, but=place))
+    idf[contrast(text, word, known, len(vocabulary)) >= CONTRAST] *= TELLING
+    index, places = index_examples(vocabulary, idf, _vectors(n, text, word, count, idf), rows["doc_id"].to_numpy(), known)
+    raw = np.zeros(n)
+    for i in range(0, n, TOGETHER):
+        own = (text >= i) & (text < i + TOGETHER)
+        part = _vectors(min(TOGETHER, n - i), text[own] - i, word[own], count[own], idf)
+        raw[i : i + TOGETHER] = vote(index, *nearest(index, part, NEIGHBOURS, places[i : i + TOGETHER]))
     return index._replace(calibration=Calibration(raw, known))
 
 
-def judge(index: Index, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[list[dict]]]:
-    """Score of each text, and its nearest examples as evidence."""
+def judge(index: Index, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Score of each text, and its nearest examples with their similarities as evidence."""
     n = len(offsets) - 1
-    vectors = _vectors(n, *_term_counts(*terms(data, offsets), index.vocabulary), index.idf)
-    raw, evidence = np.full(n, index.blank), [[] for _ in range(n)]
-    for i in np.flatnonzero(np.diff(vectors.first)).tolist():
-        a, b = vectors.first[i], vectors.first[i + 1]
-        found, similarity = nearest(index, vectors.word[a:b], vectors.weight[a:b], NEIGHBOURS)
-        raw[i] = vote(index, found, similarity)
-        evidence[i] = [
-            {"doc_id": d, "similarity": s, "toxic": int(t)}
-            for d, s, t in zip(index.ids[found[:3]].tolist(), similarity[:3].tolist(), index.labels[found[:3]].tolist())
-        ]
-    return index.calibration(raw), evidence
+    words = find_words(data, offsets, ALNUM_FOLDED)
+    text, word, count = _word_counts(words.text, words.hash, index.vocabulary)
+    raw, found, similarity = np.zeros(n), np.zeros((n, NEIGHBOURS), np.int64), np.zeros((n, NEIGHBOURS), np.float32)
+    for i in range(0, n, TOGETHER):
+        a, b = np.searchsorted(text, [i, i + TOGETHER])
+        own = slice(i, min(n, i + TOGETHER))
+        part = _vectors(own.stop - i, text[a:b] - i, word[a:b], count[a:b], index.idf)
+        found[own], similarity[own] = nearest(index, part, NEIGHBOURS)
+        raw[own] = vote(index, found[own], similarity[own])
+    return index.calibration(raw), found, similarity
 
 
 def toxicity_scores(docs: DataFrame, index: Index) -> DataFrame:
     """(doc_id, score, evidence) of every row of `docs` (reads doc_id, text): the calibrated chance
-    that it is toxic, and its three nearest examples. Texts without any word of the vocabulary,
-    NULL and empty ones included, have no evidence and the score of such examples."""
+    that it is toxic, and its three nearest examples. Texts without any word of the examples, NULL
+    and empty ones included, have no evidence and the score of such examples."""
     shared = docs.sparkSession.sparkContext.broadcast(index)
     example = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.int32()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j, data, offsets in text_slices(batch.column(1)):
-                score, evidence = judge(shared.value, data, offsets)
+                index = shared.value
+                score, found, similarity = judge(index, data, offsets)
+                near = [[(f, s) for f, s in zip(*pair) if s > 0] for pair in zip(found[:, :3].tolist(), similarity[:, :3].tolist())]
+                evidence = [[{"doc_id": int(index.ids[f]), "similarity": s, "toxic": int(index.labels[f])} for f, s in own] for own in near]
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column(0).slice(i, j - i),
