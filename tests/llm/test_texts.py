@@ -229,6 +229,44 @@ def test_long_templates_are_found_wherever_they_stand(documents):
     assert {r.doc_id: {b.label for b in r.blocks} for r in rows} == {i: {label} for i, (label, _) in enumerate(bodies)}
 
 
+def test_overlap_equals_a_search_of_every_window(documents, spark):
+    # Made-up items that share a prompt, and texts that repeat parts of them.
+    rng = random.Random(6)
+    prompt = [f"q{k}" for k in range(14)]
+    items = {k: prompt + [f"i{k}x{n}" for n in range(rng.randrange(14))] for k in range(40)} | {90: ["two", "words"], 91: [], 92: ["two", "words"]}
+    texts = []
+    for _ in range(40):
+        words = []
+        for _ in range(rng.randrange(8)):
+            source = rng.choice(list(items.values()))
+            words += source[rng.randrange(3) :] + [f"w{rng.randrange(9)}" for _ in range(rng.randrange(4))]
+        texts.append(" ".join(words))
+    texts += ODD
+    frame = spark.createDataFrame([(k, " ".join(words)) for k, words in items.items()] + [(99, None)], "item_id int, text string")
+    expected = {}
+    for i, text in enumerate(texts):
+        words, hit, found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text)), set(), set()
+        for k, item in items.items():
+            size = min(10, len(item))
+            windows = {tuple(item[a : a + size]) for a in range(len(item) - size + 1)} if item else set()
+            for a in range(len(words)):
+                if tuple(words[a : a + size]) in windows:
+                    hit |= set(range(a, a + size))
+                    found.add(k)
+        expected[i] = (len(words), len(hit), found)
+    for block_bytes in (1 << 20, 200):
+        rows = benchmark_overlap.benchmark_overlap(documents(texts), frame, block_bytes=block_bytes).collect()
+        assert {r.doc_id: (r.n_words, r.n_hit, set(r.item_ids)) for r in rows} == expected
+
+
+def test_matches_of_a_shared_prompt_come_in_portions():
+    prompt = " ".join(f"q{k}" for k in range(12))
+    index = benchmark_overlap.index_benchmark(list(range(2000)), [f"{prompt} made up {k}" for k in range(2000)])
+    words = find_words(*text_buffer(pa.array([f"{prompt} x " * 1000])), ALNUM_FOLDED)
+    sizes = [len(x) for x, _, _ in benchmark_overlap.longest_matches(index, words)]
+    assert sum(sizes) == 2_000_000 and max(sizes) <= benchmark_overlap.PAIRS + 1000
+
+
 def test_every_row_keeps_its_own_matches_however_large_the_benchmark(spark):
     rows = [(None, "a made up item"), (None, "another short one"), (7, "a made up item"), (7, "a made up item"), (8, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")

@@ -13,23 +13,25 @@ suffix in the array; longer matches come from the extension.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermaudit.llm.tables import corpus_table, pinned
-from thermaudit.llm.words import ALNUM_FOLDED, Words, find_words, mix, text_buffer, text_slices
+from thermaudit.llm.tables import corpus_table
+from thermaudit.llm.words import ALNUM_FOLDED, Words, find_words, mix, sums_by, text_buffer, text_slices
 
 #: Words of a match at least; a shorter item must match as a whole.
 LEAST_MATCH = 10
 #: Bytes of benchmark text held and sent to the tasks at once.
 BLOCK_BYTES = 8 << 20
 
+#: Pairs of a document place and a benchmark place extended at once.
+PAIRS = 1 << 18
+
 _LEAD = 3
 _FILTER_BITS = 22
 _CODE_BITS = 21
@@ -93,8 +95,9 @@ def index_benchmark(ids: list, texts: list[str | None], least: int = LEAST_MATCH
     return Benchmark(vocabulary, codes, words.text, words.first, ids, suffixes)
 
 
-def _places(suffixes: Suffixes, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(document word, benchmark word) of all pairs that agree in the needed number of words."""
+def _places(suffixes: Suffixes, codes: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(document word, benchmark word) of all pairs that agree in the needed number of words, some
+    suffixes at a time: a passage that many items share may stand in a document many times."""
     need = suffixes.least
     at = np.flatnonzero(left >= need)
     for k in range(min(_LEAD, need)):
@@ -107,37 +110,40 @@ def _places(suffixes: Suffixes, codes: np.ndarray, left: np.ndarray) -> tuple[np
     low = np.searchsorted(keys, suffixes.keys, "left")
     count = np.searchsorted(keys, suffixes.keys, "right") - low
     hit = np.flatnonzero(count)
-    low, count = low[hit], count[hit]
-    place = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
-    return array[place], np.repeat(suffixes.at[hit], count)
+    total = np.cumsum(count[hit])
+    for own in np.split(hit, np.flatnonzero(np.diff(total // PAIRS)) + 1):
+        begin, size = low[own], count[own]
+        place = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+        yield array[place], np.repeat(suffixes.at[own], size)
 
 
-def longest_matches(benchmark: Benchmark, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document word, benchmark word, length) of every verbatim match that can't be extended to
-    either side."""
+def _numbered(benchmark: Benchmark, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each document word in the benchmark's vocabulary (0: not there), and how many
+    words its text has from there on."""
     found = np.minimum(np.searchsorted(benchmark.vocabulary, words.hash), max(0, len(benchmark.vocabulary) - 1))
     known = benchmark.vocabulary[found] == words.hash if len(benchmark.vocabulary) else np.zeros(len(found), np.bool_)
-    codes = np.where(known, found + 1, 0)
+    return np.where(known, found + 1, 0), words.first[words.text + 1] - np.arange(len(found))
+
+
+def longest_matches(benchmark: Benchmark, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(document word, benchmark word, length) of every verbatim match that can't be extended to
+    either side, in portions of bounded size."""
+    codes, left = _numbered(benchmark, words)
     begin, stop = words.first[words.text], words.first[words.text + 1]
-    left = stop - np.arange(len(codes))
-    out = [np.zeros((3, 0), np.int64)]
     for suffixes in benchmark.suffixes:
-        x, y = _places(suffixes, codes, left)
-        inner = (x > begin[x]) & (y > benchmark.first[benchmark.item[y]])
-        longer = inner & (codes[x - 1] == benchmark.codes[y - 1])
-        x, y = x[~longer], y[~longer]
-        length = np.full(len(x), suffixes.least)
-        open_ = np.arange(len(x))
-        while len(open_):
-            a, b = x[open_] + length[open_], y[open_] + length[open_]
-            fits = (a < stop[x[open_]]) & (b < benchmark.first[benchmark.item[y[open_]] + 1])
-            open_, a, b = open_[fits], a[fits], b[fits]
-            open_ = open_[codes[a] == benchmark.codes[b]]
-            length[open_] += 1
-        out.append(np.stack([x, y, length]))
-    x, y, length = np.concatenate(out, axis=1)
-    order = np.argsort(x, kind="stable")
-    return x[order], y[order], length[order]
+        for x, y in _places(suffixes, codes, left):
+            inner = (x > begin[x]) & (y > benchmark.first[benchmark.item[y]])
+            longer = inner & (codes[x - 1] == benchmark.codes[y - 1])
+            x, y = x[~longer], y[~longer]
+            length = np.full(len(x), suffixes.least)
+            open_ = np.arange(len(x))
+            while len(open_):
+                a, b = x[open_] + length[open_], y[open_] + length[open_]
+                fits = (a < stop[x[open_]]) & (b < benchmark.first[benchmark.item[y[open_]] + 1])
+                open_, a, b = open_[fits], a[fits], b[fits]
+                open_ = open_[codes[a] == benchmark.codes[b]]
+                length[open_] += 1
+            yield x, y, length
 
 
 def benchmark_blocks(items: DataFrame, least: int, block_bytes: int) -> list[Broadcast]:
@@ -160,95 +166,114 @@ def benchmark_blocks(items: DataFrame, least: int, block_bytes: int) -> list[Bro
     return blocks
 
 
-def _found(docs: DataFrame, block: Broadcast, item_type: str) -> DataFrame:
-    match = pa.struct({"item_id": pa.int64() if item_type == "bigint" else pa.string(), "item_word": pa.int64(), "doc_word": pa.int64(), "length": pa.int64()})
+def _columns(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+    """The columns read, and the type of item_id: whole numbers stay such, all else becomes text."""
+    kind = "bigint" if items.schema["item_id"].dataType.simpleString() in ("tinyint", "smallint", "int", "bigint") else "string"
+    items = items.select(F.col("item_id").cast(kind).alias("item_id"), F.col("text").cast("string").alias("text"))
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")), items, kind
+
+
+def benchmark_matches(docs: DataFrame, items: DataFrame, least: int = LEAST_MATCH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """(doc_id, n_words, matches) of every row of `docs` (reads doc_id, text).
+
+    `matches` lists the longest verbatim matches with `items` (item_id, text): the item, the first
+    word in it and in the document (from 0) and the length in words. Matches have `least` words or
+    are whole shorter items. Words are runs of digits, letters and non-ASCII characters, A-Z read
+    as a-z. Texts that are NULL or without words match nothing. A text that repeats what many items
+    share has a match for each pair of places; `benchmark_overlap` sums them up without listing them.
+    """
+    docs, items, kind = _columns(docs, items)
+    blocks = benchmark_blocks(items, least, block_bytes)
+    match = pa.struct({"item_id": pa.int64() if kind == "bigint" else pa.string(), "item_word": pa.int64(), "doc_word": pa.int64(), "length": pa.int64()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        benchmark = block.value
-        ids = pa.array(benchmark.ids, match.field("item_id").type)
         for batch in batches:
             for i, j, data, offsets in text_slices(batch.column(1)):
                 words = find_words(data, offsets, ALNUM_FOLDED)
-                x, y, length = longest_matches(benchmark, words)
-                item = benchmark.item[y]
-                parts = [ids.take(pa.array(item)), pa.array(y - benchmark.first[item]), pa.array(x - words.first[words.text[x]]), pa.array(length)]
-                bounds = np.searchsorted(x, words.first).astype(np.int32)
+                at, found = [np.zeros(0, np.int64)], [pa.array([], match)]
+                for benchmark in (block.value for block in blocks):
+                    ids = pa.array(benchmark.ids, match.field("item_id").type)
+                    for x, y, length in longest_matches(benchmark, words):
+                        item = benchmark.item[y]
+                        parts = [ids.take(pa.array(item)), pa.array(y - benchmark.first[item]), pa.array(x - words.first[words.text[x]]), pa.array(length)]
+                        at.append(x)
+                        found.append(pa.StructArray.from_arrays(parts, fields=list(match)))
+                at = np.concatenate(at)
+                order = np.argsort(at, kind="stable")
+                bounds = np.searchsorted(at[order], words.first).astype(np.int32)
                 yield pa.record_batch(
                     {
-                        "row": batch.column(2).slice(i, j - i),
                         "doc_id": batch.column(0).slice(i, j - i),
                         "n_words": pa.array(np.diff(words.first)),
-                        "matches": pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays(parts, fields=list(match))),
+                        "matches": pa.ListArray.from_arrays(pa.array(bounds), pa.concat_arrays(found).take(pa.array(order))),
                     }
                 )
 
-    fields = f"item_id {item_type}, item_word bigint, doc_word bigint, length bigint"
-    return docs.mapInArrow(run, f"row bigint, doc_id bigint, n_words bigint, matches array<struct<{fields}>>")
+    fields = f"item_id {kind}, item_word bigint, doc_word bigint, length bigint"
+    return docs.mapInArrow(run, f"doc_id bigint, n_words bigint, matches array<struct<{fields}>>")
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, least: int = LEAST_MATCH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """(doc_id, n_words, matches) of every row of `docs` (reads doc_id, text).
-
-    `matches` lists the longest verbatim matches with `items` (item_id, text): the item, the first
-    word in it and in the document (from 0) and the length in words. Matches have `least` words or
-    are whole shorter items. Words are runs of digits, letters and non-ASCII characters, A-Z read
-    as a-z. Texts that are NULL or without words match nothing. Where the benchmark takes more
-    than one block, the documents are pinned with a number for each row, by which the matches of all
-    blocks come together.
-    """
-    kind = "bigint" if items.schema["item_id"].dataType.simpleString() in ("tinyint", "smallint", "int", "bigint") else "string"
-    items = items.select(F.col("item_id").cast(kind).alias("item_id"), F.col("text").cast("string").alias("text"))
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
+def benchmark_overlap(docs: DataFrame, items: DataFrame, least: int = LEAST_MATCH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """(doc_id, n_words, n_hit, item_ids) of every row of `docs`: the number of its words inside any
+    of the matches that `benchmark_matches` lists, and the items these are with. Matches are summed
+    up as they are found, so memory grows with the words and items, not with their pairs."""
+    docs, items, kind = _columns(docs, items)
     blocks = benchmark_blocks(items, least, block_bytes)
-    if len(blocks) == 1:
-        return _found(docs, blocks[0], kind).drop("row")
-    docs = pinned(docs)
-    found = reduce(DataFrame.unionByName, [_found(docs, block, kind) for block in blocks])
-    return found.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("matches"))).alias("matches")
-    ).drop("row")
-
-
-def covered_words(matches: Column) -> Column:
-    """Number of document words inside any match."""
-    spans = F.array_sort(F.transform(matches, lambda m: F.struct(m.doc_word.alias("a"), (m.doc_word + m.length).alias("b"))))
-    start = F.struct(F.lit(0).cast("bigint").alias("end"), F.lit(0).cast("bigint").alias("n"))
-    return F.aggregate(
-        spans,
-        start,
-        lambda s, m: F.struct(
-            F.greatest(s.end, m.b).alias("end"), (s.n + F.greatest(F.lit(0), m.b - F.greatest(s.end, m.a))).alias("n")
-        ),
-        lambda s: s.n,
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j, data, offsets in text_slices(batch.column(1)):
+                words = find_words(data, offsets, ALNUM_FOLDED)
+                depth = np.zeros(len(words.hash) + 1, np.int64)  # matches that begin less those that end
+                texts, names = [np.zeros(0, np.int64)], [pa.array([], pa.int64() if kind == "bigint" else pa.string())]
+                for benchmark in (block.value for block in blocks):
+                    size, pairs = max(1, len(benchmark.ids)), np.zeros(0, np.int64)
+                    for x, y, length in longest_matches(benchmark, words):
+                        depth += np.bincount(x, minlength=len(depth)) - np.bincount(x + length, minlength=len(depth))
+                        pairs = np.union1d(pairs, words.text[x] * size + benchmark.item[y])
+                    texts.append(pairs // size)
+                    names.append(pa.array(benchmark.ids, names[0].type).take(pa.array(pairs % size)))
+                texts = np.concatenate(texts)
+                order = np.argsort(texts, kind="stable")
+                bounds = np.searchsorted(texts[order], np.arange(j - i + 1)).astype(np.int32)
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch.column(0).slice(i, j - i),
+                        "n_words": pa.array(np.diff(words.first)),
+                        "n_hit": pa.array(sums_by(words.first, np.cumsum(depth)[:-1] > 0)),
+                        "item_ids": pa.ListArray.from_arrays(pa.array(bounds), pa.concat_arrays(names).take(pa.array(order))),
+                    }
+                )
+
+    return docs.mapInArrow(run, f"doc_id bigint, n_words bigint, n_hit bigint, item_ids array<{kind}>")
 
 
 def without_benchmark_text(docs: DataFrame, items: DataFrame, least: int = LEAST_MATCH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """`docs`, all columns, without the rows whose text has a match with the benchmark."""
-    schema = docs.schema
-    for block in benchmark_blocks(items, least, block_bytes):
+    blocks = benchmark_blocks(items, least, block_bytes)
 
-        def run(batches: Iterator[pa.RecordBatch], block: Broadcast = block) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for i, j, data, offsets in text_slices(batch.column("text")):
-                    words = find_words(data, offsets, ALNUM_FOLDED)
-                    clean = np.ones(j - i, np.bool_)
-                    clean[words.text[longest_matches(block.value, words)[0]]] = False
-                    yield batch.slice(i, j - i).filter(pa.array(clean))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j, data, offsets in text_slices(batch.column("text")):
+                words = find_words(data, offsets, ALNUM_FOLDED)
+                clean = np.ones(j - i, np.bool_)
+                for block in blocks:
+                    for x, _, _ in longest_matches(block.value, words):
+                        clean[words.text[x]] = False
+                yield batch.slice(i, j - i).filter(pa.array(clean))
 
-        docs = docs.mapInArrow(run, schema)
-    return docs
+    return docs.mapInArrow(run, docs.schema)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands word for word in the benchmark, and in which items."""
-    found = benchmark_matches(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
-    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m.item_id.cast("string"))))
+    found = benchmark_overlap(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("item_ids", lambda item: item.cast("string"))))
     return found.select(
         "doc_id",
         "n_words",
-        covered_words(F.col("matches")).alias("n_hit"),
+        "n_hit",
         F.size(items).cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
-        (F.size("matches") > 0).alias("contaminated"),
+        (F.col("n_hit") > 0).alias("contaminated"),
     )
