@@ -15,9 +15,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,11 +35,13 @@ SIEVE_BITS = 1 << 25
 #: Leading pairs with at least 1 / HOT of all words are dealt out; there are at most 2 * HOT of them.
 HOT = 4096
 #: Words whose suffixes are sorted together.
-BUCKET_WORDS = 1_000_000
+BUCKET_WORDS = 500_000
+#: Words with a two-byte code; the table that finds them has four times as many cells.
+COMMON = (1 << 16) - 1
 #: Suffixes packed into one row between tasks.
 PACKED = 64
 #: Bytes of text whose equal suffixes become one row.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _U = np.uint64
 _BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
@@ -92,9 +96,43 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * _U(3) + mix(second))
 
 
-def _suffixes(sieve: np.ndarray, hot: np.ndarray, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (bucket, packed): runs of up to PACKED suffixes of a slice, each as four ids, 0 standing for
-    no word, and a count. Those of hot pairs get buckets of their own, numbered from `buckets` on."""
+class Codes(NamedTuple):
+    """Two-byte codes from 1 on for the most frequent words: by cell of the table, and the id of each
+    code. Of words with the same cell only one has a code; the others keep their ids."""
+
+    cells: np.ndarray
+    ids: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray) -> Codes:
+        cells = np.zeros(4 * (COMMON + 1), np.uint16)
+        cells[(ids % _U(len(cells))).astype(np.int64)] = np.arange(1, len(ids) + 1)
+        return cls(cells, np.append(_U(0), ids))
+
+    def shorten(self, ids: np.ndarray) -> np.ndarray:
+        code = self.cells[(ids % _U(len(self.cells))).astype(np.int64)]
+        return np.where(self.ids[code] == ids, code, ids)
+
+    def restore(self, ids: np.ndarray) -> np.ndarray:
+        common = ids <= COMMON
+        return np.where(common, self.ids[np.where(common, ids, 0).astype(np.int64) % len(self.ids)], ids)
+
+
+def _runs(bucket: np.ndarray, suffixes: np.ndarray) -> pa.RecordBatch:
+    """Rows (bucket, bytes per number, packed) from suffixes sorted by bucket."""
+    place = np.arange(len(bucket))
+    new = np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)]
+    at = np.flatnonzero(new | ((place - np.maximum.accumulate(np.where(new, place, 0))) % PACKED == 0))
+    offsets = (np.append(at, len(bucket)) * suffixes.strides[0]).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(suffixes)])
+    width = np.full(len(at), suffixes.itemsize, np.int32)
+    return pa.record_batch({"bucket": bucket[at].astype(np.int64), "width": width, "packed": packed})
+
+
+def _suffixes(sieve: np.ndarray, hot: np.ndarray, codes: Codes, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (bucket, width, packed): runs of up to PACKED suffixes of a slice, each as four words, 0
+    standing for none, and a count. Suffixes of common words take two bytes a number. Those of hot pairs
+    get buckets of their own, numbered from `buckets` on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, words, ids, joined in _word_slices(batches):
@@ -116,14 +154,11 @@ def _suffixes(sieve: np.ndarray, hot: np.ndarray, buckets: int) -> Callable[[Ite
             pairs, rest = pairs[first], rest[first]
             bucket = np.where(np.isin(pairs, hot), _U(buckets) + rest % _U(buckets), pairs % _U(buckets))
             order = np.argsort(bucket, kind="stable")
-            bucket, first, n = bucket[order], first[order], n[order]
-            packed = np.stack([column[first] for column in columns] + [n.astype(_U)], axis=1)
-            place = np.arange(len(bucket))
-            new = np.append(True, bucket[1:] != bucket[:-1])
-            at = np.flatnonzero(new | ((place - np.maximum.accumulate(np.where(new, place, 0))) % PACKED == 0))
-            offsets = (np.append(at, len(bucket)) * packed.strides[0]).astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
-            yield pa.record_batch({"bucket": bucket[at].astype(np.int64), "packed": packed})
+            bucket, first = bucket[order], first[order]
+            packed = np.stack([codes.shorten(column[first]) for column in columns] + [n[order].astype(_U)], axis=1)
+            narrow = (packed <= COMMON).all(axis=1)
+            yield _runs(bucket[narrow], packed[narrow].astype(np.uint16))
+            yield _runs(bucket[~narrow], packed[~narrow])
 
     return run
 
@@ -157,11 +192,13 @@ def frequent_prefixes(suffixes: list[np.ndarray], weight: np.ndarray, least: int
     return found
 
 
-def _count_phrases(least: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count_phrases(least: int, codes: Codes, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, ["bucket"]):
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                packed = np.frombuffer(b"".join(table.column("packed").slice(a, b - a).to_pylist()), _U)
+                group = table.slice(a, b - a)
+                narrow, wide = (group.filter(pc.equal(group.column("width"), k)).column("packed").to_pylist() for k in (2, 8))
+                packed = np.concatenate([np.frombuffer(b"".join(narrow), np.uint16).astype(_U), np.frombuffer(b"".join(wide), _U)])
                 *own, weight = packed.reshape(-1, LONGEST + 1).T.copy()
                 weight, enough = weight.astype(np.int64), 1
                 if table.column("bucket")[a].as_py() < buckets:  # all suffixes of each leading pair are here: give up the rare pairs
@@ -172,7 +209,8 @@ def _count_phrases(least: int, buckets: int) -> Callable[[Iterator[pa.RecordBatc
                 for length in range(2, LONGEST + 1):
                     if found[length - 1]:
                         rows, counts = np.array(found[length - 1], np.int64).T
-                        words = np.stack([column[rows] for column in own[:length]], axis=1).reshape(-1).view(np.int64)
+                        words = np.stack([column[rows] for column in own[:length]], axis=1).reshape(-1)
+                        words = codes.restore(words).view(np.int64)
                         first = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * length)
                         yield pa.record_batch({"words": pa.ListArray.from_arrays(first, pa.array(words)), "a": pa.array(counts)})
 
@@ -202,12 +240,14 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     marks = marks.groupBy("at").agg(F.bit_or("bits").cast("short").alias("bits")).toArrow()
     sieve = np.zeros(SIEVE_BITS // 8, np.uint8)
     sieve[marks.column(0).to_numpy()] = marks.column(1).to_numpy()
+    common = words.orderBy(F.desc("n"), "id").limit(COMMON).select("id").toArrow()
+    codes = Codes.of(common.column(0).to_numpy().view(_U))
     suffixes = texts.mapInArrow(
-        _suffixes(sieve, np.array([r.id for r in hot], np.int64).view(_U), buckets),
-        "bucket bigint, packed binary",
+        _suffixes(sieve, np.array([r.id for r in hot], np.int64).view(_U), codes, buckets),
+        "bucket bigint, width int, packed binary",
     )
     sorted_ = suffixes.repartition("bucket").sortWithinPartitions("bucket")
-    phrases = sorted_.mapInArrow(_count_phrases(least, buckets), "words array<bigint>, a bigint")
+    phrases = sorted_.mapInArrow(_count_phrases(least, codes, buckets), "words array<bigint>, a bigint")
     return words, pinned(phrases.groupBy("words").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
 
 
