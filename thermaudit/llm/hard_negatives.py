@@ -148,7 +148,7 @@ def _first_by_score(points: DataFrame, anchors: DataFrame, parts: int, blocks: i
         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
         F.pmod(F.xxhash64("anchor"), F.lit(blocks)).cast("int").alias("block"),
         "vec_id", "label", "vector", "anchor", "ranges",
-    )
+    )
     offered = points.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     tasks = offered.unionByName(asked, allowMissingColumns=True).repartition("part", "block").sortWithinPartitions("part", "block")
     found = tasks.mapInArrow(_search(same, most), "anchor bigint, place bigint, found bigint, score bigint")
@@ -184,7 +184,7 @@ def hard_negatives(
     points = points.select(
         F.col("vec_id").cast("bigint").alias("vec_id"), F.col("label").cast("bigint").alias("label"),
         step.alias("vector"), F.coalesce(is_anchor, F.lit(False)).alias("asks"),
-    )
+    )
     points = pinned(points)
     rows, asking = points.agg(F.count("*"), F.count_if("asks")).first()
     parts = max(-(-rows // task_rows), points.sparkSession.sparkContext.defaultParallelism)
