@@ -74,14 +74,71 @@ def near_copies(seed=3):
     return texts
 
 
-@pytest.mark.parametrize("part_elements", [near_duplicates.PART_ELEMENTS, 60])
-def test_groups_equal_those_of_all_pairs(documents, part_elements):
+@pytest.mark.parametrize("part_elements, part_members", [(near_duplicates.PART_ELEMENTS, near_duplicates.PART_MEMBERS), (60, 2)])
+def test_groups_equal_those_of_all_pairs(documents, part_elements, part_members):
     texts = near_copies()
-    rows = near_duplicates.duplicate_groups(documents(texts), 3, 85, part_elements).collect()
+    rows = near_duplicates.duplicate_groups(documents(texts), 3, 85, part_elements, part_members).collect()
     assert {r.doc_id: r.component_id for r in rows} == brute_groups(texts, 3, 85)
     assert {r.doc_id: r.n_shingles for r in rows} == {i: len(s) for i, s in brute_sets(texts, 3).items()}
 
 
+def signed(spark, sets, percent):
+    """Classes of sets of numbers, as they enter the search for candidates."""
+    first = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    elements = near_duplicates.mix(np.concatenate([np.sort(s) for s in sets]).astype(np.uint64))
+    signature = near_duplicates.super_minhash(first, elements, near_duplicates.BAND_ROWS * near_duplicates.bands_for(percent))
+    keys, bits = (x.view(np.int64).tolist() for x in (near_duplicates.band_keys(signature), near_duplicates.sketches(signature)))
+    return spark.createDataFrame(list(zip(range(len(sets)), keys, bits)), "doc_id bigint, bands array<bigint>, sketch array<bigint>")
+
+
+@pytest.mark.parametrize("part_members", [near_duplicates.PART_MEMBERS, 3])
+def test_a_shared_footer_makes_no_candidates(spark, part_members):
+    footer = np.arange(100)
+    unlike = [np.concatenate([footer, 10**6 + 135 * k + np.arange(135)]) for k in range(600)]
+    copies = [np.concatenate([footer, 10**7 + np.arange(135 - k)]) for k in range(20)]
+    classes = signed(spark, unlike + copies, 80)
+    links = near_duplicates.candidate_links(classes, 80, part_members)
+    groups = {r.node: r.component for r in components.connected_components(links).collect()}
+    assert groups == {k: 600 for k in range(600, 620)}
+    bands = classes.where("doc_id < 600").selectExpr("explode(bands) AS band").groupBy("band").count()
+    assert bands.where("count > 1").agg({"count": "sum"}).first()[0] > 50  # the unlike texts do meet in bands
+
+
+def test_sketches_of_similar_sets_are_rarely_told_apart():
+    rng = np.random.default_rng(4)
+    for percent in (80, 85):
+        positions, most = near_duplicates.BAND_ROWS * near_duplicates.bands_for(percent), near_duplicates.most_different_bits(percent)
+        own, shared = 100 - percent, 2 * percent  # each pair shares `shared` elements and adds `own` twice
+        sets = [rng.integers(0, 2**63, shared + 2 * own, np.uint64) for _ in range(400)]
+        pairs = [np.concatenate([s[:shared], part]) for s in sets for part in np.split(s[shared:], 2)]
+        first = np.concatenate([[0], np.cumsum([len(s) for s in pairs])])
+        bits = near_duplicates.sketches(near_duplicates.super_minhash(first, np.concatenate(pairs), positions))
+        assert np.bitwise_count(bits[::2] ^ bits[1::2]).sum(axis=1).max() <= most < positions / 4
+
+
+@pytest.mark.parametrize("halves", [False, True])
+def test_spanning_links_join_what_all_pairs_join(halves):
+    rng = np.random.default_rng(9)
+    for _ in range(50):
+        n = 30
+        like = rng.random((n, n)) < 0.05
+        like |= like.T
+        left = rng.random(n) < 0.5 if halves else np.ones(n, np.bool_)
+        right = ~left if halves else left
+        links = near_duplicates.spanning_links(left, right, lambda i, others: like[i, others])
+        allowed = like & ((left[:, None] & right) | (right[:, None] & left))
+        assert all(allowed[i, k] for i, k in links)
+
+        def groups(pairs):
+            name = list(range(n))
+            for i, k in pairs:
+                name = [min(name[i], name[k]) if x in (name[i], name[k]) else x for x in name]
+            return name
+
+        assert groups(links) == groups(zip(*np.nonzero(allowed)))
+        assert len(links) == n - len(set(groups(links)))
+
+
 def test_one_document_of_each_group_stays(documents):
     texts = near_copies(5)
     kept = near_duplicates.without_near_duplicates(documents(texts).union(documents({3: "word"})))

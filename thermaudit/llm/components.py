@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from thermaudit.llm.tables import pinned
 
 
+#: Nodes with more than one in so many of all rows are joined by broadcast; there are fewer than this.
+HOT_NODES = 5000
+
+
+def _with_root(rows: DataFrame, total: int) -> DataFrame:
+    """`rows` (node, low) and the smallest `low` of their node, or the node if that is smaller, as
+    `root`. Nodes with a large share of the `total` rows are looked up where their rows lie, so
+    that no task gets all rows of a node; their number is bounded whatever the size."""
+    roots = rows.groupBy("node").agg(F.least(F.min("low"), F.col("node")).alias("root"), F.count("*").alias("n"))
+    hot = F.broadcast(roots.where(F.col("n") > total / HOT_NODES).select("node", F.col("root").alias("hot_root")))
+    marked = rows.join(hot, "node", "left")
+    found = marked.where("hot_root is not null").select("node", "low", F.col("hot_root").alias("root"))
+    others = marked.where("hot_root is null").select("node", "low").join(roots.select("node", "root"), "node")
+    return found.unionByName(others)
+
+
 def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first())
 
@@ -19,7 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round points every node's larger neighbours, then the node itself, at the smallest
     neighbour, which joins the trees of a union-find in parallel. The links become stars after
     a number of rounds that grows with the logarithm of the longest path. Minima are combined
-    before shuffling, so a node with very many links costs one row per task.
+    before shuffling and sent to the links of nodes that have very many, so those links stay
+    spread over the tasks.
     """
     a, b = (F.col(c) for c in links.columns)
     links = pinned(
@@ -28,12 +45,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _state(links)
     while state[0]:
         both = links.unionByName(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
-        smallest = both.groupBy("node").agg(F.least(F.min("low"), F.col("node")).alias("root"))
-        large = (
-            both.where("low > node").join(smallest, "node").select(F.col("low").alias("node"), F.col("root").alias("low"))
-        ).distinct()
+        large = _with_root(both, 2 * state[0]).where("low > node")
+        large = large.select(F.col("low").alias("node"), F.col("root").alias("low")).distinct()
         smallest = large.groupBy("node").agg(F.min("low").alias("root"))
-        small = large.join(smallest, "node").where("low != root").select(F.col("low").alias("node"), F.col("root").alias("low"))
+        small = _with_root(large, state[0]).where("low != root").select(F.col("low").alias("node"), F.col("root").alias("low"))
         links = pinned(small.unionByName(smallest.withColumnRenamed("root", "low")).distinct())
         before, state = state, _state(links)
         if before == state:

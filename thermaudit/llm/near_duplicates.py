@@ -10,10 +10,15 @@ the document with the smallest id is kept.
    over all positions, which lowers the variance against independent hashes, and an element
    stops at the first rank that can no longer lower any position.
 2. Documents with equal sets become one class, whatever their number.
-3. Classes sharing a band of their signatures fall into one family (connected components).
-4. Within families, full sets are compared exactly. Families beyond a task's size are cut into
-   parts and every two parts compared in a task of their own, so no pair is missed and no
-   candidate list is ever written; only links that join two groups are returned.
+3. Classes sharing a band of their signatures are compared by sketches, one bit for each signature
+   value. Those whose sketches agree as often as similar sets' do fall into one family (connected
+   components). Texts that share only a footer meet in some bands, but not in a family.
+4. Within families, full sets are compared exactly.
+
+Both comparisons follow links outwards and compare only with members not reached yet, so a group of
+copies costs one pass, not one for each member. Bands and families beyond a task's size are cut into
+parts and every two parts compared in a task of their own, so no pair is missed and no candidate
+list is ever written; only links that join two groups are returned.
 """
 
 from __future__ import annotations
@@ -36,6 +41,8 @@ BAND_ROWS = 6
 MISSED = 1e-5
 #: Elements of the sets that one comparison task gets from each of its two parts.
 PART_ELEMENTS = 1_000_000
+#: Members of a band whose sketches one comparison task gets from each of its two parts.
+PART_MEMBERS = 1 << 16
 
 _U = np.uint64
 
@@ -118,6 +125,25 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """The lowest bit of every signature value, in rows of whole 64-bit words. Equal values agree
+    always, others half of the time."""
+    bits = np.packbits((signature & 1).astype(np.uint8), axis=1)
+    out = np.zeros((len(bits), -(-bits.shape[1] // 8) * 8), np.uint8)
+    out[:, : bits.shape[1]] = bits
+    return out.view(_U)
+
+
+def most_different_bits(percent: int) -> int:
+    """Sketches of two texts at the threshold differ in more bits with a probability of MISSED at most."""
+    n, chance = BAND_ROWS * bands_for(percent), (100 - percent) / 200
+    beyond, bits = 1.0, -1
+    while beyond > MISSED:
+        bits += 1
+        beyond -= math.comb(n, bits) * chance**bits * (1 - chance) ** (n - bits)
+    return bits
+
+
 def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values))
 
@@ -129,7 +155,8 @@ def _describe(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], I
         for batch in batches:
             for i, j, data, offsets in text_slices(batch.column(1)):
                 first, elements = shingle_sets(data, offsets, size)
-                keys = band_keys(super_minhash(first, elements, positions))
+                signature = super_minhash(first, elements, positions)
+                keys, bits = band_keys(signature), sketches(signature)
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column(0).slice(i, j - i),
@@ -137,6 +164,7 @@ def _describe(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], I
                         "print_a": pa.array(sums_by(first, mix(elements)).view(np.int64)),
                         "print_b": pa.array(sums_by(first, mix(elements ^ _U(0x5851F42D4C957F2D))).view(np.int64)),
                         "bands": _lists(keys.reshape(-1), np.arange(len(keys) + 1) * keys.shape[1]),
+                        "sketch": _lists(bits.reshape(-1).view(np.int64), np.arange(len(bits) + 1) * bits.shape[1]),
                     }
                 )
 
@@ -182,60 +210,135 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         yield table, bounds(table)
 
 
-def _find(parent: list[int], i: int) -> int:
-    while parent[i] != i:
-        parent[i] = parent[parent[i]]
-        i = parent[i]
-    return i
+def spanning_links(left: np.ndarray, right: np.ndarray, alike: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join all members connected by pairs of one of `left` and one of `right` (masks)
+    that are alike. `alike(i, others)` tells which of `others` are alike i."""
+    rest, out = np.flatnonzero(left | right), []
+    while len(rest):
+        reached, rest = [int(rest[0])], rest[1:]
+        while reached and len(rest):
+            i = reached.pop()
+            met = np.flatnonzero((left[i] & right[rest]) | (right[i] & left[rest]))
+            found = met[alike(i, rest[met])]
+            new = rest[found].tolist()
+            out += [(i, k) for k in new]
+            reached += new
+            rest = np.delete(rest, found)
+    return out
 
 
 def linked_sets(first: np.ndarray, elements: np.ndarray, percent: int, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
-    """Links that join the groups of sets with a Jaccard similarity of `percent` / 100 or more.
-    Compares each set of `left` with the later ones of `right` on their full elements, but for
-    sets already in one group."""
+    """Links that join the groups of sets with a Jaccard similarity of `percent` / 100 or more,
+    between sets of `left` and of `right`, found on their full elements."""
     sizes = np.diff(first)
     universe, ids = np.unique(elements, return_inverse=True)
     mark = np.zeros(len(universe), np.int32)
-    parent, out = list(range(len(sizes))), []
-    for i in np.flatnonzero(left).tolist():
-        others = i + 1 + np.flatnonzero(right[i + 1 :]) if left[i] and right[i] else np.flatnonzero(right)
-        others = others[(100 * sizes[others] >= percent * sizes[i]) & (100 * sizes[i] >= percent * sizes[others])]
-        if not len(others):
-            continue
-        own = ids[first[i] : first[i + 1]]
-        mark[own] = 1
-        a, b = others[0], others[-1] + 1
-        shared = sums_by(first[a : b + 1] - first[a], mark[ids[first[a] : first[b]]])[others - a]
-        mark[own] = 0
-        for k in others[100 * shared >= percent * (sizes[i] + sizes[others] - shared)].tolist():
-            x, y = _find(parent, i), _find(parent, k)
-            if x != y:
-                parent[max(x, y)] = min(x, y)
-                out.append((i, k))
-    return out
+
+    def alike(i: int, others: np.ndarray) -> np.ndarray:
+        out = (100 * sizes[others] >= percent * sizes[i]) & (100 * sizes[i] >= percent * sizes[others])
+        near = others[out]
+        if len(near):
+            a, b, total = near[0], near[-1] + 1, sizes[near].sum()
+            if 2 * total >= first[b] - first[a]:  # most of the range: counting all of it is faster
+                own_first, rows, at = first[a : b + 1] - first[a], ids[first[a] : first[b]], near - a
+            else:
+                own_first, at = np.concatenate([[0], np.cumsum(sizes[near])]), slice(None)
+                rows = np.concatenate([ids[first[k] : first[k + 1]] for k in near.tolist()])
+            own = ids[first[i] : first[i + 1]]
+            mark[own] = 1
+            shared = sums_by(own_first, mark[rows])[at]
+            mark[own] = 0
+            out[out] = 100 * shared >= percent * (sizes[i] + sizes[near] - shared)
+        return out
+
+    return spanning_links(left, right, alike)
+
+
+def _pairs(ids: np.ndarray, links: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    a, b = (np.concatenate([link[k] for link in links]).astype(np.int64) for k in (0, 1))
+    return pa.record_batch({"a": pa.array(ids[a]), "b": pa.array(ids[b])})
+
+
+def _values(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """(offsets, values) of a column of lists."""
+    lists = table.column(name).combine_chunks()
+    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+    return lists.offsets.to_numpy(), lists.values.to_numpy()
+
+
+def _compare_sketches(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between members of a band whose sketches differ in `most` bits at most."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, ["band", "left", "right"]):
+            ids, part, to_left, to_right = (table.column(k).to_numpy() for k in ("doc_id", "part", "left", "right"))
+            first, values = _values(table, "sketch")
+            bits = values[first[0] : first[-1]].view(_U).reshape(len(ids), -1)
+            low, size = bounds[0], np.diff(bounds)
+            head = np.repeat(bounds[:-1], size)
+            rows = np.arange(low, bounds[-1])
+            near = np.bitwise_count(bits[rows] ^ bits[head]).sum(axis=1) <= most
+            # Usually all members are like the first one, which settles the band at once.
+            settled = np.logical_and.reduceat(near, bounds[:-1] - low) & (to_left == to_right)[bounds[:-1]]
+            star = np.repeat(settled, size) & (rows != head)
+            links = [(head[star], rows[star])]
+            for a, b in zip(bounds[:-1][~settled].tolist(), bounds[1:][~settled].tolist()):
+                own = bits[a:b]
+                found = spanning_links(
+                    part[a:b] == to_left[a],
+                    part[a:b] == to_right[a],
+                    lambda i, others, own=own: np.bitwise_count(own[others] ^ own[i]).sum(axis=1) <= most,
+                )
+                if found:
+                    links.append(tuple(np.array(found).T + a))
+            yield _pairs(ids, links)
+
+    return run
 
 
-def _compare(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _compare_sets(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, ["family", "left", "right"]):
             ids, part, to_left, to_right = (table.column(k).to_numpy() for k in ("doc_id", "part", "left", "right"))
-            lists = table.column("elements").combine_chunks()
-            lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-            first, elements = lists.offsets.to_numpy(), lists.values.to_numpy()
-            found: list[tuple[int, int]] = []
-            for a, b in zip(bounds[:-1], bounds[1:]):
+            first, elements = _values(table, "elements")
+            links = []
+            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 if b - a > 1:
                     own = first[a : b + 1]
-                    links = linked_sets(own - own[0], elements[own[0] : own[-1]], percent, part[a:b] == to_left[a], part[a:b] == to_right[a])
-                    found += [(ids[a + i], ids[a + k]) for i, k in links]
-            if found:
-                x, y = np.array(found, np.int64).T
-                yield pa.record_batch({"a": pa.array(x), "b": pa.array(y)})
+                    found = linked_sets(own - own[0], elements[own[0] : own[-1]], percent, part[a:b] == to_left[a], part[a:b] == to_right[a])
+                    if found:
+                        links.append(tuple(np.array(found).T + a))
+            if links:
+                yield _pairs(ids, links)
 
     return run
 
 
-def duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, part_elements: int = PART_ELEMENTS) -> DataFrame:
+def _part_pairs(rows: DataFrame, group: str, values: str) -> DataFrame:
+    """`rows` (doc_id, `group`, parts, `values`) dealt so that every two parts of a group meet in one
+    task, sorted by group and pair of parts."""
+    pair = ("part", "other")
+    dealt = (
+        rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+        .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+        .select("doc_id", group, "part", F.least(*pair).alias("left"), F.greatest(*pair).alias("right"), values)
+    )
+    return dealt.repartition(group, "left", "right").sortWithinPartitions(group, "left", "right", "doc_id")
+
+
+def candidate_links(classes: DataFrame, percent: int, part_members: int = PART_MEMBERS) -> DataFrame:
+    """(a, b): links that connect all `classes` (doc_id, bands, sketch) that share a band and
+    have sketches as alike as those of sets with a similarity of `percent` / 100."""
+    keyed = classes.select("doc_id", F.explode("bands").alias("band"))
+    shared = keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = shared.select("band", F.ceil(F.col("n") / F.lit(part_members)).alias("parts"))
+    met = keyed.join(shared, "band").join(classes.select("doc_id", "sketch"), "doc_id")
+    return _part_pairs(met, "band", "sketch").mapInArrow(_compare_sketches(most_different_bits(percent)), "a bigint, b bigint")
+
+
+def duplicate_groups(
+    docs: DataFrame, size: int = 5, percent: int = 80, part_elements: int = PART_ELEMENTS, part_members: int = PART_MEMBERS
+) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of `docs` (reads doc_id and text).
 
     Words are runs without ASCII white space, A-Z read as a-z; shingles are `size` words long.
@@ -247,18 +350,17 @@ def duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, part_ele
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = pinned(
         docs.mapInArrow(
-            _describe(size, percent), "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>"
+            _describe(size, percent),
+            "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>, sketch array<bigint>",
         )
     )
     prints = ["n_shingles", "print_a", "print_b"]
     classes = pinned(
         described.where("n_shingles > 0 and doc_id is not null")
         .groupBy(*prints)
-        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     )
-    keyed = classes.select("doc_id", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    families = connected_components(keyed.join(shared.select("band", "low"), "band").select("doc_id", "low"))
+    families = connected_components(candidate_links(classes, percent, part_members))
     families = pinned(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")))
     parts = (
         families.join(classes.select("doc_id", "n_shingles"), "doc_id")
@@ -267,18 +369,11 @@ def duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, part_ele
     )
     members = docs.join(families.join(parts, "family"), "doc_id").select("doc_id", "text", "family", "parts")
     sets = members.mapInArrow(_sets(size), "doc_id bigint, family bigint, parts bigint, elements array<bigint>")
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    tasks = (
-        sets.withColumn("part", part)
-        .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
-        .select("doc_id", "family", "part", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"), "elements")
-    )
-    grouped = tasks.repartition("family", "left", "right").sortWithinPartitions("family", "left", "right", "doc_id")
-    links = grouped.mapInArrow(_compare(percent), "a bigint, b bigint")
+    links = _part_pairs(sets, "family", "elements").mapInArrow(_compare_sets(percent), "a bigint, b bigint")
     groups = connected_components(links).withColumnRenamed("node", "class_id")
-    named = classes.withColumnRenamed("doc_id", "class_id").drop("bands").join(groups, "class_id", "left")
+    named = classes.withColumnRenamed("doc_id", "class_id").drop("bands", "sketch").join(groups, "class_id", "left")
     named = named.select(*prints, F.coalesce("component", "class_id").alias("component_id"))
-    return described.drop("bands").join(named, prints, "left").select(
+    return described.drop("bands", "sketch").join(named, prints, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
