@@ -77,3 +77,25 @@ def test_search_skips_boxes_that_cannot_matter():
         near = hard_negatives.best_in_ranges(counted, points[i], i, labels[i], True, [(-(1 << 62), 1 << 62)], 5)
         assert near == [sorted((-s, k) for k, s in enumerate(scores.tolist()) if k != i and labels[k] == labels[i])[:5]]
     assert len(opened) < 8 * len(tree.boxes[0]) / 4
+
+
+def test_anchors_meet_a_leaf_together():
+    rng = np.random.default_rng(5)
+    points = np.floor(rng.normal(0, 80, (1000, 16)))
+    labels = rng.integers(0, 3, 1000)
+    tree = hard_negatives.pack(points, np.arange(1000), labels)
+    opened = []
+
+    class Counted(np.ndarray):
+        def __getitem__(self, key):
+            opened.append(key)
+            return np.asarray(self)[key]
+
+    asks = np.arange(0, 1000, 5)
+    least, greatest = np.full((200, 1), -1e9), np.full((200, 1), 1e9)
+    found = hard_negatives.search(tree._replace(points=tree.points.view(Counted)), points[asks], asks, labels[asks], False, least, greatest, 3)
+    assert len(opened) <= len(tree.boxes[0])
+    scores = points[asks] @ points.T
+    for row, i in enumerate(asks.tolist()):
+        expected = sorted((-s, k) for k, s in enumerate(scores[row].tolist()) if labels[k] != labels[i])[:3]
+        assert list(zip((-found.score[found.anchor == row]).tolist(), found.id[found.anchor == row].tolist())) == expected

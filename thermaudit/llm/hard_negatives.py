@@ -3,14 +3,14 @@
 The vectors are dealt into parts by ranges of their first component. Each part is packed into an R-tree
 by sort-tile-recursion: sorted by one component, cut into slabs, each slab by the next component, until
 the tiles have the size of a leaf. A node's box bounds every component of the vectors below it, hence
-also their inner product with an anchor. The search opens the box with the highest bound first. It
-skips boxes whose bounds lie outside all wanted ranges of scores or strictly below the worst of the
-results found so far. All parts are searched for all anchors, in tasks of a bounded number of both.
+also their inner product with an anchor. The search opens the leaf with the highest bound first, for
+many anchors at once. An anchor skips boxes whose bounds lie outside all wanted ranges of scores or
+strictly below the worst of its results so far. All parts are searched for all anchors, in tasks of a
+bounded number of both.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -26,6 +26,8 @@ from thermaudit.llm.tables import pinned
 TASK_ROWS = 1 << 16
 #: Vectors of a leaf, and nodes below an inner node.
 LEAF, FANOUT = 64, 16
+#: Anchors that are searched for together.
+TOGETHER = 1 << 10
 #: Components are held within this bound, so that scores fit 64 bits.
 LARGEST = 1 << 27
 _ANY = (-(1 << 62), 1 << 62)
@@ -66,51 +68,95 @@ def pack(points: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> Tree:
     return Tree(points, ids[order], labels[order], boxes)
 
 
+class Found(NamedTuple):
+    """The vectors found: the row of the anchor, the place of the range, the score and the id."""
+
+    anchor: np.ndarray
+    place: np.ndarray
+    score: np.ndarray
+    id: np.ndarray
+
+
+def search(
+    tree: Tree, anchors: np.ndarray, anchor_ids: np.ndarray, labels: np.ndarray, same: bool,
+    least: np.ndarray, greatest: np.ndarray, most: int,
+) -> Found:
+    """For each anchor and each of its ranges of scores (a row of `least` and `greatest`), the first
+    `most` vectors in it, by falling score and rising id. Takes vectors of the anchor's label or, if
+    not `same`, of the other labels; never its id.
+
+    All anchors meet a leaf in one product of matrices, except those that its box rules out."""
+    count, places = least.shape
+    above, below = np.maximum(anchors, 0), np.minimum(anchors, 0)
+    to_low, to_high = np.concatenate([above, below], axis=1).T, np.concatenate([below, above], axis=1).T
+    floor, top = least.min(axis=1), greatest.max(axis=1)
+    nodes = np.arange(len(tree.boxes[-1]))
+    for level in range(len(tree.boxes) - 1, -1, -1):
+        low, high = tree.boxes[level][nodes] @ to_low, tree.boxes[level][nodes] @ to_high
+        fits = ((high >= floor) & (low <= top)).any(axis=1)
+        nodes, low, high = nodes[fits], low[fits], high[fits]
+        if level:
+            nodes = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
+            nodes = nodes[nodes < len(tree.boxes[level - 1])]
+
+    # One row per anchor and range; `worst` is the id of the last vector of a full row.
+    least, greatest = least.ravel().copy(), greatest.ravel()
+    worst, held = np.full(count * places, np.iinfo(np.int64).max), np.zeros(count * places, np.int64)
+    best, best_ids = np.zeros((count * places, most), anchors.dtype), np.zeros((count * places, most), np.int64)
+    for n in np.argsort(-high.max(axis=1), kind="stable") if len(nodes) else ():
+        asks = np.flatnonzero((high[n] >= floor) & (low[n] <= top))
+        if not len(asks):
+            continue
+        leaf = slice(nodes[n] * LEAF, (nodes[n] + 1) * LEAF)
+        scores, ids = anchors[asks] @ tree.points[leaf].T, tree.ids[leaf]
+        fits = (scores >= floor[asks, None]) & (scores <= top[asks, None])
+        fits &= ((tree.labels[leaf] == labels[asks, None]) == same) & (ids != anchor_ids[asks, None])
+        a, p = np.nonzero(fits)
+        rows = asks[a, None] * places + np.arange(places)
+        score, found = scores[a, p][:, None], ids[p][:, None]
+        fits = (score <= greatest[rows]) & ((score > least[rows]) | ((score == least[rows]) & (found < worst[rows])))
+        c, k = np.nonzero(fits)
+        if not len(c):
+            continue
+        changed = np.unique(rows[c, k])
+        old, slot = np.nonzero(np.arange(most) < held[changed, None])
+        row = np.concatenate([rows[c, k], changed[old]])
+        score = np.concatenate([score[c, 0], best[changed[old], slot]])
+        found = np.concatenate([found[c, 0], best_ids[changed[old], slot]])
+        order = np.lexsort((found, -score, row))
+        row, score, found = row[order], score[order], found[order]
+        rank = np.arange(len(row)) - np.searchsorted(row, row)
+        row, score, found, rank = (x[rank < most] for x in (row, score, found, rank))
+        best[row, rank], best_ids[row, rank] = score, found
+        held[changed] = np.bincount(np.searchsorted(changed, row), minlength=len(changed))
+        full = changed[held[changed] == most]
+        least[full], worst[full] = best[full, -1], best_ids[full, -1]
+        floor[full // places] = least.reshape(count, places)[full // places].min(axis=1)
+    row, slot = np.nonzero(np.arange(most) < held[:, None])
+    return Found(row // places, row % places, best[row, slot].astype(np.int64), best_ids[row, slot])
+
+
 def best_in_ranges(
     tree: Tree, anchor: np.ndarray, anchor_id: int, label: int, same: bool, ranges: list[tuple[int, int]], most: int
 ) -> list[list[tuple[int, int]]]:
-    """For each range of scores, (-score, id) of the first `most` vectors in it, by falling score and
-    rising id. Takes vectors of the anchor's label or, if not `same`, of the other labels; never its id."""
-    above, below = np.maximum(anchor, 0), np.minimum(anchor, 0)
-    signs = np.stack([np.concatenate([above, below]), np.concatenate([below, above])], axis=1)
-    least, greatest = (np.array(x)[:, None] for x in zip(*ranges))
-    found: list[list[tuple[int, int]]] = [[] for _ in ranges]
-    queue: list[tuple[float, float, int, int]] = []
-
-    def add(level: int, first: int, last: int) -> None:
-        low, high = (tree.boxes[level][first:last] @ signs).T
-        for i in np.flatnonzero(((high >= least) & (low <= greatest)).any(axis=0)).tolist():
-            heapq.heappush(queue, (-high[i], low[i], level, first + i))
-
-    add(len(tree.boxes) - 1, 0, FANOUT)
-    while queue:
-        high, low, level, node = heapq.heappop(queue)
-        if -high < least.min():
-            break  # so are all boxes left
-        if not ((-high >= least) & (low <= greatest)).any():
-            continue
-        if level:
-            add(level - 1, node * FANOUT, (node + 1) * FANOUT)
-            continue
-        leaf = slice(node * LEAF, (node + 1) * LEAF)
-        scores, ids = tree.points[leaf] @ anchor, tree.ids[leaf]
-        fits = ((tree.labels[leaf] == label) == same) & (ids != anchor_id)
-        fits = fits & (scores >= least) & (scores <= greatest)
-        for k in np.flatnonzero(fits.any(axis=1)).tolist():
-            best = found[k] + [(-int(s), i) for s, i in zip(scores[fits[k]].tolist(), ids[fits[k]].tolist())]
-            found[k] = sorted(best)[:most]
-            if len(found[k]) == most:
-                least[k] = -found[k][-1][0]
-    return found
-
-
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists of integers as rows of `width` columns; missing components are 0."""
+    """`search` for one anchor: (-score, id) of the vectors found in each range."""
+    least, greatest = (np.array([x], anchor.dtype) for x in zip(*ranges))
+    found = search(tree, anchor[None], np.array([anchor_id]), np.array([label]), same, least, greatest, most)
+    pairs = list(zip((-found.score).tolist(), found.id.tolist()))
+    return [[pair for pair, place in zip(pairs, found.place.tolist()) if place == k] for k in range(len(ranges))]
+
+
+def _lists(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The values of a column of lists, and the length of each list."""
     lists = pa.concat_arrays(column.chunks)
-    sizes = np.diff(lists.offsets.to_numpy())
-    out = np.zeros((len(lists), width), np.int64)
-    row = np.repeat(np.arange(len(lists)), sizes)
-    out[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = lists.flatten().to_numpy()
+    return lists.flatten(), np.diff(lists.offsets.to_numpy())
+
+
+def _matrix(values: pa.Array, sizes: np.ndarray, width: int, missing: int = 0) -> np.ndarray:
+    """Lists of integers as rows of `width` columns, filled up with `missing`."""
+    out = np.full((len(sizes), width), missing, np.int64)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    out[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = values.to_numpy()
     return out
 
 
@@ -122,20 +168,23 @@ def _search(same: bool, most: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
                 asks = group.column("anchor").is_valid().to_numpy()
                 if asks.all() or not asks.any():
                     continue
-                width = max(1, int(np.diff(pa.concat_arrays(group.column("vector").chunks).offsets.to_numpy()).max()))
-                vectors = _matrix(group.column("vector"), width)
+                values, sizes = _lists(group.column("vector"))
+                width = max(1, int(sizes.max()))
+                vectors = _matrix(values, sizes, width)
                 ids, labels = group.column("vec_id").to_numpy(), group.column("label").to_numpy()
                 if width * int(np.abs(vectors).max()) ** 2 < 1 << 53:
                     vectors = vectors.astype(np.float64)  # exact, and multiplied faster
                 tree = pack(vectors[~asks], ids[~asks], labels[~asks])
-                rows = []
-                anchors = group.filter(pa.array(asks)).select(["anchor", "ranges"]).to_pylist()
-                for i, ask in zip(np.flatnonzero(asks).tolist(), anchors):
-                    ranges = [(r["low"], r["high"]) for r in ask["ranges"]]
-                    for k, best in enumerate(best_in_ranges(tree, vectors[i], ids[i], labels[i], same, ranges, most)):
-                        rows += [(ask["anchor"], k, found, -score) for score, found in best]
-                if rows:
-                    columns = np.array(rows, np.int64).T
+                asking = group.filter(pa.array(asks))
+                anchors, ranges, sizes = asking.column("anchor").to_numpy(), *_lists(asking.column("ranges"))
+                # A missing range holds no score.
+                least = _matrix(ranges.field("low"), sizes, int(sizes.max()), _ANY[1]).astype(vectors.dtype)
+                greatest = _matrix(ranges.field("high"), sizes, int(sizes.max()), _ANY[0]).astype(vectors.dtype)
+                rows = np.flatnonzero(asks)
+                for i in range(0, len(rows), TOGETHER):
+                    some, k = rows[i : i + TOGETHER], slice(i, i + TOGETHER)
+                    found = search(tree, vectors[some], ids[some], labels[some], same, least[k], greatest[k], most)
+                    columns = (anchors[k][found.anchor], found.place, found.id, found.score)
                     yield pa.record_batch(dict(zip(("anchor", "place", "found", "score"), map(pa.array, columns))))
 
     return run
@@ -150,7 +199,9 @@ def _first_by_score(points: DataFrame, anchors: DataFrame, parts: int, blocks: i
         "vec_id", "label", "vector", "anchor", "ranges",
     )
     offered = points.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    tasks = offered.unionByName(asked, allowMissingColumns=True).repartition("part", "block").sortWithinPartitions("part", "block")
+    # The work of a task is the product of its sides: by their size alone, few tasks would do it all.
+    tasks = offered.unionByName(asked, allowMissingColumns=True)
+    tasks = tasks.repartitionById(parts * blocks, F.col("part") * blocks + F.col("block")).sortWithinPartitions("part", "block")
     found = tasks.mapInArrow(_search(same, most), "anchor bigint, place bigint, found bigint, score bigint")
     order = Window.partitionBy("anchor", "place").orderBy(F.desc("score"), "found")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
