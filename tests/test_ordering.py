@@ -76,3 +76,27 @@ def test_running_sum_matches_prefix_sums(spark, rows):
             total += i % 3
             expected[i] = total
     assert got == expected
+
+
+def test_groups_too_large_for_a_task_are_ordered_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "GROUP_ROWS", 5)
+    rows = [(g, i // 3, i, i if i % 4 else None) for g, n in (("a", 40), (None, 30), ("b", 4)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, k int, i long, v long").repartition(3)
+    order = [F.col("k").asc(), F.col("i").asc()]
+    previous = {(r["g"], r["i"]): r["prev_i"] for r in ordering.with_previous(df, ["g"], order, ["i"]).collect()}
+    assert previous == {(g, i): i - 1 if i else None for g, _, i, _ in rows}
+    sums = {(r["g"], r["i"]): r["s"] for r in ordering.running_sum(df, "i", order, ["g"], "s").collect()}
+    assert sums == {(g, i): i * (i + 1) // 2 for g, _, i, _ in rows}
+    known = {(r["g"], r["i"]): r["last_known"] for r in ordering.last_known(df, "v", order, ["g"]).collect()}
+    assert known == {(g, i): v if v is not None else (i - 1 if i else None) for g, _, i, v in rows}
+
+
+def _exchanges(frame):
+    return frame._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_numbered_and_summed_rows_move_once(spark):
+    df = spark.range(2000).selectExpr("id % 7 as g", "id as i", "repeat('x', 20) as text")
+    numbered = ordering.number_rows(df, ["i"], ["g"])
+    assert "hashpartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert _exchanges(ordering.running_sum(df, "i", ["i"], ["g"])) == 1

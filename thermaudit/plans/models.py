@@ -21,6 +21,7 @@ from thermaudit.functions.grading import CLASS_NAMES
 from thermaudit.operators.ordering import running_sum
 from thermaudit.plans.fleet import consecutive_observations
 from thermaudit.plans.grades import add_grades, graded_fleet_rows
+from thermaudit.session import materialize
 from thermaudit.sources.tables import InspectionTables
 
 # Share of defects (by a fixed hash of their id) held out to measure a model.
@@ -93,8 +94,9 @@ def next_severity_model(rows: DataFrame) -> DataFrame:
     order = [F.col("started_at").asc(), F.col("step_id").asc()]
     columns = [c for c in _HISTORY if c != "serious_so_far"]
     rows = running_sum(dated.select("defect_id", "_serious", *columns), "_serious", order, ["defect_id"], "serious_so_far")
-    pairs = consecutive_observations(rows, list(_HISTORY)).filter(F.col("prev_step_id").isNotNull())
-    pairs = _features(pairs, "prev_").withColumns(
+    # Read by every pass of the training below.
+    rows = materialize(consecutive_observations(rows, list(_HISTORY)))
+    pairs = _features(rows.filter(F.col("prev_step_id").isNotNull()), "prev_").withColumns(
         {
             "f_gap": F.datediff(F.to_date("started_at"), F.to_date("prev_started_at")).cast("double"),
             "label": (F.col("criticality_numeric") - 1).cast("double"),
@@ -114,8 +116,7 @@ def next_severity_model(rows: DataFrame) -> DataFrame:
     # The next visit is assumed to follow after the typical gap between visits.
     typical_gap = pairs.agg(F.percentile_approx("f_gap", 0.5).alias("g")).first()["g"] or 0.0
     latest = (
-        rows.filter(F.col("started_at").isNotNull())
-        .groupBy("defect_id")
+        rows.groupBy("defect_id")
         .agg(F.max_by(F.struct(*_HISTORY), F.struct("started_at", "step_id")).alias("last"))
         .select("defect_id", "last.*")
     )
