@@ -23,7 +23,7 @@ from thermaudit.plans.protocol import (
     request_rejects,
     valid_requests,
 )
-from thermaudit.plans.register import DOCX, PDF, enrich_register_rows, register_columns, sort_keys
+from thermaudit.plans.register import DOCX, PDF, register_columns, sort_keys
 from thermaudit.session import materialize
 from thermaudit.sources.sinks import keep_schema, published_table, write_report_tables
 from thermaudit.sources.tables import InspectionTables
@@ -50,20 +50,28 @@ def document_rows(tables: InspectionTables, device_defaults: Mapping | None = No
             "generated_at": iso_moment(F.current_timestamp()),
         }
     )
-    out = _section(headed, "parameters", F.lit(0), F.struct(*PARAMETERS))
-    graded = materialize(batch_register_rows(tables, requests, with_details=False))
-    steps = graded.select("step_id").distinct()
+    small = _section(headed, "parameters", F.lit(0), F.struct(*PARAMETERS))
+    held = [c for c in register_columns(DOCX) if c != "row_no"]
+    entries = materialize(batch_register_rows(tables, requests).select("report_id", "sticker_type_id", *held))
+    stickers = tables.lookup("sticker_type").select(F.col("id").alias("sticker_type_id"))
+    registers = []
     for layout in (PDF, DOCX):
         columns = register_columns(layout)
-        rows = enrich_register_rows(graded, tables, layout, steps).select("report_id", *[c for c in columns if c != "row_no"])
+        rows = entries if layout == PDF else entries.join(stickers, "sticker_type_id", "left_semi")
+        rows = rows.select("report_id", *[c for c in columns if c != "row_no"])
         register = number_rows(rows, sort_keys(layout), ["report_id"]).withColumn("layout", F.lit(layout))
         # Columns that only the docx layout shows are NULL in the other.
-        entry = F.struct(*[F.col(c) if c in columns else F.lit(None).cast(graded.schema[c].dataType).alias(c) for c in register_columns(DOCX)])
-        out = out.unionByName(_section(register, "register", F.col("row_no"), entry), allowMissingColumns=True)
+        entry = F.struct(*[F.col(c) if c in columns else F.lit(None).cast(entries.schema[c].dataType).alias(c) for c in register_columns(DOCX)])
+        registers.append(_section(register, "register", F.col("row_no"), entry))
     summary = batch_summary(tables, requests).select("*", layouts)
-    out = out.unionByName(_section(summary, "summary", F.col("row_no"), F.struct(*SUMMARY_FIELDS)), allowMissingColumns=True)
+    small = small.unionByName(_section(summary, "summary", F.col("row_no"), F.struct(*SUMMARY_FIELDS)), allowMissingColumns=True)
     dates = batch_dates(tables, requests).select("*", layouts)
-    return out.unionByName(_section(dates, "dates", F.unix_date("inspection_date"), F.col("inspection_date")), allowMissingColumns=True)
+    small = small.unionByName(_section(dates, "dates", F.unix_date("inspection_date"), F.col("inspection_date")), allowMissingColumns=True)
+    # Registers lie in the order of the reports already; the other sections are gathered.
+    out = small.hint("rebalance", "report_id", "layout")
+    for register in registers:
+        out = out.unionByName(register, allowMissingColumns=True)
+    return out
 
 
 def write_documents(tables: InspectionTables, target: str, device_defaults: Mapping | None = None) -> None:
@@ -71,7 +79,7 @@ def write_documents(tables: InspectionTables, target: str, device_defaults: Mapp
     reports, and the rejected requests with their reasons to `<target>/rejects`."""
     rows = document_rows(tables, device_defaults)
     keep_schema(rows, target, "documents")
-    rows.hint("rebalance", "report_id", "layout").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "report_id", "layout"
     ).parquet(os.path.join(target, "documents"))
     write_report_tables({"rejects": request_rejects(tables)}, target)

@@ -9,7 +9,7 @@ overlapping requests appears once per request, and every key carries `report_id`
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +33,10 @@ from thermaudit.plans.register import (
     defect_register,
     enrich_register_rows,
     severity_filter,
+    sort_columns,
     sort_keys,
     steps_of,
+    with_photos,
 )
 from thermaudit.sources.schemas import REPORT_REQUEST
 from thermaudit.sources.tables import InspectionTables, counted_side
@@ -133,12 +135,13 @@ def _selected_visits(tables: InspectionTables, requests: DataFrame, lo, hi, summ
 
 
 def batch_register_rows(tables: InspectionTables, requests: DataFrame, as_of: str | None = None,
-                        with_details: bool = True) -> DataFrame:
+                        with_details: bool = True, photos: bool = True) -> DataFrame:
     """Unnumbered register rows of every request, keyed by (report_id, step_id).
 
     With `as_of` (a timestamp column of `requests`), each request sees only inspections
     synced by then and step versions updated by then, its current version being the
-    latest of those. `with_details=False` skips sticker, inspector and photo lookups.
+    latest of those. `with_details=False` skips sticker, inspector and photo lookups,
+    `photos=False` the photos only.
     """
     lo, hi = _bounds(requests)
     extra = (as_of,) if as_of else ()
@@ -154,6 +157,8 @@ def batch_register_rows(tables: InspectionTables, requests: DataFrame, as_of: st
     wanted = candidate_steps(tables, v)
     if as_of is None:
         steps = latest_versions(steps_of(tables, wanted))
+        if with_details and photos:
+            steps = with_photos(steps, tables, wanted)
     else:
         cand = (
             tables.steps.select("id", "inspection_id")
@@ -168,15 +173,17 @@ def batch_register_rows(tables: InspectionTables, requests: DataFrame, as_of: st
     graded = graded.filter(severity_filter(F.col("include_developing")))
     if not with_details:
         return graded
-    return enrich_register_rows(graded, tables, "pdf", wanted)
+    return enrich_register_rows(graded, tables, "pdf")
 
 
-def batch_register(tables: InspectionTables, requests: DataFrame) -> DataFrame:
-    """Numbered registers of all requests; row numbers restart at 1 per report."""
-    rows = batch_register_rows(tables, requests)
-    cols = [c for c in REGISTER_COLUMNS if c != "row_no"]
-    numbered = number_rows(rows.select("report_id", *cols), sort_keys("pdf"), partition_by=["report_id"])
-    return numbered.select("report_id", *REGISTER_COLUMNS)
+def batch_register(tables: InspectionTables, requests: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
+    """Numbered registers of all requests; row numbers restart at 1 per report. Photos are looked
+    up only if `columns` has them."""
+    photos = not {"visual_image_ids", "thermal_image_ids"}.isdisjoint(columns)
+    rows = batch_register_rows(tables, requests, photos=photos)
+    needed = [c for c in dict.fromkeys([*columns, *sort_columns("pdf")]) if c != "row_no"]
+    numbered = number_rows(rows.select("report_id", *needed), sort_keys("pdf"), partition_by=["report_id"])
+    return numbered.select("report_id", *columns)
 
 
 def protocol_batch(tables: InspectionTables, device_defaults: Mapping | None = None) -> DataFrame:
@@ -263,6 +270,10 @@ HEADER_COLUMNS = (
 )
 
 
+# Register columns that a header is made from.
+HEADER_SOURCES = ("row_no", "is_sticker_present", "equipment_type_name", "full_name")
+
+
 def protocol_headers(requests: DataFrame, register: DataFrame, summary: DataFrame, dates: DataFrame) -> DataFrame:
     """One header row per request from its register, summary and dates."""
     stats = register.groupBy("report_id").agg(
@@ -341,13 +352,19 @@ def protocol_header(tables: InspectionTables, plant: str, start, end, include_de
     """Header row of one protocol."""
     rid = F.lit("protocol")
     req = request_frame(tables, "protocol", plant, start, end, protocol_number, include_developing, False, devices)
-    used = ("row_no", "is_sticker_present", "equipment_type_name", "full_name")
-    register = defect_register(tables, plant, start, end, include_developing, columns=used).withColumn("report_id", rid)
+    register = defect_register(tables, plant, start, end, include_developing, columns=HEADER_SOURCES).withColumn("report_id", rid)
     summary = inspection_summary(tables, plant, start, end).withColumn("report_id", rid)
     dates = inspection_dates(tables, plant, start, end).withColumn("report_id", rid)
     return protocol_headers(req, register, summary, dates).select(*HEADER_COLUMNS)
 
 
+def batch_headers(tables: InspectionTables, device_defaults: Mapping | None = None) -> DataFrame:
+    """Header row of every valid request, without the columns that only its register shows."""
+    requests = valid_requests(tables, device_defaults)
+    register = batch_register(tables, requests, HEADER_SOURCES)
+    return protocol_headers(requests, register, batch_summary(tables, requests), batch_dates(tables, requests))
+
+
 def protocol_outputs(tables: InspectionTables, device_defaults: Mapping | None = None) -> dict[str, DataFrame]:
     """Every result set of every valid request, plus the rejects, keyed by dataset name."""
     requests = valid_requests(tables, device_defaults)
@@ -409,6 +426,7 @@ def late_data_impact(tables: InspectionTables, issue_delay_days: int = 2) -> Dat
 
 __all__ = [
     "batch_dates",
+    "batch_headers",
     "batch_register",
     "batch_summary",
     "checked_requests",

@@ -87,21 +87,23 @@ def sort_keys(variant: str = PDF) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in sort_columns(variant)]
 
 
-def enrich_register_rows(graded: DataFrame, tables: InspectionTables, variant: str = PDF,
-                         photo_steps: DataFrame | None = None, photos: bool = True) -> DataFrame:
-    """Adds sticker name, inspector, photos and the register's derived columns to graded rows.
+def with_photos(steps: DataFrame, tables: InspectionTables, wanted: DataFrame) -> DataFrame:
+    """Adds the photos of current steps, found among those of the `wanted` ones.
 
-    `photo_steps` (a `step_id` frame, a superset of the rows' steps) limits which photo
-    links are aggregated; without it all links are. `photos=False` leaves photos out.
+    Current versions lie by step id already, as photos do: joined here, neither side moves again.
     """
+    photos = step_photo_arrays(tables.links, tables.image, wanted).withColumnRenamed("step_id", "id")
+    return steps.join(photos, "id", "left")
+
+
+def enrich_register_rows(graded: DataFrame, tables: InspectionTables, variant: str = PDF) -> DataFrame:
+    """Adds sticker name, inspector and the register's derived columns to graded rows."""
     stickers = tables.lookup("sticker_type").select(
         F.col("id").alias("sticker_type_id"), F.col("name").alias("sticker_name")
     )
     inspectors = tables.lookup("inspector").select(F.col("id").alias("inspector_id"), "full_name")
     rows = graded.join(stickers, "sticker_type_id", "inner" if variant == DOCX else "left")
     rows = rows.join(inspectors, "inspector_id", "left")
-    if photos:
-        rows = rows.join(step_photo_arrays(tables.links, tables.image, photo_steps), "step_id", "left")
     return rows.withColumns(
         {
             "full_equipment_name": full_equipment_name(F.col("facility_name"), F.col("equipment_path")),
@@ -128,9 +130,11 @@ def register_rows(tables: InspectionTables, plant: str, start, end, include_deve
     v = counted_side(selected_visits(tables, plant, start, end))
     wanted = candidate_steps(tables, v)
     steps = latest_versions(steps_of(tables, wanted)) if steps is None else steps
+    if photos:
+        steps = with_photos(steps, tables, wanted)
     graded = graded_fleet_rows(tables, steps, v)
     graded = graded.filter(severity_filter(include_developing))
-    return enrich_register_rows(graded, tables, variant, wanted, photos)
+    return enrich_register_rows(graded, tables, variant)
 
 
 def candidate_steps(tables: InspectionTables, visit_rows: DataFrame) -> DataFrame:
