@@ -134,7 +134,7 @@ def protocol_batch(spark: SparkSession, location: str) -> DataFrame:
 
     outputs = protocol.protocol_outputs(_tables(spark, location), CAMERA)
     target = scratch_folder(spark, "protocols")
-    write_report_tables(outputs, target)
+    write_report_tables(outputs, target, sorted_sets=("register",))
     return published_table(spark, target, "register").select(outputs["register"].columns)
 
 

@@ -16,7 +16,8 @@ from thermaudit.session import path_exists
 REPORT_KEY = "report_id"
 
 
-def write_report_tables(results: Mapping[str, DataFrame], target: str, reports: Iterable[str] = (), fmt: str = "parquet") -> None:
+def write_report_tables(results: Mapping[str, DataFrame], target: str, reports: Iterable[str] = (), fmt: str = "parquet",
+                        sorted_sets: Iterable[str] = ()) -> None:
     """Writes each result set to `<target>/<name>`, partitioned by report id.
 
     Only the partitions of the reports present in a result set are replaced (dynamic
@@ -24,11 +25,14 @@ def write_report_tables(results: Mapping[str, DataFrame], target: str, reports:
     writing the same results twice gives the same data. `reports` names those being
     republished: one without rows in a result set any more is replaced by no rows. A
     report's rows are gathered before writing, which gives it one file unless it is large.
+    Result sets named in `sorted_sets` already lie in the order of the reports and are written
+    as they lie.
     """
     for name, df in results.items():
         path = os.path.join(target, name)
         keep_schema(df, target, name)
-        df.hint("rebalance", REPORT_KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        gathered = df if name in sorted_sets else df.hint("rebalance", REPORT_KEY)
+        gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             REPORT_KEY
         ).format(fmt).save(path)
         rows = df.drop(REPORT_KEY).limit(0)
