@@ -365,7 +365,7 @@ def publish_protocol_tables(spark: SparkSession, location: str) -> DataFrame:
     outputs = protocol.protocol_outputs(_tables(spark, location), CAMERA)
     published = {k: outputs[k] for k in ("register", "summary", "dates", "header")}
     target = scratch_folder(spark, "protocols")
-    write_report_tables(published, target)
+    write_report_tables(published, target, sorted_sets=("register",))
     return published_counts(spark, target, published)
 
 
