@@ -395,7 +395,7 @@ def missing_twin_imputation(spark: SparkSession, location: str) -> DataFrame:
 
 def protocol_headers_batch(spark: SparkSession, location: str) -> DataFrame:
     """Header rows of every valid report request, built with their registers."""
-    return protocol.protocol_outputs(_tables(spark, location), CAMERA)["header"]
+    return protocol.batch_headers(_tables(spark, location), CAMERA)
 
 
 def twin_imputation_accuracy(spark: SparkSession, location: str) -> DataFrame:
