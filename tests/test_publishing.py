@@ -5,8 +5,10 @@ import os
 import pytest
 
 from thermaudit import jobs
+from thermaudit.plans import protocol
 from thermaudit.sources.schemas import REPORT_REQUEST
 from thermaudit.sources.sinks import published_counts, published_table, write_report_tables
+from thermaudit.sources.tables import scan_tables
 
 
 @pytest.fixture
@@ -36,3 +38,14 @@ def test_a_dataset_without_rows_keeps_its_columns(spark, tmp_path):
     assert published_counts(spark, str(tmp_path), ["register", "never written"]).count() == 0
     write_report_tables({"register": rows}, str(tmp_path))
     assert [tuple(r) for r in published_table(spark, str(tmp_path), "register").collect()] == [("1", "7", [1.5])]
+
+
+def test_header_registers_need_no_photos_and_coverage_grades_once(spark, small_dir):
+    tables = scan_tables(spark, small_dir)
+    requests = protocol.valid_requests(tables)
+    columns = ("step_id", "row_no", "equipment_type_name")
+    some = protocol.batch_register(tables.replace(image=tables.image.limit(0)), requests, columns)
+    full = protocol.batch_register(tables, requests).select("report_id", *columns)
+    assert sorted(map(tuple, some.collect())) == sorted(map(tuple, full.collect()))
+    plan = jobs.photo_coverage(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "measured_current" not in plan
