@@ -65,3 +65,8 @@ def test_only_the_visits_own_steps_and_photos_are_shuffled(spark, small_dir):
     photos = _plan(step_photo_arrays(t.links, t.image, wanted))
     join_images = re.search(r"Join \[image_id\S*\], \[image_id\S*\], Inner", photos)
     assert join_images.start() < photos.index("LeftSemi")
+
+
+def test_late_data_reads_the_readings_once(spark, small_dir):
+    scans = _scan_lines(_plan(jobs.late_data_impact(spark, small_dir)), "inspection_step")
+    assert len(scans) == 1

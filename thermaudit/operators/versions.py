@@ -25,6 +25,16 @@ def latest_versions(rows: DataFrame, key="id", version: str = "updated_at") -> D
     ).drop("_version_rank")
 
 
+def version_spans(rows: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
+    """All `rows` with the time for which each was current: `replaced_at`, the `version` of the
+    next row of its key, and `is_latest`, true when there is none.
+
+    Of identical repeats only the last was current at any time: the others were replaced at once.
+    """
+    w = Window.partitionBy(key).orderBy(F.col(version).asc_nulls_first())
+    return rows.withColumns({"replaced_at": F.lead(version).over(w), "is_latest": F.lead(F.lit(True)).over(w).isNull()})
+
+
 def versions_by_key(rows: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
     """Latest row per key plus `versions`, the sorted distinct versions delivered.
 

@@ -106,6 +106,12 @@ def registered(steps: DataFrame, tables: InspectionTables) -> DataFrame:
     )
 
 
+def registered_defects(tables: InspectionTables) -> DataFrame:
+    """The registered defects, each once. Steps joined to them meet them at that point of a plan,
+    whereas the planner moves an existence test before earlier joins, where there are more rows."""
+    return tables.equipment_defect.select(F.col("id").alias("defect_id")).distinct()
+
+
 def steps_in_context(tables: InspectionTables, steps: DataFrame | None = None,
                      visit_rows: DataFrame | None = None, keys=("inspection_id",)) -> DataFrame:
     """Current steps with their inspection and equipment (both must exist)."""

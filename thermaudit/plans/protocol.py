@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from thermaudit.functions.text import folder_name
 from thermaudit.operators.ordering import number_rows
-from thermaudit.operators.versions import latest_versions
+from thermaudit.operators.versions import latest_versions, version_spans
 from thermaudit.plans.coverage import (
     INSPECTION_DATES_SQL,
     INSPECTION_SUMMARY_SQL,
@@ -24,7 +24,7 @@ from thermaudit.plans.coverage import (
     inspection_summary,
     plant_list,
 )
-from thermaudit.plans.grades import CURRENT_STEPS_SQL, GRADED_SQL, graded_fleet_rows, visits
+from thermaudit.plans.grades import CURRENT_STEPS_SQL, GRADED_SQL, add_grades, graded_fleet_rows, registered_defects, visits, with_limits
 from thermaudit.plans.params import as_date, as_moment, moment_literal
 from thermaudit.plans.register import (
     DEFECT_REGISTER_SQL,
@@ -134,6 +134,17 @@ def _selected_visits(tables: InspectionTables, requests: DataFrame, lo, hi, summ
     return visits(tables, insp, equip)
 
 
+def _requested_visits(tables: InspectionTables, requests: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Visits that a register of `requests` may need, computed once, with `columns` or all."""
+    lo, hi = _bounds(requests)
+    v = visits(tables).limit(0) if lo is None else _selected_visits(tables, requests, lo, hi)
+    return counted_side(v.select(*columns) if columns else v)
+
+
+def _in_register_of(v: DataFrame, req: DataFrame) -> Column:
+    return (v["plant_name"] == req["_plant"]) & _register_period(v["started_at"])
+
+
 def batch_register_rows(tables: InspectionTables, requests: DataFrame, as_of: str | None = None,
                         with_details: bool = True, photos: bool = True) -> DataFrame:
     """Unnumbered register rows of every request, keyed by (report_id, step_id).
@@ -395,6 +406,39 @@ def register_as_of_sync(tables: InspectionTables, plant: str, start, end, includ
     return defect_register(restrict_to_sync(tables, moment), plant, start, end, include_developing)
 
 
+def _then_and_now(tables: InspectionTables, requests: DataFrame, as_of: str) -> DataFrame:
+    """Every request's register entries at its moment `as_of` and now: a row per (report_id,
+    step_id) with the class at either time as `_then` and `_now`, NULL where it has no entry.
+
+    At a moment only inspections synced and versions updated by then count. Every version is
+    graded where it is read and moves as a class with its dates, once for all requests.
+    """
+    types = tables.lookup("defect_type").select(F.col("id").alias("defect_type_id"), F.lit(True).alias("_typed"))
+    defects = registered_defects(tables).withColumn("_registered", F.lit(True))
+    v = _requested_visits(tables, requests, ("inspection_id", "plant_name", "started_at", "synced_at"))
+    # Versions that are no entries stay: they replace earlier ones.
+    versions = add_grades(with_limits(tables.steps, tables, "left")).join(types, "defect_type_id", "left")
+    versions = versions.select(
+        "id", "inspection_id", "defect_id", "updated_at", F.when(F.col("_typed"), F.col("criticality_numeric")).alias("_class")
+    ).join(defects, "defect_id", "left")
+    versions = versions.select(
+        "id", "inspection_id", "updated_at", F.when(F.col("_registered"), F.col("_class")).alias("criticality_numeric")
+    ).join(v, "inspection_id", "left")
+    spans = version_spans(versions.drop("inspection_id")).filter(F.col("criticality_numeric").isNotNull())
+    req = _request_keys(requests, (as_of,))
+    rows = spans.join(req, _in_register_of(spans, req)).filter(severity_filter(F.col("include_developing")))
+    moment = F.col(as_of)
+    current_then = (F.col("updated_at") <= moment) & (F.col("is_latest") | (F.col("replaced_at") > moment))
+    return (
+        rows.groupBy("report_id", F.col("id").alias("step_id"))
+        .agg(
+            F.max(F.when(current_then & (F.col("synced_at") <= moment), F.col("criticality_numeric"))).alias("_then"),
+            F.max(F.when(F.col("is_latest"), F.col("criticality_numeric"))).alias("_now"),
+        )
+        .filter(F.col("_then").isNotNull() | F.col("_now").isNotNull())
+    )
+
+
 def late_data_impact(tables: InspectionTables, issue_delay_days: int = 2) -> DataFrame:
     """Per valid request: how its register changed through data synced after issue.
 
@@ -403,21 +447,14 @@ def late_data_impact(tables: InspectionTables, issue_delay_days: int = 2) -> Dat
     requests = valid_requests(tables).withColumn(
         "_issued_at", F.date_add("period_end", issue_delay_days).cast("timestamp_ntz")
     )
-    at_issue = batch_register_rows(tables, requests, as_of="_issued_at", with_details=False).select(
-        "report_id", "step_id", F.col("criticality").alias("_then")
-    )
-    now = batch_register_rows(tables, requests, with_details=False).select(
-        "report_id", "step_id", F.col("criticality").alias("_now")
-    )
-    both = at_issue.join(now, ["report_id", "step_id"], "full")
-    stats = both.groupBy("report_id").agg(
-        F.count("_then").alias("rows_at_issue"),
-        F.count("_now").alias("rows_now"),
-        F.count_if(F.col("_then").isNull()).alias("added"),
-        F.count_if(F.col("_now").isNull()).alias("removed"),
-        F.count_if(F.col("_then").isNotNull() & F.col("_now").isNotNull() & (F.col("_then") != F.col("_now"))).alias(
-            "reclassified"
-        ),
+    rows = _then_and_now(tables, requests, "_issued_at")
+    then, now = F.col("_then"), F.col("_now")
+    stats = rows.groupBy("report_id").agg(
+        F.count(then).alias("rows_at_issue"),
+        F.count(now).alias("rows_now"),
+        F.count_if(then.isNull()).alias("added"),
+        F.count_if(now.isNull()).alias("removed"),
+        F.count_if(then != now).alias("reclassified"),
     )
     counts = ("rows_at_issue", "rows_now", "added", "removed", "reclassified")
     out = requests.select("report_id").join(stats, "report_id", "left")
