@@ -100,3 +100,13 @@ def test_numbered_and_summed_rows_move_once(spark):
     numbered = ordering.number_rows(df, ["i"], ["g"])
     assert "hashpartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
     assert _exchanges(ordering.running_sum(df, "i", ["i"], ["g"])) == 1
+
+
+def test_one_sort_numbers_several_selections(spark):
+    df = spark.range(2000).selectExpr("id", "id % 3 AS g", "id % 5 = 0 AS kept").repartition(7)
+    rows = ordering.sorted_rows(df, [F.col("id").desc()], ["g"])
+    for chosen in (rows, rows.filter("kept"), rows.filter("NOT kept")):
+        got = {r["id"]: (r["g"], r["row_no"]) for r in ordering.number_sorted(chosen, ["g"]).collect()}
+        for g in range(3):
+            ids = sorted((i for i, (group, _) in got.items() if group == g), reverse=True)
+            assert [got[i][1] for i in ids] == list(range(1, len(ids) + 1))

@@ -70,3 +70,14 @@ def test_only_the_visits_own_steps_and_photos_are_shuffled(spark, small_dir):
 def test_late_data_reads_the_readings_once(spark, small_dir):
     scans = _scan_lines(_plan(jobs.late_data_impact(spark, small_dir)), "inspection_step")
     assert len(scans) == 1
+
+
+def test_documents_sort_their_registers_once_without_grades(spark, small_dir, monkeypatch):
+    from thermaudit.operators import ordering
+    from thermaudit.plans import documents
+
+    pinned, sort = [], ordering._sorted
+    monkeypatch.setattr(ordering, "_sorted", lambda df, keys: pinned.append(df.columns) or sort(df, keys))
+    documents.document_rows(scan_tables(spark, small_dir), jobs.CAMERA)
+    registers = [columns for columns in pinned if "step_id" in columns]
+    assert len(registers) == 1 and "load_factor" not in registers[0]

@@ -72,6 +72,22 @@ def _with_offsets(rows: DataFrame, group: Sequence[str], amount: Column, *firsts
     return _join_parts(rows, offsets, group)
 
 
+def sorted_rows(df: DataFrame, order_by: Sequence, partition_by: Sequence[str] = ()) -> DataFrame:
+    """The rows pinned in the order of `partition_by` and `order_by`, for `number_sorted`."""
+    return _sorted(df, [F.col(c).asc_nulls_last() for c in partition_by] + [_sort_col(c) for c in order_by])
+
+
+def number_sorted(rows: DataFrame, partition_by: Sequence[str] = (), name: str = "row_no") -> DataFrame:
+    """Adds 1-based `name` to `sorted_rows`, or to those of them that a filter kept, restarting for
+    each `partition_by` key. Rows of one key must follow each other; they stay where they lie, so
+    one sort serves several numberings."""
+    rows = rows.withColumn("_pos", F.monotonically_increasing_id())
+    rows = _with_offsets(rows, list(partition_by), F.count(F.lit(1)), F.min("_pos").alias("_first"))
+    return rows.withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1).drop(
+        "_part", "_pos", "_first", "_offset"
+    )
+
+
 def number_rows(df: DataFrame, order_by: Sequence, partition_by: Sequence[str] = (), name: str = "row_no") -> DataFrame:
     """Adds 1-based `name` in `order_by` order, restarting for each `partition_by` key.
 
@@ -79,11 +95,7 @@ def number_rows(df: DataFrame, order_by: Sequence, partition_by: Sequence[str] =
     for the numbers to be repeatable. String keys sort in code-point order, NULLs last
     unless a Column with its own ordering is given.
     """
-    keys = [F.col(c).asc_nulls_last() for c in partition_by] + [_sort_col(c) for c in order_by]
-    rows = _with_offsets(_sorted(df, keys), list(partition_by), F.count(F.lit(1)), F.min("_pos").alias("_first"))
-    return rows.withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1).drop(
-        "_part", "_pos", "_first", "_offset"
-    )
+    return number_sorted(sorted_rows(df, order_by, partition_by), partition_by, name)
 
 
 def with_previous(

@@ -113,26 +113,27 @@ def registered_defects(tables: InspectionTables) -> DataFrame:
 
 
 def steps_in_context(tables: InspectionTables, steps: DataFrame | None = None,
-                     visit_rows: DataFrame | None = None, keys=("inspection_id",)) -> DataFrame:
+                     visit_rows: DataFrame | None = None) -> DataFrame:
     """Current steps with their inspection and equipment (both must exist)."""
     steps = current_steps(tables) if steps is None else steps
     v = visits(tables) if visit_rows is None else visit_rows
-    return steps.join(v, list(keys))
+    return steps.join(v, "inspection_id")
 
 
 def graded_fleet_rows(tables: InspectionTables, steps: DataFrame | None = None,
                       visit_rows: DataFrame | None = None,
-                      t_excess_scale: Column | None = None, keys=("inspection_id",)) -> DataFrame:
+                      t_excess_scale: Column | None = None, all_registered: bool = False) -> DataFrame:
     """Graded current steps with inspection, equipment, registered defect and known type.
 
     All step, inspection, equipment and limit columns are kept, with `step_id` for the
-    step id and `is_panel` for the motor/panel class.
+    step id and `is_panel` for the motor/panel class. `all_registered` says that the given
+    steps were already reduced to those of registered defects.
     """
     steps = current_steps(tables) if steps is None else steps
     # Inspections first: for one plant and period they are few, and the planner can
     # then broadcast them instead of shuffling every step.
-    base = steps_in_context(tables, steps, visit_rows, keys)
-    base = with_limits(registered(base, tables), tables, "inner")
+    base = steps_in_context(tables, steps, visit_rows)
+    base = with_limits(base if all_registered else registered(base, tables), tables, "inner")
     return add_grades(base, t_excess_scale).withColumnRenamed("id", "step_id").withColumn(
         "is_panel", equipment_class(F.col("equipment_type_name"))
     )

@@ -29,13 +29,11 @@ from thermaudit.plans.params import as_date, as_moment, moment_literal
 from thermaudit.plans.register import (
     DEFECT_REGISTER_SQL,
     REGISTER_COLUMNS,
-    candidate_steps,
     defect_register,
     enrich_register_rows,
     severity_filter,
     sort_columns,
     sort_keys,
-    steps_of,
     with_photos,
 )
 from thermaudit.sources.schemas import REPORT_REQUEST
@@ -145,46 +143,38 @@ def _in_register_of(v: DataFrame, req: DataFrame) -> Column:
     return (v["plant_name"] == req["_plant"]) & _register_period(v["started_at"])
 
 
-def batch_register_rows(tables: InspectionTables, requests: DataFrame, as_of: str | None = None,
-                        with_details: bool = True, photos: bool = True) -> DataFrame:
+def _entry_versions(tables: InspectionTables, visit_rows: DataFrame) -> DataFrame:
+    """Steps with a version that would be a register entry if it were the current one; `_entry`
+    has the latest such version and its class. Found from a few columns of the step table, so that
+    only steps of registers, not of all visits, are moved with their readings and photos."""
+    shown = visit_rows.groupBy("inspection_id").agg(F.max("include_developing").alias("include_developing"))
+    versions = add_grades(with_limits(tables.steps, tables)).select(
+        F.col("id").alias("step_id"), "inspection_id", "defect_id", "updated_at", "criticality_numeric"
+    )
+    found = versions.join(shown, "inspection_id").filter(severity_filter(F.col("include_developing")))
+    found = found.select("step_id", "defect_id", "updated_at", "criticality_numeric").join(registered_defects(tables), "defect_id")
+    return counted_side(found.groupBy("step_id").agg(F.max(F.struct("updated_at", "criticality_numeric")).alias("_entry")))
+
+
+def batch_register_rows(tables: InspectionTables, requests: DataFrame, with_details: bool = True, photos: bool = True) -> DataFrame:
     """Unnumbered register rows of every request, keyed by (report_id, step_id).
 
-    With `as_of` (a timestamp column of `requests`), each request sees only inspections
-    synced by then and step versions updated by then, its current version being the
-    latest of those. `with_details=False` skips sticker, inspector and photo lookups,
-    `photos=False` the photos only.
+    `with_details=False` skips the names of stickers and inspectors, `photos=False` the photos.
     """
-    lo, hi = _bounds(requests)
-    extra = (as_of,) if as_of else ()
-    req = _request_keys(requests, extra)
-    if lo is None:
-        v = visits(tables).limit(0)
-    else:
-        v = counted_side(_selected_visits(tables, requests, lo, hi))
-    cond = (v["plant_name"] == req["_plant"]) & _register_period(v["started_at"])
-    if as_of:
-        cond = cond & (v["synced_at"] <= req[as_of])
-    vr = v.join(req, cond)
-    wanted = candidate_steps(tables, v)
-    if as_of is None:
-        steps = latest_versions(steps_of(tables, wanted))
-        if with_details and photos:
-            steps = with_photos(steps, tables, wanted)
-    else:
-        cand = (
-            tables.steps.select("id", "inspection_id")
-            .join(vr.select("report_id", "inspection_id", as_of), "inspection_id")
-            .select("report_id", "id", as_of)
-            .distinct()
-        )
-        versions = tables.steps.join(cand, "id").filter(F.col("updated_at") <= F.col(as_of)).drop(as_of)
-        steps = latest_versions(versions, key=["report_id", "id"])
-    join_keys = ["inspection_id"] + (["report_id"] if as_of else [])
-    graded = graded_fleet_rows(tables, steps, vr.drop(as_of) if as_of else vr, keys=join_keys)
+    req = _request_keys(requests)
+    v = _requested_visits(tables, requests)
+    vr = v.join(req, _in_register_of(v, req))
+    wanted = _entry_versions(tables, vr)
+    steps = latest_versions(tables.steps.join(wanted.withColumnRenamed("step_id", "id"), "id"))
+    steps = steps.filter(F.col("updated_at").eqNullSafe(F.col("_entry.updated_at")))
+    steps = steps.withColumn("_class", F.col("_entry.criticality_numeric")).drop("_entry")
+    if photos:
+        steps = with_photos(steps, tables, wanted)
+    # The class is known already: the other grade columns are computed only if they are used.
+    graded = graded_fleet_rows(tables, steps, vr, all_registered=True)
+    graded = graded.withColumn("criticality_numeric", F.col("_class")).drop("_class")
     graded = graded.filter(severity_filter(F.col("include_developing")))
-    if not with_details:
-        return graded
-    return enrich_register_rows(graded, tables, "pdf")
+    return enrich_register_rows(graded, tables, "pdf") if with_details else graded
 
 
 def batch_register(tables: InspectionTables, requests: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:

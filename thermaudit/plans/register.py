@@ -96,15 +96,19 @@ def with_photos(steps: DataFrame, tables: InspectionTables, wanted: DataFrame) -
     return steps.join(photos, "id", "left")
 
 
-def enrich_register_rows(graded: DataFrame, tables: InspectionTables, variant: str = PDF) -> DataFrame:
-    """Adds sticker name, inspector and the register's derived columns to graded rows."""
+def with_names(rows: DataFrame, tables: InspectionTables, variant: str = PDF) -> DataFrame:
+    """Adds the names of sticker model and inspector."""
     stickers = tables.lookup("sticker_type").select(
         F.col("id").alias("sticker_type_id"), F.col("name").alias("sticker_name")
     )
     inspectors = tables.lookup("inspector").select(F.col("id").alias("inspector_id"), "full_name")
-    rows = graded.join(stickers, "sticker_type_id", "inner" if variant == DOCX else "left")
-    rows = rows.join(inspectors, "inspector_id", "left")
-    return rows.withColumns(
+    rows = rows.join(stickers, "sticker_type_id", "inner" if variant == DOCX else "left")
+    return rows.join(inspectors, "inspector_id", "left")
+
+
+def with_derived_keys(graded: DataFrame) -> DataFrame:
+    """Adds the sort columns that are derived from others."""
+    return graded.withColumns(
         {
             "full_equipment_name": full_equipment_name(F.col("facility_name"), F.col("equipment_path")),
             "criticality_sort": F.col("criticality_numeric"),
@@ -112,6 +116,11 @@ def enrich_register_rows(graded: DataFrame, tables: InspectionTables, variant: s
     )
 
 
+def enrich_register_rows(graded: DataFrame, tables: InspectionTables, variant: str = PDF) -> DataFrame:
+    """Adds sticker name, inspector and the register's derived columns to graded rows."""
+    return with_derived_keys(with_names(graded, tables, variant))
+
+
 def severity_filter(include_developing) -> Column:
     """CRITICAL and EMERGENCY always; DEVELOPING when the flag is true (NULL is false)."""
     flag = include_developing if isinstance(include_developing, Column) else F.lit(bool(include_developing))
